@@ -74,3 +74,60 @@ def close_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
 def volume_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol, the stability index of recent volume against history and a drift flag."""
     return analytics.volume_distribution_drift(common.facts(spark, root))
+
+
+# DuckDB reference SQL over the landing tables, for testing the jobs above.
+MONTH_END_CLOSES_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, month, date AS last_date, close_price AS close, date = last_day(date) AS on_month_end FROM (
+  SELECT *, CAST(date_trunc('month', date) AS DATE) AS month,
+         row_number() OVER (PARTITION BY symbol, date_trunc('month', date) ORDER BY date DESC) AS rn
+  FROM facts) WHERE rn = 1
+"""
+
+DAILY_RETURNS_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, date, prev_date, CAST(close_price AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 AS ret FROM (
+  SELECT symbol, date, close_price,
+         lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date,
+         lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS prev_close
+  FROM facts) WHERE prev_date IS NOT NULL
+"""
+
+MOVING_AVERAGE_CLOSE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, date,
+  CASE WHEN count(*) OVER w20 = 20 THEN CAST(avg(close_price) OVER w20 AS DOUBLE) END AS ma20,
+  CASE WHEN count(*) OVER w50 = 50 THEN CAST(avg(close_price) OVER w50 AS DOUBLE) END AS ma50
+FROM facts
+WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+"""
+
+NAIVE_FORECAST_ERROR_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, year, count(*) AS n, avg(abs(CAST(err AS DOUBLE))) AS mae,
+       sqrt(avg(CAST(err AS DOUBLE) * CAST(err AS DOUBLE))) AS rmse FROM (
+  SELECT symbol, year, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS err FROM facts)
+WHERE err IS NOT NULL GROUP BY symbol, year
+"""
+
+MISSING_TRADING_DAYS_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+spans AS (SELECT symbol, min(date) AS lo, max(date) AS hi FROM facts GROUP BY symbol),
+days AS (
+  SELECT s.symbol, CAST(d AS DATE) AS day FROM spans s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS t(d)
+  WHERE isodow(d) <= 5),
+missing AS (SELECT * FROM days WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.symbol = days.symbol AND f.date = days.day))
+SELECT symbol, count(*) AS missing, min(day) AS first_missing, max(day) AS last_missing FROM missing GROUP BY symbol
+"""
+
+WEEKEND_BAR_SHARE_SQL = "WITH " + common.LOADED_TICKERS_CTE + """
+SELECT market, count(*) AS bars, count(*) FILTER (WHERE isodow(f.date) IN (6, 7)) AS weekend_bars,
+       CAST(count(*) FILTER (WHERE isodow(f.date) IN (6, 7)) AS DOUBLE) / count(*) AS share
+FROM facts f JOIN tickers t ON t.symbol = f.symbol GROUP BY market
+"""
+
+MARKET_VOLUME_ROLLUP_SQL = "WITH " + common.LOADED_TICKERS_CTE + """
+SELECT CAST(3 - (CASE WHEN grouping(quarter) = 1 THEN 1 ELSE 0 END) - (CASE WHEN grouping(y) = 1 THEN 1 ELSE 0 END)
+            - (CASE WHEN grouping(market) = 1 THEN 1 ELSE 0 END) AS INTEGER) AS level,
+       market, y AS year, quarter, CAST(sum(volume) AS DECIMAL(38,0)) AS volume, count(*) AS bars
+FROM (SELECT t.market, CAST(year(f.date) AS INTEGER) AS y, CAST(quarter(f.date) AS INTEGER) AS quarter, f.volume
+      FROM facts f JOIN tickers t ON t.symbol = f.symbol)
+GROUP BY ROLLUP (market, y, quarter)
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import calendar_days, DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_END
+from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_attributes, calendar_days
 from tickerlake.operators import load, merge
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse import Warehouse
@@ -69,11 +69,7 @@ def calendar_for(spark: SparkSession, bars: DataFrame) -> DataFrame:
     """The default calendar, extended through the last date of ``bars``."""
     last = bars.agg(F.max("date").alias("d"))
     end = last.select(F.greatest(F.coalesce("d", F.lit(DEFAULT_CALENDAR_END)), F.lit(DEFAULT_CALENDAR_END)).alias("e"))
-    days = end.select(
-        F.explode(F.sequence(F.lit(DEFAULT_CALENDAR_START), F.col("e"))).alias("date")
-    )
-    from tickerlake.functions.dates import calendar_attributes
-
+    days = end.select(F.explode(F.sequence(F.lit(DEFAULT_CALENDAR_START), F.col("e"))).alias("date"))
     return calendar_attributes(days)
 
 
@@ -84,3 +80,67 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 def default_calendar(spark: SparkSession) -> DataFrame:
     return calendar_days(spark, DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_END)
+
+
+# DuckDB SQL over the landing tables (registered as views under their names):
+# the facts a load from empty builds, as a CTE list that other statements
+# extend. It restates the load rules row by row with window functions, as an
+# independent check of the aggregation-based plan.
+LOADED_FACTS_CTE = """
+base AS (
+  SELECT delivery_id, fetched_at, symbol,
+         coalesce("Date", CAST("Datetime" AS DATE)) AS bar_date,
+         ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL OR (NOT isfinite("High") AND NOT isinf("High"))
+          OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low")) OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close"))
+          OR "Volume" IS NULL OR (NOT isfinite("Volume") AND NOT isinf("Volume"))) AS incomplete,
+         TRY_CAST("Open" AS DECIMAL(12,4)) AS o, TRY_CAST("High" AS DECIMAL(12,4)) AS h,
+         TRY_CAST("Low" AS DECIMAL(12,4)) AS l, TRY_CAST("Close" AS DECIMAL(12,4)) AS c,
+         TRY_CAST(round_even("Volume", 0) AS BIGINT) AS v, "Open" AS raw_open, "Volume" AS raw_volume
+  FROM bar_deliveries),
+ruled AS (
+  SELECT *, CASE
+      WHEN incomplete THEN 'incomplete'
+      WHEN bar_date IS NULL THEN 'no_date'
+      WHEN symbol NOT IN (SELECT symbol FROM ticker_universe WHERE symbol IS NOT NULL) THEN 'unknown_symbol'
+      WHEN coalesce(CAST(o AS DOUBLE), raw_open) < 0 OR coalesce(CAST(v AS DOUBLE), raw_volume) < 0 THEN 'negative'
+      WHEN o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR v IS NULL THEN 'overflow'
+      WHEN c = 0 THEN 'zero_close'
+    END AS rule
+  FROM base),
+latest_fetch AS (
+  SELECT *, max(fetched_at) OVER (PARTITION BY symbol, bar_date) AS top_fetch
+  FROM ruled WHERE rule IS NULL),
+latest_response AS (
+  SELECT *, max(delivery_id) OVER (PARTITION BY symbol, bar_date) AS top_delivery
+  FROM latest_fetch WHERE fetched_at = top_fetch),
+winners AS (
+  SELECT symbol, bar_date AS date, delivery_id,
+         count(DISTINCT (o, h, l, c, v)) AS versions,
+         any_value(o) AS o, any_value(h) AS h, any_value(l) AS l, any_value(c) AS c, any_value(v) AS v
+  FROM latest_response WHERE delivery_id = top_delivery
+  GROUP BY symbol, bar_date, delivery_id),
+units AS (
+  SELECT *, CAST((h - l) * 10000 AS BIGINT) AS num, CAST(c * 10000 AS BIGINT) AS den FROM winners WHERE versions = 1),
+facts AS (
+  SELECT symbol, date, o AS open_price, h AS high_price, l AS low_price, c AS close_price, v AS volume,
+         c AS adj_close,
+         CASE WHEN den <> 0 AND (abs(num) * 20000 + abs(den)) // (abs(den) * 2) <= 99999999 THEN
+           CAST(CAST(sign(num) * sign(den) * ((abs(num) * 20000 + abs(den)) // (abs(den) * 2)) AS DECIMAL(12,0))
+                * 0.0001 AS DECIMAL(8,4))
+         END AS volatility,
+         CAST(year(date) AS INTEGER) AS year
+  FROM units)
+"""
+
+# The ticker dimension a load from empty writes, on top of LOADED_FACTS_CTE.
+LOADED_TICKERS_CTE = LOADED_FACTS_CTE + """,
+tickers AS (
+  SELECT f.symbol, u.name,
+         CASE WHEN u.name LIKE '%ETF%' THEN u.name WHEN f.symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market,
+         CAST(NULL AS VARCHAR) AS sector,
+         min(f.date) AS first_date, max(f.date) AS last_date,
+         CAST(sum(f.volume) // count(*) AS BIGINT) AS avg_volume
+  FROM facts f JOIN ticker_universe u ON u.symbol = f.symbol
+  WHERE u.name IS NOT NULL
+  GROUP BY f.symbol, u.name)
+"""

@@ -68,3 +68,51 @@ def calendar_extend(spark: SparkSession, root: str) -> DataFrame:
     last = through.collect()[0]["d"]
     cal = common.default_calendar(spark)
     return cal if last is None else extend_calendar(spark, cal, last)
+
+
+# DuckDB reference SQL over the landing tables, for testing the jobs above.
+BARS_FULL_LOAD_SQL = "WITH " + common.LOADED_FACTS_CTE + "SELECT * FROM facts"
+
+TICKER_DIMENSION_BUILD_SQL = "WITH " + common.LOADED_TICKERS_CTE + """
+SELECT *, TIMESTAMP '2027-01-09 00:00:00' AS created_at FROM tickers
+"""
+
+BAR_QUALITY_QUARANTINE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT delivery_id, fetched_at, symbol, bar_date, rule FROM ruled WHERE rule IS NOT NULL
+UNION ALL
+SELECT r.delivery_id, r.fetched_at, r.symbol, r.bar_date, 'duplicate_key' AS rule
+FROM ruled r JOIN winners w ON r.symbol = w.symbol AND r.bar_date = w.date AND r.delivery_id = w.delivery_id
+WHERE r.rule IS NULL AND w.versions > 1
+"""
+
+BAR_DATE_NORMALIZE_SQL = """
+SELECT delivery_id, fetched_at, symbol, coalesce("Date", CAST("Datetime" AS DATE)) AS bar_date,
+       "Open", "High", "Low", "Close", "Volume"
+FROM bar_deliveries
+"""
+
+INCOMPLETE_BAR_DROP_SQL = """
+SELECT symbol, coalesce("Date", CAST("Datetime" AS DATE)) AS date, "Open" AS open_price, "High" AS high_price,
+       "Low" AS low_price, "Close" AS close_price, "Volume" AS volume, "Close" AS adj_close
+FROM bar_deliveries
+WHERE coalesce("Date", CAST("Datetime" AS DATE)) IS NOT NULL AND symbol IS NOT NULL
+  AND NOT ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL OR (NOT isfinite("High") AND NOT isinf("High")) OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low"))
+           OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close")) OR "Volume" IS NULL OR (NOT isfinite("Volume") AND NOT isinf("Volume")))
+"""
+
+TICKER_MARKET_CLASS_SQL = """
+SELECT symbol, name, market, coalesce(length(market) <= 20, true) AS fits FROM (
+  SELECT symbol, name,
+         CASE WHEN name LIKE '%ETF%' THEN name WHEN symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market
+  FROM ticker_universe)
+"""
+
+CALENDAR_EXTEND_SQL = """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, isodow(d) IN (6, 7) AS is_weekend,
+       CAST(d AS DATE) = last_day(CAST(d AS DATE)) AS is_month_end
+FROM generate_series(DATE '2020-01-01',
+  greatest(DATE '2026-12-31', (SELECT max(coalesce("Date", CAST("Datetime" AS DATE))) FROM bar_deliveries)),
+  INTERVAL 1 DAY) AS t(d)
+"""

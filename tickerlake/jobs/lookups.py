@@ -107,3 +107,30 @@ def warehouse_table_info(spark: SparkSession, root: str) -> DataFrame:
     wh = common.new_warehouse(spark, "table-info")
     run_full_load(spark, wh, common.deliveries(spark, root), common.universe(spark, root), common.FULL_BUILD_RUN_TS)
     return table_info(wh)
+
+
+# DuckDB reference SQL over the landing tables, for testing the jobs above.
+LATEST_BAR_BEFORE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, date, open_price, close_price, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+  FROM facts WHERE date < DATE '2026-01-01') WHERE rn = 1
+"""
+
+SYMBOL_BARS_BEFORE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, date, close_price, volume FROM facts WHERE symbol = 'ZBTC-USD' AND date < DATE '2026-01-01'
+"""
+
+COVERAGE_STATS_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT symbol, count(*) AS count, min(date) AS first_date, max(date) AS last_date
+FROM facts GROUP BY symbol ORDER BY symbol
+"""
+
+TOP_BY_VOLUME_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, symbol, date) AS INTEGER) AS rank, symbol, date, volume, close_price
+FROM facts ORDER BY volume DESC, symbol, date LIMIT 50
+"""
+
+TOP_BY_CLOSE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY close_price DESC, symbol, date) AS INTEGER) AS rank, symbol, date, close_price, volume
+FROM facts ORDER BY close_price DESC, symbol, date LIMIT 50
+"""

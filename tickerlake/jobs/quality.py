@@ -87,3 +87,44 @@ def hot_symbol_poll_consolidation(spark: SparkSession, root: str, symbol: str =
 def active_symbols_per_month_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct landed symbols per month of bar date."""
     return analytics.active_symbols_per_month(normalize.bar_date_normalize(common.deliveries(spark, root)))
+
+
+# DuckDB reference SQL over the landing tables, for testing the jobs above.
+DELIVERY_DUPLICATE_REPORT_SQL = """
+WITH g AS (
+  SELECT delivery_id, symbol, count(*) AS n
+  FROM bar_deliveries
+  GROUP BY delivery_id, fetched_at, symbol, "Date", "Datetime", "Open", "High", "Low", "Close", "Volume")
+SELECT delivery_id, CASE WHEN min(symbol) = max(symbol) THEN min(symbol) END AS symbol,
+       CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS surplus
+FROM g GROUP BY delivery_id HAVING sum(n - 1) > 0
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+WITH r AS (
+  SELECT symbol, CAST(CAST(fetched_at AS DATE) - coalesce("Date", CAST("Datetime" AS DATE)) AS INTEGER) AS lag_days
+  FROM bar_deliveries WHERE coalesce("Date", CAST("Datetime" AS DATE)) IS NOT NULL)
+SELECT symbol, CASE WHEN lag_days < 0 THEN 'early' WHEN lag_days = 0 THEN 'same_day' WHEN lag_days <= 4 THEN 'next_days'
+                    WHEN lag_days <= 30 THEN 'late' ELSE 'very_late' END AS band,
+       count(*) AS rows, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM r GROUP BY ALL
+"""
+
+CHECK_FK_DATE_SQL = """
+SELECT coalesce("Date", CAST("Datetime" AS DATE)) AS date, count(*) AS rows
+FROM bar_deliveries
+WHERE coalesce("Date", CAST("Datetime" AS DATE)) NOT BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
+  AND NOT ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL OR (NOT isfinite("High") AND NOT isinf("High")) OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low"))
+           OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close")) OR "Volume" IS NULL OR (NOT isfinite("Volume") AND NOT isinf("Volume")))
+GROUP BY 1
+"""
+
+CHECK_FK_SYMBOL_SQL = """
+SELECT symbol, count(*) AS rows, min(d) AS first_date, max(d) AS last_date FROM (
+  SELECT symbol, coalesce("Date", CAST("Datetime" AS DATE)) AS d FROM bar_deliveries
+  WHERE coalesce("Date", CAST("Datetime" AS DATE)) IS NOT NULL
+    AND NOT ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL OR (NOT isfinite("High") AND NOT isinf("High")) OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low"))
+             OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close")) OR "Volume" IS NULL OR (NOT isfinite("Volume") AND NOT isinf("Volume"))))
+WHERE symbol NOT IN (SELECT symbol FROM ticker_universe WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""

@@ -155,3 +155,24 @@ def scheduled_runs_catchup(spark: SparkSession, root: str) -> DataFrame:
     stored_dim = load.ticker_dimension(stored, u, common.STORED_BEFORE)
     out = catchup_dimension(common.deliveries(spark, root), u, stored, stored_dim, dt.date(2026, 1, 1), common.AS_OF)
     return out.select("symbol", "name", "market", "first_date", "last_date", "avg_volume", "created_at")
+
+
+# DuckDB reference SQL over the landing tables, for testing the jobs above.
+_STORED_FACTS_CTE = common.LOADED_FACTS_CTE.replace(
+    "FROM bar_deliveries)", "FROM bar_deliveries WHERE fetched_at < TIMESTAMP '2026-01-01 00:00:00')"
+)
+
+LOAD_CURSOR_SQL = "WITH " + _STORED_FACTS_CTE + """
+SELECT s.symbol, max(f.date) AS last_date
+FROM (SELECT symbol FROM ticker_universe UNION SELECT symbol FROM facts) s LEFT JOIN facts f ON f.symbol = s.symbol
+GROUP BY s.symbol
+"""
+
+FETCH_PLAN_SQL = "WITH " + _STORED_FACTS_CTE + """,
+plan AS (
+  SELECT u.symbol, u.name, max(f.date) AS last_date FROM ticker_universe u LEFT JOIN facts f ON f.symbol = u.symbol
+  GROUP BY u.symbol, u.name)
+SELECT symbol, name, last_date, coalesce(CAST(last_date + 1 AS DATE), DATE '2020-01-01') AS start,
+       DATE '2027-01-08' AS "end", coalesce(CAST(last_date + 1 AS DATE), DATE '2020-01-01') > DATE '2027-01-08' AS skip
+FROM plan
+"""

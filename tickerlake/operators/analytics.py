@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import is_month_end, month_start
 
-_BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
+def _by_symbol() -> Window:
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def _trailing(n: int) -> Window:
-    return _BY_SYMBOL.rowsBetween(-(n - 1), Window.currentRow)
+    return _by_symbol().rowsBetween(-(n - 1), Window.currentRow)
 
 
 def coverage_stats(facts: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def coverage_stats(facts: DataFrame) -> DataFrame:
 
 def daily_returns(facts: DataFrame) -> DataFrame:
     """Simple return from each bar's previous stored bar of the symbol."""
-    prev_close = F.lag("close_price").over(_BY_SYMBOL)
-    prev_date = F.lag("date").over(_BY_SYMBOL)
+    prev_close = F.lag("close_price").over(_by_symbol())
+    prev_date = F.lag("date").over(_by_symbol())
     out = facts.select(
         "symbol",
         "date",
@@ -70,7 +71,7 @@ def moving_average_close(facts: DataFrame, windows=(20, 50)) -> DataFrame:
 
 def naive_forecast_error(facts: DataFrame) -> DataFrame:
     """Per symbol and year: error of forecasting each close by the previous close."""
-    err = F.col("close_price") - F.lag("close_price").over(_BY_SYMBOL)
+    err = F.col("close_price") - F.lag("close_price").over(_by_symbol())
     errors = facts.select("symbol", F.year("date").alias("year"), err.alias("err")).where(
         F.col("err").isNotNull()
     )
@@ -88,7 +89,7 @@ def missing_trading_days(facts: DataFrame) -> DataFrame:
     Only the gaps between consecutive facts are expanded, so the work is
     proportional to the missing days, and no anti-join is needed.
     """
-    nxt = F.lead("date").over(_BY_SYMBOL)
+    nxt = F.lead("date").over(_by_symbol())
     gaps = facts.select("symbol", "date", nxt.alias("next_date")).where(
         F.datediff("next_date", "date") > 1
     )
@@ -202,7 +203,7 @@ def daily_market_snapshot(facts: DataFrame, tickers: DataFrame, day) -> DataFram
     """As of ``day``: each ticker's last bar before it and the change from the bar before that."""
     day_col = day if isinstance(day, Column) else F.lit(day).cast("date")
     before = facts.where(F.col("date") < day_col).select(
-        "symbol", "date", "close_price", F.lag("close_price").over(_BY_SYMBOL).alias("prev_close")
+        "symbol", "date", "close_price", F.lag("close_price").over(_by_symbol()).alias("prev_close")
     )
     last = before.groupBy("symbol").agg(
         F.max_by(F.struct("date", "close_price", "prev_close"), F.col("date")).alias("b")
@@ -230,14 +231,14 @@ def close_forecast_next_day(facts: DataFrame, holdout: int = 20, min_train: int
     absolute error next to the naive (no-change) forecast. A second fit on all
     returns gives the next-day forecast from the last close.
     """
-    prev_close = F.lag("close_price").over(_BY_SYMBOL)
+    prev_close = F.lag("close_price").over(_by_symbol())
     r = facts.select(
         "symbol",
         "date",
         F.col("close_price").cast("double").alias("close"),
         prev_close.cast("double").alias("prev"),
     ).withColumn("r", F.col("close") / F.col("prev") - 1.0)
-    r = r.withColumn("r_prev", F.lag("r").over(_BY_SYMBOL)).withColumn(
+    r = r.withColumn("r_prev", F.lag("r").over(_by_symbol())).withColumn(
         "_from_end", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc()))
     )
     pairs = r.where(F.col("r").isNotNull() & F.col("r_prev").isNotNull())
