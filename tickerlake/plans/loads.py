@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import default_calendar
+from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_attributes
 from tickerlake.operators import analytics, load, merge, quality
 from tickerlake.plans import incremental
 from tickerlake.schemas import FACT_COLUMNS
@@ -53,26 +53,32 @@ def run_full_load(
     """
     version = version_of(run_ts)
     label = str(version)
-    warehouse.create(version, reset=True)
     classified = load.classify_rows(deliveries)
     keys = _checkpoint(load.resolve_keys(classified))
-    facts = _checkpoint(load.facts_from_keys(keys, universe))
+    facts = load.facts_from_keys(keys, universe)
     rejected = load.quarantine(classified, keys, universe)
     tickers = load.ticker_dimension(facts, universe, run_ts)
-    domain = quality.ticker_domain(tickers)
-    last_day = facts.agg(F.max("date").alias("d")).collect()[0]["d"]
-    calendar = default_calendar(spark)
-    if last_day is not None:
-        calendar = extend_calendar(spark, calendar, last_day)
-    warehouse.write_calendar(calendar, version)
+    warehouse.write_calendar(calendar_through_last_bar(spark, facts), version)
     warehouse.write_tickers(tickers, version)
-    warehouse.write_facts(facts)
+    warehouse.write_facts(facts, replace_all=True)
     warehouse.write_quarantine(rejected, label)
     warehouse.write_report("coverage", analytics.coverage_stats(facts), label)
-    warehouse.write_report("domain_failures", domain, label)
+    warehouse.write_report("domain_failures", quality.ticker_domain(tickers), label)
     return FullLoadOutcome(warehouse, label, warehouse.report("domain_failures", label))
 
 
+def calendar_through_last_bar(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    """The default calendar, extended through the last bar date when that is later.
+
+    Derived from a one-row aggregate of the facts, so no value passes
+    through the driver.
+    """
+    last = facts.agg(F.max("date").alias("d"))
+    end = F.greatest(F.coalesce(F.col("d"), F.lit(DEFAULT_CALENDAR_END)), F.lit(DEFAULT_CALENDAR_END))
+    days = last.select(F.explode(F.sequence(F.lit(DEFAULT_CALENDAR_START), end)).alias("date"))
+    return calendar_attributes(days)
+
+
 @dataclass
 class RunOutcome:
     warehouse: Warehouse
@@ -105,7 +111,7 @@ def run_daily_increment(
     label = str(version)
     stored = warehouse.facts()
     stored_dim = warehouse.tickers(below=version)
-    plan = _checkpoint(incremental.fetch_plan(universe, stored, as_of))
+    plan = incremental.fetch_plan(universe, stored, as_of)
     batch = _checkpoint(incremental.range_scan(provider_bars, plan))
     merge.require_unique(batch, ["symbol", "date"])
     summary = load.batch_summary(batch)

@@ -75,8 +75,8 @@ class Warehouse:
         df = self._read(FACTS, schemas.FACT_OHLCV)
         return (df if df is not None else self._empty(schemas.FACT_OHLCV)).select(*schemas.FACT_COLUMNS)
 
-    def write_facts(self, facts: DataFrame) -> None:
-        """Replace exactly the year partitions present in ``facts``.
+    def write_facts(self, facts: DataFrame, replace_all: bool = False) -> None:
+        """Replace exactly the year partitions present in ``facts`` (or the whole table).
 
         Rows are spread over tasks by (year, symbol) rather than by year alone,
         so a large year is written by many tasks, and sorted by symbol and date
@@ -88,7 +88,7 @@ class Warehouse:
             .repartition("year", "symbol")
             .sortWithinPartitions("year", "symbol", "date")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .partitionBy("year")
             .parquet(self.path(FACTS))
         )
