@@ -128,3 +128,11 @@ SELECT symbol, count(*) AS rows, min(d) AS first_date, max(d) AS last_date FROM
 WHERE symbol NOT IN (SELECT symbol FROM ticker_universe WHERE symbol IS NOT NULL)
 GROUP BY symbol
 """
+
+
+def quarantine_rule_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day and rule: how many landed rows the load rejected, for a quality dashboard."""
+    from pyspark.sql import functions as F
+
+    rejected = load.load_bars(common.deliveries(spark, root), common.universe(spark, root)).quarantine
+    return rejected.groupBy(F.to_date("fetched_at").alias("fetch_date"), "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -126,6 +126,12 @@ def sector_assignment_merge(spark: SparkSession, root: str) -> DataFrame:
     return wh.tickers().select("symbol", "sector")
 
 
+def rejected_sector_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Winning manual sector assignments the merge rejects, because the trimmed sector is too long."""
+    _, rejected = merge.sector_merge(common.tickers(spark, root), landing.read_sector_assignments(spark, root))
+    return rejected
+
+
 def ticker_upsert(spark: SparkSession, root: str) -> DataFrame:
     """A dimension stored before the cut-off merged with a full rebuild of the dimension."""
     old = common.sector_tickers(spark, root, run_ts=common.STORED_BEFORE, fetched_before=common.STORED_BEFORE)
