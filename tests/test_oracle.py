@@ -33,6 +33,32 @@ CASES = [
     (quality.check_fk_symbol, quality.CHECK_FK_SYMBOL_SQL, 0.0),
     (runs.load_cursor, runs.LOAD_CURSOR_SQL, 0.0),
     (runs.fetch_plan, runs.FETCH_PLAN_SQL, 0.0),
+    (lookups.name_to_symbol, lookups.NAME_TO_SYMBOL_SQL, 0.0),
+    (lookups.price_request_answers, lookups.PRICE_REQUEST_ANSWERS_SQL, 0.0),
+    (lookups.request_outcomes_daily, lookups.REQUEST_OUTCOMES_DAILY_SQL, 0.0),
+    (lookups.asof_bar_lookup, lookups.ASOF_BAR_LOOKUP_SQL, 0.0),
+    (lookups.bars_star_join, lookups.BARS_STAR_JOIN_SQL, 0.0),
+    (runs.batch_ticker_summary, runs.BATCH_TICKER_SUMMARY_SQL, 0.0),
+    (runs.bars_range_scan, runs.BARS_RANGE_SCAN_SQL, 0.0),
+    (runs.provider_window, runs.PROVIDER_WINDOW_SQL, 0.0),
+    (runs.load_report, runs.LOAD_REPORT_SQL, 0.0),
+    (runs.first_date_carry, runs.FIRST_DATE_CARRY_SQL, 0.0),
+    (runs.bars_daily_increment, runs.BARS_DAILY_INCREMENT_SQL, 0.0),
+    (runs.bars_increment_restart, runs.BARS_INCREMENT_RESTART_SQL, 0.0),
+    (runs.fact_upsert, runs.FACT_UPSERT_SQL, 0.0),
+    (runs.sector_assignment_merge, runs.SECTOR_ASSIGNMENT_MERGE_SQL, 0.0),
+    (runs.rejected_sector_assignments, runs.REJECTED_SECTOR_ASSIGNMENTS_SQL, 0.0),
+    (runs.ticker_upsert, runs.TICKER_UPSERT_SQL, 0.0),
+    (quality.check_non_negative, quality.CHECK_NON_NEGATIVE_SQL, 0.0),
+    (quality.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL, 0.0),
+    (quality.check_domain, quality.CHECK_DOMAIN_SQL, 0.0),
+    (quality.universe_validation, quality.UNIVERSE_VALIDATION_SQL, 0.0),
+    (quality.bar_revision_history, quality.BAR_REVISION_HISTORY_SQL, 0.0),
+    (quality.hot_symbol_poll_consolidation, quality.HOT_SYMBOL_POLL_CONSOLIDATION_SQL, 0.0),
+    (quality.delivery_quality_metrics, quality.DELIVERY_QUALITY_METRICS_SQL, 0.0),
+    (analytics.daily_market_snapshot, analytics.DAILY_MARKET_SNAPSHOT_SQL, 0.0),
+    (analytics.rolling_return_volatility, analytics.ROLLING_RETURN_VOLATILITY_SQL, 1e-9),
+    (analytics.sector_volume_leaders, analytics.SECTOR_VOLUME_LEADERS_SQL, 0.0),
 ]
 
 

@@ -131,3 +131,31 @@ FROM (SELECT t.market, CAST(year(f.date) AS INTEGER) AS y, CAST(quarter(f.date)
       FROM facts f JOIN tickers t ON t.symbol = f.symbol)
 GROUP BY ROLLUP (market, y, quarter)
 """
+
+DAILY_MARKET_SNAPSHOT_SQL = "WITH " + common.LOADED_TICKERS_CTE + common.sector_merge_cte() + """,
+before AS (
+  SELECT symbol, date, close_price, lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS prev_close,
+         row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+  FROM facts WHERE date < DATE '2026-01-01')
+SELECT t.symbol, t.name, t.market, t.sector, b.date AS last_date, b.close_price AS close, b.prev_close,
+       CAST(b.close_price - b.prev_close AS DECIMAL(13,4)) AS change
+FROM before b JOIN sector_tickers t ON t.symbol = b.symbol WHERE b.rn = 1
+"""
+
+ROLLING_RETURN_VOLATILITY_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+returns AS (
+  SELECT symbol, date, prev_date, CAST(close_price AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 AS ret FROM (
+    SELECT symbol, date, close_price, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date,
+           lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS prev_close FROM facts)
+  WHERE prev_date IS NOT NULL)
+SELECT symbol, date, CASE WHEN count(ret) OVER w = 20 THEN stddev_samp(ret) OVER w END AS vol20
+FROM returns WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+SECTOR_VOLUME_LEADERS_SQL = "WITH " + common.LOADED_TICKERS_CTE + common.sector_merge_cte() + """
+SELECT date, sector, CAST(rank AS INTEGER) AS rank, symbol, volume FROM (
+  SELECT f.date, t.sector, f.symbol, f.volume,
+         row_number() OVER (PARTITION BY f.date, t.sector ORDER BY f.volume DESC, f.symbol) AS rank
+  FROM facts f JOIN sector_tickers t ON t.symbol = f.symbol WHERE t.sector IS NOT NULL)
+WHERE rank <= 3
+"""

@@ -85,9 +85,10 @@ def default_calendar(spark: SparkSession) -> DataFrame:
 # DuckDB SQL over the landing tables (registered as views under their names):
 # the facts a load from empty builds, as a CTE list that other statements
 # extend. It restates the load rules row by row with window functions, as an
-# independent check of the aggregation-based plan.
-LOADED_FACTS_CTE = """
-base AS (
+# independent check of the aggregation-based plan. ``prefix`` names the CTEs
+# (the last one is ``{prefix}facts``); ``where`` restricts the landed rows.
+_LOADED_FACTS_TEMPLATE = """
+{p}base AS (
   SELECT delivery_id, fetched_at, symbol,
          coalesce("Date", CAST("Datetime" AS DATE)) AS bar_date,
          ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL OR (NOT isfinite("High") AND NOT isinf("High"))
@@ -96,8 +97,8 @@ base AS (
          TRY_CAST("Open" AS DECIMAL(12,4)) AS o, TRY_CAST("High" AS DECIMAL(12,4)) AS h,
          TRY_CAST("Low" AS DECIMAL(12,4)) AS l, TRY_CAST("Close" AS DECIMAL(12,4)) AS c,
          TRY_CAST(round_even("Volume", 0) AS BIGINT) AS v, "Open" AS raw_open, "Volume" AS raw_volume
-  FROM bar_deliveries),
-ruled AS (
+  FROM bar_deliveries{where}),
+{p}ruled AS (
   SELECT *, CASE
       WHEN incomplete THEN 'incomplete'
       WHEN bar_date IS NULL THEN 'no_date'
@@ -106,22 +107,22 @@ ruled AS (
       WHEN o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR v IS NULL THEN 'overflow'
       WHEN c = 0 THEN 'zero_close'
     END AS rule
-  FROM base),
-latest_fetch AS (
+  FROM {p}base),
+{p}latest_fetch AS (
   SELECT *, max(fetched_at) OVER (PARTITION BY symbol, bar_date) AS top_fetch
-  FROM ruled WHERE rule IS NULL),
-latest_response AS (
+  FROM {p}ruled WHERE rule IS NULL),
+{p}latest_response AS (
   SELECT *, max(delivery_id) OVER (PARTITION BY symbol, bar_date) AS top_delivery
-  FROM latest_fetch WHERE fetched_at = top_fetch),
-winners AS (
+  FROM {p}latest_fetch WHERE fetched_at = top_fetch),
+{p}winners AS (
   SELECT symbol, bar_date AS date, delivery_id,
          count(DISTINCT (o, h, l, c, v)) AS versions,
          any_value(o) AS o, any_value(h) AS h, any_value(l) AS l, any_value(c) AS c, any_value(v) AS v
-  FROM latest_response WHERE delivery_id = top_delivery
+  FROM {p}latest_response WHERE delivery_id = top_delivery
   GROUP BY symbol, bar_date, delivery_id),
-units AS (
-  SELECT *, CAST((h - l) * 10000 AS BIGINT) AS num, CAST(c * 10000 AS BIGINT) AS den FROM winners WHERE versions = 1),
-facts AS (
+{p}units AS (
+  SELECT *, CAST((h - l) * 10000 AS BIGINT) AS num, CAST(c * 10000 AS BIGINT) AS den FROM {p}winners WHERE versions = 1),
+{p}facts AS (
   SELECT symbol, date, o AS open_price, h AS high_price, l AS low_price, c AS close_price, v AS volume,
          c AS adj_close,
          CASE WHEN den <> 0 AND (abs(num) * 20000 + abs(den)) // (abs(den) * 2) <= 99999999 THEN
@@ -129,18 +130,79 @@ facts AS (
                 * 0.0001 AS DECIMAL(8,4))
          END AS volatility,
          CAST(year(date) AS INTEGER) AS year
-  FROM units)
+  FROM {p}units)
 """
 
-# The ticker dimension a load from empty writes, on top of LOADED_FACTS_CTE.
-LOADED_TICKERS_CTE = LOADED_FACTS_CTE + """,
-tickers AS (
+
+def loaded_facts_cte(prefix: str = "", where: str | None = None) -> str:
+    """The facts CTE list over the landed rows matching ``where``."""
+    return _LOADED_FACTS_TEMPLATE.format(p=prefix, where=f" WHERE {where}" if where else "")
+
+
+LOADED_FACTS_CTE = loaded_facts_cte()
+
+# The ticker dimension a load from empty writes, on top of the facts CTE list.
+def loaded_tickers_cte(prefix: str = "", where: str | None = None) -> str:
+    """Facts and ``{prefix}tickers`` (no created_at) over the landed rows matching ``where``."""
+    return loaded_facts_cte(prefix, where) + f""",
+{prefix}tickers AS (
   SELECT f.symbol, u.name,
          CASE WHEN u.name LIKE '%ETF%' THEN u.name WHEN f.symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market,
          CAST(NULL AS VARCHAR) AS sector,
          min(f.date) AS first_date, max(f.date) AS last_date,
          CAST(sum(f.volume) // count(*) AS BIGINT) AS avg_volume
-  FROM facts f JOIN ticker_universe u ON u.symbol = f.symbol
+  FROM {prefix}facts f JOIN ticker_universe u ON u.symbol = f.symbol
   WHERE u.name IS NOT NULL
   GROUP BY f.symbol, u.name)
 """
+
+
+LOADED_TICKERS_CTE = loaded_tickers_cte()
+
+# Manual sector assignments merged into a tickers CTE: the latest assignment
+# wins, ties by smallest trimmed sector with NULL last; over-long sectors are
+# rejected. Appended after a tickers CTE named ``{prefix}tickers``.
+SECTOR_MERGE_CTE_TEMPLATE = """,
+{p}assigned AS (
+  SELECT symbol, sector FROM (
+    SELECT symbol, regexp_replace(sector, '^\\s+|\\s+$', '', 'g') AS sector,
+           row_number() OVER (PARTITION BY symbol ORDER BY assigned_at DESC,
+                              regexp_replace(sector, '^\\s+|\\s+$', '', 'g') ASC NULLS LAST) AS rn
+    FROM sector_assignments) WHERE rn = 1),
+{p}sector_tickers AS (
+  SELECT t.symbol, t.name, t.market,
+         CASE WHEN a.symbol IS NULL THEN t.sector WHEN a.sector IS NULL THEN NULL
+              WHEN length(a.sector) > 50 THEN t.sector ELSE a.sector END AS sector,
+         t.first_date, t.last_date, t.avg_volume
+  FROM {p}tickers t LEFT JOIN {p}assigned a ON a.symbol = t.symbol)
+"""
+
+
+def sector_merge_cte(prefix: str = "") -> str:
+    return SECTOR_MERGE_CTE_TEMPLATE.format(p=prefix)
+
+# Subjects resolved against a ticker source with (symbol, name): exact symbol,
+# else one symbol ignoring case, else one trimmed name ignoring case.
+RESOLVE_CTE_TEMPLATE = """,
+subjects AS (
+  SELECT DISTINCT subject, regexp_replace(subject, '^\\s+|\\s+$', '', 'g') AS k
+  FROM price_requests WHERE subject IS NOT NULL),
+by_symbol AS (
+  SELECT s.subject, count(t.symbol) AS n, min(t.symbol) AS sym
+  FROM subjects s LEFT JOIN {source} t ON t.symbol = s.k GROUP BY s.subject),
+by_case AS (
+  SELECT s.subject, count(t.symbol) AS n, min(t.symbol) AS sym
+  FROM subjects s LEFT JOIN {source} t ON lower(t.symbol) = lower(s.k) GROUP BY s.subject),
+by_name AS (
+  SELECT s.subject, count(t.symbol) AS n, min(t.symbol) AS sym
+  FROM subjects s LEFT JOIN {source} t
+    ON t.name IS NOT NULL AND lower(regexp_replace(t.name, '^\\s+|\\s+$', '', 'g')) = lower(s.k)
+  GROUP BY s.subject),
+resolved AS (
+  SELECT a.subject,
+         CASE WHEN a.n >= 1 THEN a.sym WHEN b.n = 1 THEN b.sym WHEN b.n > 1 THEN NULL WHEN c.n = 1 THEN c.sym END AS symbol,
+         CASE WHEN a.n >= 1 THEN 'symbol' WHEN b.n = 1 THEN 'symbol_case' WHEN b.n > 1 THEN 'ambiguous'
+              WHEN c.n = 1 THEN 'name' WHEN c.n > 1 THEN 'ambiguous' ELSE 'none' END AS matched_by,
+         CAST(CASE WHEN a.n >= 1 THEN a.n WHEN b.n >= 1 THEN b.n ELSE c.n END AS BIGINT) AS candidates
+  FROM by_symbol a JOIN by_case b USING (subject) JOIN by_name c USING (subject))
+"""

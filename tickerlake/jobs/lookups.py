@@ -134,3 +134,49 @@ TOP_BY_CLOSE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY close_price DESC, symbol, date) AS INTEGER) AS rank, symbol, date, close_price, volume
 FROM facts ORDER BY close_price DESC, symbol, date LIMIT 50
 """
+
+NAME_TO_SYMBOL_SQL = "WITH u AS (SELECT symbol, name FROM ticker_universe)" + common.RESOLVE_CTE_TEMPLATE.format(
+    source="u"
+) + "SELECT subject, symbol, matched_by, candidates FROM resolved"
+
+_ANSWERS_CTE = (
+    "WITH "
+    + common.LOADED_TICKERS_CTE
+    + common.RESOLVE_CTE_TEMPLATE.format(source="tickers")
+    + """,
+requests AS (
+  SELECT DISTINCT request_id, regexp_replace(subject, '^\\s+|\\s+$', '', 'g') AS k, subject,
+         coalesce(as_of, CAST(requested_at AS DATE)) AS day, CAST(requested_at AS DATE) AS request_date
+  FROM price_requests),
+answered AS (
+  SELECT q.request_id, q.request_date, r.symbol, q.day, r.matched_by,
+         (SELECT max(f.date) FROM facts f WHERE f.symbol = r.symbol AND f.date < q.day) AS bar_date
+  FROM requests q LEFT JOIN resolved r ON r.subject = q.subject),
+answers AS (
+  SELECT a.request_id, a.request_date, a.symbol, a.day, a.bar_date, f.close_price,
+         CASE WHEN a.matched_by = 'ambiguous' THEN 'ambiguous' WHEN a.symbol IS NULL THEN 'unknown_subject'
+              WHEN a.bar_date IS NULL THEN 'no_bar' ELSE 'ok' END AS status
+  FROM answered a LEFT JOIN facts f ON f.symbol = a.symbol AND f.date = a.bar_date)
+"""
+)
+
+PRICE_REQUEST_ANSWERS_SQL = _ANSWERS_CTE + "SELECT request_id, symbol, day, bar_date, close_price, status FROM answers"
+
+REQUEST_OUTCOMES_DAILY_SQL = _ANSWERS_CTE + """
+SELECT request_date, status, count(*) AS requests FROM answers GROUP BY request_date, status
+"""
+
+ASOF_BAR_LOOKUP_SQL = _ANSWERS_CTE + """,
+pairs AS (SELECT DISTINCT symbol, day FROM answers WHERE symbol IS NOT NULL),
+found AS (SELECT p.symbol, p.day, (SELECT max(f.date) FROM facts f WHERE f.symbol = p.symbol AND f.date < p.day) AS bar_date FROM pairs p)
+SELECT x.symbol, x.day, x.bar_date, f.close_price, f.volume
+FROM found x LEFT JOIN facts f ON f.symbol = x.symbol AND f.date = x.bar_date
+"""
+
+BARS_STAR_JOIN_SQL = "WITH " + common.LOADED_TICKERS_CTE + common.sector_merge_cte() + """
+SELECT f.symbol, f.date, f.close_price, f.volume, f.volatility, t.name, t.market, t.sector,
+       CAST(year(f.date) AS INTEGER) AS year, CAST(quarter(f.date) AS INTEGER) AS quarter,
+       CAST(isodow(f.date) - 1 AS INTEGER) AS day_of_week, isodow(f.date) IN (6, 7) AS is_weekend,
+       f.date = last_day(f.date) AS is_month_end
+FROM facts f JOIN sector_tickers t ON t.symbol = f.symbol
+"""

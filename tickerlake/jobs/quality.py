@@ -136,3 +136,115 @@ def quarantine_rule_daily(spark: SparkSession, root: str) -> DataFrame:
 
     rejected = load.load_bars(common.deliveries(spark, root), common.universe(spark, root)).quarantine
     return rejected.groupBy(F.to_date("fetched_at").alias("fetch_date"), "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+# Complete landed rows rounded to storage types, with response identity.
+_CAST_ROWS_CTE = """
+WITH cast_rows AS (
+  SELECT delivery_id, fetched_at, symbol, coalesce("Date", CAST("Datetime" AS DATE)) AS date,
+         TRY_CAST("Open" AS DECIMAL(12,4)) AS o, TRY_CAST("High" AS DECIMAL(12,4)) AS h,
+         TRY_CAST("Low" AS DECIMAL(12,4)) AS l, TRY_CAST("Close" AS DECIMAL(12,4)) AS c,
+         TRY_CAST(round_even("Volume", 0) AS BIGINT) AS v
+  FROM bar_deliveries
+  WHERE coalesce("Date", CAST("Datetime" AS DATE)) IS NOT NULL
+    AND NOT ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL
+             OR (NOT isfinite("High") AND NOT isinf("High")) OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low"))
+             OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close")) OR "Volume" IS NULL
+             OR (NOT isfinite("Volume") AND NOT isinf("Volume")))),
+fitting AS (
+  SELECT * FROM cast_rows WHERE o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL AND v IS NOT NULL)
+"""
+
+CHECK_NON_NEGATIVE_SQL = _CAST_ROWS_CTE + """
+SELECT symbol, date, o AS open_price, v AS volume, CASE WHEN o < 0 THEN 'open_negative' ELSE 'volume_negative' END AS rule
+FROM fitting WHERE o < 0 OR v < 0
+"""
+
+CHECK_PRIMARY_KEY_SQL = _CAST_ROWS_CTE + """
+SELECT 'fact_ohlcv' AS table_name, delivery_id, symbol || '|' || strftime(date, '%Y-%m-%d') AS key_text,
+       count(DISTINCT (o, h, l, c, v)) AS copies
+FROM cast_rows GROUP BY delivery_id, symbol, date HAVING count(DISTINCT (o, h, l, c, v)) >= 2
+UNION ALL
+SELECT 'ticker_universe', CAST(NULL AS BIGINT), symbol, count(*) FROM ticker_universe GROUP BY symbol HAVING count(*) > 1
+"""
+
+CHECK_DOMAIN_SQL = _CAST_ROWS_CTE + """,
+bar_rules AS (
+  SELECT symbol || '|' || strftime(date, '%Y-%m-%d') AS key_text, 'price_overflow' AS rule FROM cast_rows
+  WHERE o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL OR v IS NULL
+  UNION ALL
+  SELECT symbol || '|' || strftime(date, '%Y-%m-%d'), 'zero_close' FROM cast_rows WHERE c = 0),
+classes AS (
+  SELECT symbol, name,
+         CASE WHEN name LIKE '%ETF%' THEN name WHEN symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market
+  FROM ticker_universe),
+ticker_rules AS (
+  SELECT symbol AS key_text, 'symbol_too_long' AS rule FROM classes WHERE length(symbol) > 20
+  UNION ALL SELECT symbol, 'name_too_long' FROM classes WHERE length(name) > 100
+  UNION ALL SELECT symbol, 'market_too_long' FROM classes WHERE length(market) > 20)
+SELECT 'fact_ohlcv' AS table_name, key_text, rule, count(*) AS occurrences FROM bar_rules GROUP BY key_text, rule
+UNION ALL
+SELECT 'dim_tickers', key_text, rule, count(*) FROM ticker_rules GROUP BY key_text, rule
+"""
+
+UNIVERSE_VALIDATION_SQL = """
+WITH classes AS (
+  SELECT symbol, name,
+         CASE WHEN name LIKE '%ETF%' THEN name WHEN symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market,
+         lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS norm
+  FROM ticker_universe),
+shared AS (SELECT norm FROM classes WHERE name IS NOT NULL GROUP BY norm HAVING count(DISTINCT symbol) > 1),
+landed AS (SELECT DISTINCT symbol FROM bar_deliveries),
+found AS (
+  SELECT c.symbol, list_filter([
+      CASE WHEN c.name IS NULL THEN 'name_missing' END,
+      CASE WHEN length(c.name) > 100 THEN 'name_too_long' END,
+      CASE WHEN length(c.market) > 20 THEN 'market_too_long' END,
+      CASE WHEN s.norm IS NOT NULL THEN 'name_shared' END,
+      CASE WHEN l.symbol IS NULL THEN 'no_bars' END], lambda x: x IS NOT NULL) AS findings
+  FROM classes c LEFT JOIN shared s ON s.norm = c.norm LEFT JOIN landed l ON l.symbol = c.symbol)
+SELECT symbol, findings FROM found WHERE len(findings) > 0
+"""
+
+BAR_REVISION_HISTORY_SQL = _CAST_ROWS_CTE + """,
+versions AS (SELECT DISTINCT symbol, date, delivery_id, fetched_at, o, h, l, c, v FROM fitting),
+multi AS (SELECT *, count(*) OVER (PARTITION BY symbol, date) AS n FROM versions),
+ranked AS (
+  SELECT *, row_number() OVER w AS version, lag(c) OVER w AS prev_c, lag(v) OVER w AS prev_v
+  FROM multi WHERE n >= 2
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY fetched_at, delivery_id, o, h, l, c, v))
+SELECT symbol, date, CAST(version AS INTEGER) AS version, delivery_id, fetched_at, c AS close_price, v AS volume,
+       CASE WHEN version = 1 THEN false ELSE (c <> prev_c OR v <> prev_v) END AS changed
+FROM ranked
+"""
+
+HOT_SYMBOL_POLL_CONSOLIDATION_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+""" + _CAST_ROWS_CTE.replace("\nWITH cast_rows", "cast_rows") + """
+SELECT f.date, f.close_price, f.volume, CAST(coalesce(r.revisions, 0) AS BIGINT) AS revisions
+FROM facts f LEFT JOIN (
+  SELECT date, count(*) AS revisions FROM (SELECT DISTINCT date, o, h, l, c, v FROM fitting WHERE symbol = 'ZBTC-USD')
+  GROUP BY date) r ON r.date = f.date
+WHERE f.symbol = 'ZBTC-USD'
+"""
+
+DELIVERY_QUALITY_METRICS_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+rejected AS (
+  SELECT fetched_at FROM ruled WHERE rule IS NOT NULL
+  UNION ALL
+  SELECT r.fetched_at FROM ruled r JOIN winners w ON r.symbol = w.symbol AND r.bar_date = w.date AND r.delivery_id = w.delivery_id
+  WHERE r.rule IS NULL AND w.versions > 1),
+groups AS (
+  SELECT CAST(fetched_at AS DATE) AS fetch_date, symbol, count(*) AS n,
+         ("Open" IS NULL OR (NOT isfinite("Open") AND NOT isinf("Open")) OR "High" IS NULL
+          OR (NOT isfinite("High") AND NOT isinf("High")) OR "Low" IS NULL OR (NOT isfinite("Low") AND NOT isinf("Low"))
+          OR "Close" IS NULL OR (NOT isfinite("Close") AND NOT isinf("Close")) OR "Volume" IS NULL
+          OR (NOT isfinite("Volume") AND NOT isinf("Volume"))) AS incomplete
+  FROM bar_deliveries
+  GROUP BY delivery_id, fetched_at, symbol, "Date", "Datetime", "Open", "High", "Low", "Close", "Volume"),
+per_day AS (
+  SELECT fetch_date, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(CASE WHEN incomplete THEN n ELSE 0 END) AS BIGINT) AS incomplete,
+         CAST(sum(n - 1) AS BIGINT) AS repeated, count(DISTINCT symbol) AS symbols
+  FROM groups GROUP BY fetch_date),
+rej AS (SELECT CAST(fetched_at AS DATE) AS fetch_date, count(*) AS rejected FROM rejected GROUP BY 1)
+SELECT b.fetch_date, b.rows, b.incomplete, CAST(coalesce(r.rejected, 0) AS BIGINT) AS rejected, b.repeated, b.symbols
+FROM per_day b LEFT JOIN rej r ON r.fetch_date = b.fetch_date
+"""

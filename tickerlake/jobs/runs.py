@@ -182,3 +182,121 @@ SELECT symbol, name, last_date, coalesce(CAST(last_date + 1 AS DATE), DATE '2020
        DATE '2027-01-08' AS "end", coalesce(CAST(last_date + 1 AS DATE), DATE '2020-01-01') > DATE '2027-01-08' AS skip
 FROM plan
 """
+
+_RUN_CTE = (
+    "WITH "
+    + common.loaded_tickers_cte("s_", "fetched_at < TIMESTAMP '2026-01-01 00:00:00'")
+    + ",\n"
+    + common.loaded_facts_cte("a_")
+    + """,
+cursors AS (
+  SELECT u.symbol, u.name, max(f.date) AS cursor
+  FROM ticker_universe u LEFT JOIN s_facts f ON f.symbol = u.symbol GROUP BY u.symbol, u.name),
+batch AS (
+  SELECT a.* FROM a_facts a JOIN cursors c ON c.symbol = a.symbol
+  WHERE a.date > coalesce(c.cursor, DATE '2019-12-31') AND a.date <= DATE '2027-01-08'),
+summary AS (
+  SELECT symbol, min(date) AS first_date, max(date) AS last_date,
+         CAST(sum(volume) // count(*) AS BIGINT) AS avg_volume, count(*) AS rows
+  FROM batch GROUP BY symbol)
+"""
+)
+
+BATCH_TICKER_SUMMARY_SQL = _RUN_CTE + "SELECT symbol, first_date, last_date, avg_volume, rows FROM summary"
+
+BARS_RANGE_SCAN_SQL = _RUN_CTE + """
+SELECT symbol, date, open_price, high_price, low_price, close_price, volume, adj_close, volatility FROM batch
+"""
+
+PROVIDER_WINDOW_SQL = _RUN_CTE + """
+SELECT symbol, strftime(coalesce(cursor + 1, DATE '2020-01-01'), '%Y-%m-%d') AS from_text,
+       strftime(DATE '2027-01-09', '%Y-%m-%d') AS until_text
+FROM cursors WHERE coalesce(cursor + 1, DATE '2020-01-01') <= DATE '2027-01-08'
+"""
+
+LOAD_REPORT_SQL = _RUN_CTE + """
+SELECT c.symbol,
+       CASE WHEN coalesce(c.cursor + 1, DATE '2020-01-01') > DATE '2027-01-08' THEN 'up_to_date'
+            WHEN s.rows > 0 THEN 'loaded' ELSE 'no_new_rows' END AS status,
+       c.cursor AS cursor,
+       CAST(CASE WHEN coalesce(c.cursor + 1, DATE '2020-01-01') <= DATE '2027-01-08' AND s.rows > 0 THEN s.rows ELSE 0 END AS BIGINT) AS rows,
+       CASE WHEN coalesce(c.cursor + 1, DATE '2020-01-01') <= DATE '2027-01-08' AND s.rows > 0 THEN s.last_date END AS last_date
+FROM cursors c LEFT JOIN summary s ON s.symbol = c.symbol
+"""
+
+FIRST_DATE_CARRY_SQL = _RUN_CTE + """
+SELECT s.symbol, c.cursor IS NOT NULL AS had_cursor,
+       CASE WHEN c.cursor IS NOT NULL THEN t.first_date ELSE s.first_date END AS first_date
+FROM summary s JOIN cursors c ON c.symbol = s.symbol LEFT JOIN s_tickers t ON t.symbol = s.symbol
+"""
+
+BARS_DAILY_INCREMENT_SQL = _RUN_CTE + """
+SELECT * FROM s_facts UNION ALL SELECT * FROM batch
+"""
+
+BARS_INCREMENT_RESTART_SQL = _RUN_CTE + """,
+fresh AS (
+  SELECT s.symbol, u.name,
+         CASE WHEN u.name LIKE '%ETF%' THEN u.name WHEN s.symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market,
+         CASE WHEN c.cursor IS NOT NULL THEN t.first_date ELSE s.first_date END AS first_date,
+         s.last_date, s.avg_volume
+  FROM summary s JOIN ticker_universe u ON u.symbol = s.symbol JOIN cursors c ON c.symbol = s.symbol
+  LEFT JOIN s_tickers t ON t.symbol = s.symbol
+  WHERE u.name IS NOT NULL)
+SELECT coalesce(n.symbol, o.symbol) AS symbol,
+       CASE WHEN n.symbol IS NOT NULL THEN n.name ELSE o.name END AS name,
+       CASE WHEN n.symbol IS NOT NULL THEN n.market ELSE o.market END AS market,
+       o.sector AS sector,
+       CASE WHEN n.symbol IS NOT NULL THEN n.first_date ELSE o.first_date END AS first_date,
+       CASE WHEN n.symbol IS NOT NULL THEN n.last_date ELSE o.last_date END AS last_date,
+       CASE WHEN n.symbol IS NOT NULL THEN n.avg_volume ELSE o.avg_volume END AS avg_volume,
+       CASE WHEN o.symbol IS NOT NULL THEN TIMESTAMP '2026-01-01 00:00:00' ELSE TIMESTAMP '2027-01-08 18:00:00' END AS created_at
+FROM s_tickers o FULL JOIN fresh n ON n.symbol = o.symbol
+"""
+
+_SPLIT_CTE = (
+    "WITH "
+    + common.loaded_facts_cte("o_", "fetched_at < TIMESTAMP '2026-06-01 00:00:00'")
+    + ",\n"
+    + common.loaded_facts_cte("n_", "fetched_at >= TIMESTAMP '2026-06-01 00:00:00'")
+)
+
+FACT_UPSERT_SQL = _SPLIT_CTE + """
+SELECT symbol, date, open_price, high_price, low_price, close_price, volume, adj_close, volatility FROM n_facts
+UNION ALL
+SELECT o.symbol, o.date, o.open_price, o.high_price, o.low_price, o.close_price, o.volume, o.adj_close, o.volatility
+FROM o_facts o WHERE NOT EXISTS (SELECT 1 FROM n_facts n WHERE n.symbol = o.symbol AND n.date = o.date)
+"""
+
+SECTOR_ASSIGNMENT_MERGE_SQL = "WITH " + common.LOADED_TICKERS_CTE + common.sector_merge_cte() + """
+SELECT symbol, sector FROM sector_tickers
+"""
+
+REJECTED_SECTOR_ASSIGNMENTS_SQL = "WITH " + common.LOADED_TICKERS_CTE + """,
+ranked AS (
+  SELECT symbol, regexp_replace(sector, '^\\s+|\\s+$', '', 'g') AS sector, assigned_at,
+         row_number() OVER (PARTITION BY symbol ORDER BY assigned_at DESC,
+                            regexp_replace(sector, '^\\s+|\\s+$', '', 'g') ASC NULLS LAST) AS rn
+  FROM sector_assignments)
+SELECT r.symbol, r.sector, r.assigned_at, 'sector_too_long' AS rule
+FROM ranked r JOIN tickers t ON t.symbol = r.symbol WHERE r.rn = 1 AND length(r.sector) > 50
+"""
+
+TICKER_UPSERT_SQL = (
+    "WITH "
+    + common.loaded_tickers_cte("s_", "fetched_at < TIMESTAMP '2026-01-01 00:00:00'")
+    + common.sector_merge_cte("s_")
+    + ",\n"
+    + common.loaded_tickers_cte("a_")
+    + """
+SELECT coalesce(n.symbol, o.symbol) AS symbol,
+       CASE WHEN n.symbol IS NOT NULL THEN n.name ELSE o.name END AS name,
+       CASE WHEN n.symbol IS NOT NULL THEN n.market ELSE o.market END AS market,
+       o.sector AS sector,
+       CASE WHEN n.symbol IS NOT NULL THEN n.first_date ELSE o.first_date END AS first_date,
+       CASE WHEN n.symbol IS NOT NULL THEN n.last_date ELSE o.last_date END AS last_date,
+       CASE WHEN n.symbol IS NOT NULL THEN n.avg_volume ELSE o.avg_volume END AS avg_volume,
+       CASE WHEN o.symbol IS NOT NULL THEN TIMESTAMP '2026-01-01 00:00:00' ELSE TIMESTAMP '2027-01-09 00:00:00' END AS created_at
+FROM s_sector_tickers o FULL JOIN a_tickers n ON n.symbol = o.symbol
+"""
+)
