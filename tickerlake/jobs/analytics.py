@@ -13,12 +13,14 @@ from tickerlake.operators import analytics
 
 def daily_market_snapshot(spark: SparkSession, root: str, day: dt.date = common.SNAPSHOT_DAY) -> DataFrame:
     """Each ticker's last bar before ``day`` with name, market, sector and change from the bar before."""
-    return analytics.daily_market_snapshot(common.facts(spark, root), common.sector_tickers(spark, root), day)
+    facts = common.shared_facts(spark, root)
+    return analytics.daily_market_snapshot(facts, common.sector_tickers(spark, root, loaded=facts), day)
 
 
 def market_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Traded volume by market, year and quarter with subtotals and a grand total."""
-    return analytics.market_volume_rollup(common.facts(spark, root), common.tickers(spark, root))
+    facts = common.shared_facts(spark, root)
+    return analytics.market_volume_rollup(facts, common.tickers(spark, root, loaded=facts))
 
 
 def month_end_closes(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +55,8 @@ def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
 
 def weekend_bar_share(spark: SparkSession, root: str) -> DataFrame:
     """Per market, the share of bars dated on a weekend."""
-    return analytics.weekend_bar_share(common.facts(spark, root), common.tickers(spark, root))
+    facts = common.shared_facts(spark, root)
+    return analytics.weekend_bar_share(facts, common.tickers(spark, root, loaded=facts))
 
 
 def sector_volume_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +66,8 @@ def sector_volume_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def volatility_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per market, approximate median, 90th and 99th percentile bar volatility."""
-    return analytics.volatility_quantiles(common.facts(spark, root), common.tickers(spark, root))
+    facts = common.shared_facts(spark, root)
+    return analytics.volatility_quantiles(facts, common.tickers(spark, root, loaded=facts))
 
 
 def close_forecast_next_day(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_ST
 from tickerlake.operators import load, merge
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.session import new_run_dir
+from tickerlake.session import new_run_dir, shared_dir
 
 # Default parameters of the jobs.
 SNAPSHOT_DAY = dt.date(2026, 1, 1)
@@ -52,15 +52,29 @@ def facts(spark: SparkSession, root: str, fetched_before=None, fetched_from=None
     return load.load_facts(deliveries(spark, root, fetched_before, fetched_from), universe(spark, root))
 
 
-def tickers(spark: SparkSession, root: str, run_ts=FULL_BUILD_RUN_TS, fetched_before=None) -> DataFrame:
-    """The ticker dimension a load from empty writes."""
-    return load.ticker_dimension(facts(spark, root, fetched_before), universe(spark, root), run_ts)
+def shared_facts(spark: SparkSession, root: str, fetched_before=None, fetched_from=None) -> DataFrame:
+    """Facts for a job that reads them more than once, checkpointed to the shared folder.
 
+    Each consumer of a lazily derived fact table would otherwise repeat the
+    scan and the key aggregation of the landed rows; the checkpoint makes that
+    one pass and cuts the lineage.
+    """
+    shared_dir(spark)
+    return facts(spark, root, fetched_before, fetched_from).checkpoint(eager=True)
 
-def sector_tickers(spark: SparkSession, root: str, run_ts=FULL_BUILD_RUN_TS, fetched_before=None) -> DataFrame:
+
+def tickers(spark: SparkSession, root: str, run_ts=FULL_BUILD_RUN_TS, fetched_before=None, loaded=None) -> DataFrame:
+    """The ticker dimension a load from empty writes (from ``loaded`` facts when given)."""
+    loaded = loaded if loaded is not None else facts(spark, root, fetched_before)
+    return load.ticker_dimension(loaded, universe(spark, root), run_ts)
+
+
+def sector_tickers(
+    spark: SparkSession, root: str, run_ts=FULL_BUILD_RUN_TS, fetched_before=None, loaded=None
+) -> DataFrame:
     """The ticker dimension with sectors merged from the manual assignments."""
     merged, _ = merge.sector_merge(
-        tickers(spark, root, run_ts, fetched_before), landing.read_sector_assignments(spark, root)
+        tickers(spark, root, run_ts, fetched_before, loaded), landing.read_sector_assignments(spark, root)
     )
     return merged
 

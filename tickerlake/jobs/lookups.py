@@ -26,9 +26,10 @@ def symbol_bars_before(
     return lookups.symbol_bars_before(common.facts(spark, root), symbol, before)
 
 
-def _answers(spark: SparkSession, root: str) -> DataFrame:
+def _answers(spark: SparkSession, root: str, facts: DataFrame | None = None) -> DataFrame:
     requests = landing.read_price_requests(spark, root)
-    return lookups.price_request_answers(requests, common.facts(spark, root), common.tickers(spark, root))
+    facts = facts if facts is not None else common.shared_facts(spark, root)
+    return lookups.price_request_answers(requests, facts, common.tickers(spark, root, loaded=facts))
 
 
 def price_request_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +39,9 @@ def price_request_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def asof_bar_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The last stored bar strictly before each distinct (symbol, day) request."""
-    pairs = _answers(spark, root).where(F.col("symbol").isNotNull()).select("symbol", "day").distinct()
-    return lookups.asof_bars(pairs, common.facts(spark, root))
+    facts = common.shared_facts(spark, root)
+    pairs = _answers(spark, root, facts).where(F.col("symbol").isNotNull()).select("symbol", "day").distinct()
+    return lookups.asof_bars(pairs, facts)
 
 
 def name_to_symbol(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +81,8 @@ def bars_star_join(spark: SparkSession, root: str) -> DataFrame:
     The calendar is bounded by its date span and broadcast; the ticker
     dimension is joined by Spark's choice (broadcast below the size threshold).
     """
-    facts = common.facts(spark, root)
-    tick = common.sector_tickers(spark, root).select("symbol", "name", "market", "sector")
+    facts = common.shared_facts(spark, root)
+    tick = common.sector_tickers(spark, root, loaded=facts).select("symbol", "name", "market", "sector")
     cal = common.calendar_for(spark, facts).select(
         "date", F.col("year").alias("cal_year"), "quarter", "day_of_week", "is_weekend", "is_month_end"
     )

@@ -24,12 +24,13 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return common.facts(spark, root, fetched_before=common.STORED_BEFORE)
 
 
-def _plan(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
-    return incremental.fetch_plan(common.universe(spark, root), _stored(spark, root), as_of)
+def _plan(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF, stored: DataFrame | None = None) -> DataFrame:
+    stored = stored if stored is not None else _stored(spark, root)
+    return incremental.fetch_plan(common.universe(spark, root), stored, as_of)
 
 
-def _batch(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
-    return incremental.range_scan(common.facts(spark, root), _plan(spark, root, as_of))
+def _batch(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF, stored: DataFrame | None = None) -> DataFrame:
+    return incremental.range_scan(common.facts(spark, root), _plan(spark, root, as_of, stored))
 
 
 def load_cursor(spark: SparkSession, root: str) -> DataFrame:
@@ -59,15 +60,19 @@ def batch_ticker_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def first_date_carry(spark: SparkSession, root: str) -> DataFrame:
     """Per batch symbol: whether it had stored facts and the first_date its dimension row gets."""
-    stored = _stored(spark, root)
+    stored = common.shared_facts(spark, root, fetched_before=common.STORED_BEFORE)
     stored_dim = load.ticker_dimension(stored, common.universe(spark, root), common.STORED_BEFORE)
     cursors = stored.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    return merge.first_date_carry(load.batch_summary(_batch(spark, root)), cursors, stored_dim)
+    summary = load.batch_summary(_batch(spark, root, stored=stored))
+    return merge.first_date_carry(summary, cursors, stored_dim)
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of one daily run per universe symbol."""
-    return incremental.load_report(_plan(spark, root), load.batch_summary(_batch(spark, root)))
+    stored = common.shared_facts(spark, root, fetched_before=common.STORED_BEFORE)
+    plan = _plan(spark, root, stored=stored)
+    batch = incremental.range_scan(common.facts(spark, root), plan)
+    return incremental.load_report(plan, load.batch_summary(batch))
 
 
 def _stored_warehouse(spark: SparkSession, root: str, label: str):
