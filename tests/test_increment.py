@@ -81,12 +81,15 @@ def test_restart_after_dimension_write_ends_in_the_uninterrupted_state(spark):
 
 
 def _year_files(wh):
+    """Per year folder: its data files (month folders included) with modification times."""
     root = local_path(wh.path("fact_ohlcv"))
     out = {}
     for entry in sorted(os.listdir(root)):
         if entry.startswith("year="):
-            folder = os.path.join(root, entry)
-            out[entry] = sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
+            files = []
+            for folder, _, names in os.walk(os.path.join(root, entry)):
+                files += [(os.path.relpath(os.path.join(folder, n), root), os.path.getmtime(os.path.join(folder, n))) for n in names]
+            out[entry] = sorted(files)
     return out
 
 
@@ -100,11 +103,18 @@ def test_only_touched_years_are_rewritten(spark):
     run_full_load(spark, wh, R.deliveries(spark, landed), u, R.ts("2024-06-04 00:00:00"))
     before = _year_files(wh)
     batch = _provider(spark, [R.bar("NVDA", "2024-06-04", 1, 2, 1, 1.7, 11), R.bar("NVDA", "2025-01-02", 1, 2, 1, 1.8, 12)])
+    landed_march = R.bar("NVDA", "2024-03-05", 1, 2, 1, 1.5, 10)
+    run_full_load(spark, wh, R.deliveries(spark, landed + [landed_march]), u, R.ts("2024-06-04 00:00:00"))
+    before = _year_files(wh)
     years = write_fact_batch(wh, wh.facts(), batch)
     after = _year_files(wh)
     assert years == [2024, 2025]
     assert after["year=2023"] == before["year=2023"]
     assert after["year=2024"] != before["year=2024"]
+    march = [f for f in before["year=2024"] if "month=3/" in f[0]]
+    assert march and all(f in after["year=2024"] for f in march)
     assert "year=2025" in after and "year=2025" not in before
     got = sorted((r.date.isoformat(), r.year) for r in wh.facts().collect())
-    assert got == [("2023-06-01", 2023), ("2024-06-03", 2024), ("2024-06-04", 2024), ("2025-01-02", 2025)]
+    assert got == [
+        ("2023-06-01", 2023), ("2024-03-05", 2024), ("2024-06-03", 2024), ("2024-06-04", 2024), ("2025-01-02", 2025),
+    ]

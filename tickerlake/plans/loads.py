@@ -21,7 +21,7 @@ from tickerlake.operators import analytics, load, merge, quality
 from tickerlake.plans import incremental
 from tickerlake.schemas import FACT_COLUMNS
 from tickerlake.session import shared_dir
-from tickerlake.sources.warehouse import Warehouse, extend_calendar, version_of
+from tickerlake.sources.warehouse import Warehouse, extend_calendar, periods_of, version_of
 
 
 @dataclass
@@ -137,15 +137,17 @@ def run_daily_increment(
 
 
 def write_fact_batch(warehouse: Warehouse, stored: DataFrame, batch: DataFrame) -> list[int]:
-    """Upsert a batch into the fact table, rewriting only the years it touches.
+    """Upsert a batch into the fact table, rewriting only the (year, month) folders it touches.
 
-    The touched years are a handful of integers, collected to prune the read
-    of the stored table to those partitions. Returns the years rewritten.
+    The touched periods (at most twelve per year) are collected to prune the
+    read of the stored table to those folders. ``stored`` is unused by the
+    write itself and kept for callers that pass the table they planned from.
+    Returns the years touched.
     """
-    years = sorted(r["y"] for r in batch.select(F.year("date").alias("y")).distinct().collect())
-    if not years:
+    periods = periods_of(batch)
+    if not periods:
         return []
-    old = stored.where(F.col("year").isin(years))
+    old = warehouse.facts(periods)
     merged = merge.fact_upsert(old, batch, check_unique=False).select(*FACT_COLUMNS)
     warehouse.write_facts(_checkpoint(merged))
-    return years
+    return sorted({y for y, _ in periods})

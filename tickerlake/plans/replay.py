@@ -8,8 +8,8 @@ Applying responses one by one, in any grouping, in any arrival order, or
 twice, therefore yields the same table as one load of all responses, and a
 late response with an older ``fetched_at`` never overrides a newer one.
 
-Each application rewrites only the year partitions its rows touch, in the
-state table and in the fact table.
+Each application rewrites only the (year, month) folders its rows touch, in
+the state table and in the fact table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators import load
 from tickerlake.plans.loads import _checkpoint
 from tickerlake.schemas import FACT_COLUMNS
-from tickerlake.sources.warehouse import Warehouse
+from tickerlake.sources.warehouse import Warehouse, periods_of
 
 VALUE_COLUMNS = load.VALUE_COLUMNS
 
@@ -67,19 +67,17 @@ def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFr
     """
     classified = load.classify_rows(responses)
     incoming = _checkpoint(key_state(classified))
-    years = sorted(r["year"] for r in incoming.select("year").distinct().collect())
+    periods = periods_of(incoming)
     rejected = load.quarantine(classified, load.resolve_keys(classified), universe)
     warehouse.write_quarantine(rejected, run_label)
-    if not years:
+    if not periods:
         return []
-    old = warehouse.bar_state(incoming.schema)
-    if old is not None:
-        old = old.where(F.col("year").isin(years))
+    old = warehouse.bar_state(incoming.schema, periods)
     merged = _checkpoint(merge_state(old, incoming))
     warehouse.write_bar_state(merged)
     facts = load.facts_from_keys(state_keys(merged), universe).select(*FACT_COLUMNS)
     warehouse.write_facts(facts)
-    return years
+    return sorted({y for y, _ in periods})
 
 
 def replay_in_groups(warehouse: Warehouse, deliveries: DataFrame, universe: DataFrame, group_col) -> list:

@@ -2,17 +2,19 @@
 
 Layout under the warehouse root::
 
-    fact_ohlcv/year=YYYY/...        facts, one folder per calendar year
+    fact_ohlcv/year=YYYY/month=M/   facts: one folder per calendar year, split by month
     dim_tickers/version=N/...       each run writes a whole new version
     dimtime/version=N/...           likewise for the calendar
-    bar_state/year=YYYY/...         per-key winning response, for replayed upserts
+    bar_state/year=YYYY/month=M/    per-key winning response, for replayed upserts
     quarantine/run=LABEL/...        rejected landed rows per run
     reports/NAME/run=LABEL/...      per-run reports (coverage, load report)
     metrics/NAME/...                appended monitoring metrics
 
 Facts are written with dynamic partition overwrite, so a write replaces only
-the years present in the written rows and leaves the files of other years
-untouched. Dimensions are small relative to facts but still never rewritten
+the (year, month) folders present in the written rows and leaves the files of
+every other year and month untouched. A year folder still holds exactly the
+bars from Jan 1 to the next Jan 1; the month level inside it means a daily
+run rewrites the current month, not the whole year. Dimensions are small relative to facts but still never rewritten
 in place: a new version folder is written and readers take the highest
 version, so an interrupted write never leaves a half-written current table.
 """
@@ -24,7 +26,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tickerlake import schemas
 from tickerlake.functions.dates import calendar_attributes, default_calendar
@@ -36,6 +38,18 @@ CALENDAR = "dimtime"
 BAR_STATE = "bar_state"
 
 
+def periods_of(df: DataFrame, date_col: str = "date") -> list[tuple[int, int]]:
+    """The distinct (year, month) pairs of ``df``'s dates: at most twelve per year, collected."""
+    rows = df.select(F.year(date_col).alias("y"), F.month(date_col).alias("m")).distinct().collect()
+    return sorted((r["y"], r["m"]) for r in rows)
+
+
+def period_filter(periods: list[tuple[int, int]]) -> Column:
+    """A filter on the partition columns that selects the given (year, month) folders."""
+    keys = sorted({y * 100 + m for y, m in periods})
+    return (F.col("year") * 100 + F.col("month")).isin(keys) if keys else F.lit(False)
+
+
 def version_of(run_ts: dt.datetime) -> int:
     """A sortable version number from a run time, e.g. 20260101180000."""
     return int(run_ts.strftime("%Y%m%d%H%M%S"))
@@ -70,40 +84,57 @@ class Warehouse:
 
     # Facts -----------------------------------------------------------------
 
-    def facts(self) -> DataFrame:
-        """The stored fact table; empty if none was written yet."""
-        df = self._read(FACTS, schemas.FACT_OHLCV)
-        return (df if df is not None else self._empty(schemas.FACT_OHLCV)).select(*schemas.FACT_COLUMNS)
+    def _layout(self) -> StructType:
+        return StructType(list(schemas.FACT_OHLCV.fields) + [StructField("month", IntegerType())])
+
+    def facts(self, periods: list[tuple[int, int]] | None = None) -> DataFrame:
+        """The stored fact table; empty if none was written yet.
+
+        ``periods`` restricts the read to those (year, month) folders, which
+        prunes the scan to them.
+        """
+        df = self._read(FACTS, self._layout())
+        if df is None:
+            return self._empty(schemas.FACT_OHLCV).select(*schemas.FACT_COLUMNS)
+        if periods is not None:
+            df = df.where(period_filter(periods))
+        return df.select(*schemas.FACT_COLUMNS)
 
     def write_facts(self, facts: DataFrame, replace_all: bool = False) -> None:
-        """Replace exactly the year partitions present in ``facts`` (or the whole table).
+        """Replace exactly the (year, month) folders present in ``facts`` (or the whole table).
 
-        Rows are spread over tasks by (year, symbol) rather than by year alone,
-        so a large year is written by many tasks, and sorted by symbol and date
-        so that Parquet row-group statistics let symbol and date filters skip
-        data.
+        Rows are spread over tasks by (year, month, symbol), so a large month
+        is written by many tasks, and sorted by symbol and date so that
+        Parquet row-group statistics let symbol and date filters skip data.
         """
         (
             facts.select(*schemas.FACT_COLUMNS)
-            .repartition("year", "symbol")
-            .sortWithinPartitions("year", "symbol", "date")
+            .withColumn("month", F.month("date"))
+            .repartition("year", "month", "symbol")
+            .sortWithinPartitions("year", "month", "symbol", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-            .partitionBy("year")
+            .partitionBy("year", "month")
             .parquet(self.path(FACTS))
         )
 
     # Per-key replay state --------------------------------------------------
 
-    def bar_state(self, schema: StructType) -> DataFrame | None:
-        return self._read(BAR_STATE, schema)
+    def bar_state(self, schema: StructType, periods: list[tuple[int, int]] | None = None) -> DataFrame | None:
+        df = self._read(BAR_STATE, StructType(list(schema.fields) + [StructField("month", IntegerType())]))
+        if df is None:
+            return None
+        if periods is not None:
+            df = df.where(period_filter(periods))
+        return df.drop("month")
 
     def write_bar_state(self, state: DataFrame) -> None:
         (
-            state.repartition("year", "symbol")
+            state.withColumn("month", F.month("date"))
+            .repartition("year", "month", "symbol")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
+            .partitionBy("year", "month")
             .parquet(self.path(BAR_STATE))
         )
 
@@ -179,7 +210,7 @@ class Warehouse:
         with ``reset`` true all three start over.
         """
         mode = "overwrite" if reset else "ignore"
-        self._empty(schemas.FACT_OHLCV).write.mode(mode).partitionBy("year").parquet(self.path(FACTS))
+        self._empty(self._layout()).write.mode(mode).partitionBy("year", "month").parquet(self.path(FACTS))
         if reset or self.current_version(TICKERS, schemas.DIM_TICKERS) is None:
             empty = self._empty(_with_version(schemas.DIM_TICKERS))
             empty.write.mode("overwrite").partitionBy("version").parquet(self.path(TICKERS))
