@@ -59,3 +59,39 @@ def test_stream_in_split_out_of_order_files_equals_the_full_load(spark, sf0001):
     restarted = spark.readStream.schema(schemas.BAR_DELIVERIES).option("maxFilesPerTrigger", 1).parquet(stream_dir)
     run_delivery_stream(restarted, wh, u, stream_checkpoint(wh, "deliveries"), track_latest=True)
     assert _sorted(wh.facts()) == expected
+
+
+def test_keyed_stream_gives_one_verdict_per_statement_across_batches_and_restarts(spark):
+    from tickerlake.operators import audit
+    from tickerlake.streaming.exactly_once import read_result, run_keyed_stream
+
+    folder = tempfile.mkdtemp(prefix="tickerlake-sqllog-")
+    # Made-up log entries; entry 2 is logged again in a later file.
+    batches = [
+        [(1, None, "q", "SELECT * FROM dim_tickers"), (2, None, "q", "DELETE FROM fact_ohlcv")],
+        [(2, None, "q", "DELETE FROM fact_ohlcv"), (3, None, "q", "SELECT max(date) FROM fact_ohlcv")],
+    ]
+    landing = os.path.join(folder, "landing")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.SQL_STATEMENTS).coalesce(1).write.parquet(os.path.join(folder, f"tmp{i}"))
+        os.makedirs(landing, exist_ok=True)
+        for f in os.listdir(os.path.join(folder, f"tmp{i}")):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f"tmp{i}", f), os.path.join(landing, f"log-{i}.parquet"))
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    for _ in range(2):
+        stream = spark.readStream.schema(schemas.SQL_STATEMENTS).option("maxFilesPerTrigger", 1).parquet(landing)
+        run_keyed_stream(stream, "stmt_id", audit.sql_log_audit, out, ckpt)
+    got = sorted((r.stmt_id, r.reason) for r in read_result(spark, out).collect())
+    assert got == [(1, "ok"), (2, "not_select"), (3, "limit_required")]
+
+
+def test_streamed_audit_and_answers_equal_the_batch_results(spark, sf0001):
+    from tickerlake.jobs import audit as audit_jobs
+    from tickerlake.jobs import lookups, streams
+
+    assert _sorted(streams.stream_sql_audit(spark, sf0001)) == _sorted(audit_jobs.sql_log_audit(spark, sf0001))
+    assert _sorted(streams.stream_request_answers(spark, sf0001)) == _sorted(lookups.price_request_answers(spark, sf0001))
+    assert _sorted(streams.stream_latest_bar(spark, sf0001)) == _sorted(
+        latest_per_symbol(load.load_facts(common.deliveries(spark, sf0001), common.universe(spark, sf0001)))
+    )

@@ -9,7 +9,7 @@ from tickerlake.operators import audit, lookups
 from tickerlake.plans.loads import run_full_load
 from tickerlake.sources import landing
 from tickerlake.streaming.deliveries import read_latest, run_delivery_stream, stream_checkpoint
-from tickerlake.streaming.exactly_once import run_keyed_stream
+from tickerlake.streaming.exactly_once import read_result, run_keyed_stream
 
 
 def delivery_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_sql_audit(spark: SparkSession, root: str) -> DataFrame:
     stream = landing.stream_table(spark, root, "sql_statements")
     out = wh.path("sql_verdicts")
     run_keyed_stream(stream, "stmt_id", audit.sql_log_audit, out, stream_checkpoint(wh, "sql_statements"))
-    return spark.read.parquet(out)
+    return read_result(spark, out)
 
 
 def stream_request_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -49,4 +49,4 @@ def stream_request_answers(spark: SparkSession, root: str) -> DataFrame:
         return lookups.price_request_answers(batch, facts, tickers)
 
     run_keyed_stream(stream, "request_id", answer, out, stream_checkpoint(wh, "price_requests"))
-    return spark.read.parquet(out)
+    return read_result(spark, out)

@@ -1,10 +1,15 @@
 """Keyed, exactly-once result tables fed by a stream.
 
-A micro-batch's rows are made distinct by key, rows whose key is already in
-the result table are dropped, and the rest are appended. With the stream's
-checkpoint a restart neither loses nor repeats rows: a batch that was
-appended but not committed runs again, and every key it carries is already
-present.
+The stream is deduplicated by key in Spark's state store
+(``dropDuplicates`` without a watermark keeps every key seen, so a copy
+arriving in any later micro-batch is dropped). Each micro-batch's result is
+written to its own folder named by the batch id, with overwrite, so a batch
+that ran but was not committed before a restart is rewritten, not appended
+twice. Together with the checkpoint, a restart neither loses nor repeats rows.
+
+The state store holds one entry per key; for very large key counts, select
+the RocksDB state store provider (``ROCKSDB_STATE_STORE``) before the query
+first starts.
 """
 
 from __future__ import annotations
@@ -13,16 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.session import join_path
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_keyed_stream(
@@ -32,20 +30,21 @@ def run_keyed_stream(
     result_path: str,
     checkpoint_location: str,
 ) -> None:
-    """Drain ``stream`` (available-now trigger), appending ``compute(batch)`` once per key."""
+    """Drain ``stream`` (available-now trigger), writing ``compute(rows)`` once per key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = compute(batch.dropDuplicates([key]))
-        existing = _existing(spark, result_path)
-        if existing is not None:
-            rows = rows.join(existing.select(key), key, "left_anti")
-        rows.write.mode("append").parquet(result_path)
+        compute(batch).write.mode("overwrite").parquet(join_path(result_path, f"batch_id={batch_id}"))
 
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.dropDuplicates([key])
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The result table without its batch folders' column."""
+    return spark.read.parquet(result_path).drop("batch_id")
