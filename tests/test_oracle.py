@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tests.oracle import assert_same, run_sql
-from tickerlake.jobs import analytics, loading, lookups, quality, runs
+from tickerlake.jobs import common
+from tickerlake.jobs import analytics, audit, loading, lookups, quality, runs
 
 CASES = [
     (loading.bars_full_load, loading.BARS_FULL_LOAD_SQL, 0.0),
@@ -59,6 +62,9 @@ CASES = [
     (analytics.daily_market_snapshot, analytics.DAILY_MARKET_SNAPSHOT_SQL, 0.0),
     (analytics.rolling_return_volatility, analytics.ROLLING_RETURN_VOLATILITY_SQL, 1e-9),
     (analytics.sector_volume_leaders, analytics.SECTOR_VOLUME_LEADERS_SQL, 0.0),
+    (quality.check_not_null, quality.CHECK_NOT_NULL_SQL, 0.0),
+    (audit.sql_fence_strip, audit.SQL_FENCE_STRIP_SQL, 0.0),
+    (audit.sql_statement_frequency, audit.SQL_STATEMENT_FREQUENCY_SQL, 0.0),
 ]
 
 
@@ -70,3 +76,39 @@ def test_matches_reference_sql(spark, sf001, job, sql, tol):
 @pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, tol):
     assert_same(job(spark, odd), run_sql(odd, sql), rel_tol=tol)
+
+
+def test_volatility_quantiles_are_within_the_rank_tolerance(spark, sf001):
+    exact = run_sql(
+        sf001,
+        "WITH " + common.LOADED_TICKERS_CTE + """
+        SELECT t.market, f.volatility FROM facts f JOIN tickers t ON t.symbol = f.symbol WHERE f.volatility IS NOT NULL
+        """,
+    )
+    by_market = {}
+    for market, vol in exact.rows:
+        by_market.setdefault(market, []).append(vol)
+    got = {r.market: r for r in analytics.volatility_quantiles_approx(spark, sf001).collect()}
+    assert set(got) == set(by_market)
+    for market, values in by_market.items():
+        values.sort()
+        n = len(values)
+        assert got[market].n == n
+        for q, field in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            value = getattr(got[market], field)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (market, q)
+
+
+def test_active_symbols_are_within_five_percent(spark, sf001):
+    exact = run_sql(
+        sf001,
+        """SELECT CAST(date_trunc('month', coalesce("Date", CAST("Datetime" AS DATE))) AS DATE) AS month,
+                  count(DISTINCT symbol) FROM bar_deliveries
+           WHERE coalesce("Date", CAST("Datetime" AS DATE)) IS NOT NULL GROUP BY 1""",
+    )
+    want = dict(exact.rows)
+    got = {r.month: r.symbols for r in quality.active_symbols_per_month_approx(spark, sf001).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[m] - want[m]) <= 0.05 * want[m] for m in want)

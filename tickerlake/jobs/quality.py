@@ -248,3 +248,23 @@ rej AS (SELECT CAST(fetched_at AS DATE) AS fetch_date, count(*) AS rejected FROM
 SELECT b.fetch_date, b.rows, b.incomplete, CAST(coalesce(r.rejected, 0) AS BIGINT) AS rejected, b.repeated, b.symbols
 FROM per_day b LEFT JOIN rej r ON r.fetch_date = b.fetch_date
 """
+
+CHECK_NOT_NULL_SQL = _CAST_ROWS_CTE + """,
+""" + common.LOADED_FACTS_CTE + """,
+ticker_rows AS (
+  SELECT f.symbol, u.name,
+         CASE WHEN u.name LIKE '%ETF%' THEN u.name WHEN f.symbol LIKE '%BTC%' THEN 'Crypto' ELSE 'Equity' END AS market
+  FROM (SELECT DISTINCT symbol FROM facts) f JOIN ticker_universe u ON u.symbol = f.symbol),
+counts AS (
+  SELECT 'fact_ohlcv' AS table_name, 'symbol' AS column_name, count(*) FILTER (WHERE symbol IS NULL) AS nulls FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'date', count(*) FILTER (WHERE date IS NULL) FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'open_price', count(*) FILTER (WHERE o IS NULL) FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'high_price', count(*) FILTER (WHERE h IS NULL) FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'low_price', count(*) FILTER (WHERE l IS NULL) FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'close_price', count(*) FILTER (WHERE c IS NULL) FROM cast_rows
+  UNION ALL SELECT 'fact_ohlcv', 'volume', count(*) FILTER (WHERE v IS NULL) FROM cast_rows
+  UNION ALL SELECT 'dim_tickers', 'symbol', count(*) FILTER (WHERE symbol IS NULL) FROM ticker_rows
+  UNION ALL SELECT 'dim_tickers', 'name', count(*) FILTER (WHERE name IS NULL) FROM ticker_rows
+  UNION ALL SELECT 'dim_tickers', 'market', count(*) FILTER (WHERE market IS NULL) FROM ticker_rows)
+SELECT table_name, column_name, nulls FROM counts WHERE nulls > 0
+""".replace("\nWITH cast_rows", "WITH cast_rows", 1)
