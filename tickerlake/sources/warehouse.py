@@ -103,14 +103,15 @@ class Warehouse:
     def write_facts(self, facts: DataFrame, replace_all: bool = False) -> None:
         """Replace exactly the (year, month) folders present in ``facts`` (or the whole table).
 
-        Rows are spread over tasks by (year, month, symbol), so a large month
-        is written by many tasks, and sorted by symbol and date so that
-        Parquet row-group statistics let symbol and date filters skip data.
+        Rows are range-partitioned by (year, month, symbol): each task writes
+        one contiguous, sorted slice, so a large month is split over many
+        tasks while each task touches few folders, and Parquet row-group
+        statistics let symbol and date filters skip data.
         """
         (
             facts.select(*schemas.FACT_COLUMNS)
             .withColumn("month", F.month("date"))
-            .repartition("year", "month", "symbol")
+            .repartitionByRange("year", "month", "symbol")
             .sortWithinPartitions("year", "month", "symbol", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
@@ -131,7 +132,7 @@ class Warehouse:
     def write_bar_state(self, state: DataFrame) -> None:
         (
             state.withColumn("month", F.month("date"))
-            .repartition("year", "month", "symbol")
+            .repartitionByRange("year", "month", "symbol")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
