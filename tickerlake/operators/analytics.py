@@ -62,9 +62,9 @@ def moving_average_close(facts: DataFrame, windows=(20, 50)) -> DataFrame:
     for n in windows:
         w = _trailing(n)
         cols.append(
-            F.when(F.count("close_price").over(w) == n, F.avg("close_price").over(w))
-            .cast("double")
-            .alias(f"ma{n}")
+            F.when(F.count("close_price").over(w) == n, F.avg(F.col("close_price").cast("double")).over(w)).alias(
+                f"ma{n}"
+            )
         )
     return facts.select("symbol", "date", *cols)
 
