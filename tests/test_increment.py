@@ -118,3 +118,15 @@ def test_only_touched_years_are_rewritten(spark):
     assert got == [
         ("2023-06-01", 2023), ("2024-03-05", 2024), ("2024-06-03", 2024), ("2024-06-04", 2024), ("2025-01-02", 2025),
     ]
+
+
+def test_create_keeps_or_resets_existing_tables(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-create"))
+    wh.create(1)
+    assert wh.facts().count() == 0 and wh.tickers().count() == 0 and wh.calendar().count() == 2557
+    landed = [R.bar("NVDA", "2024-02-28", 100, 110, 95, 105, 1)]
+    run_full_load(spark, wh, R.deliveries(spark, landed), R.universe(spark, UNIVERSE), R.ts("2024-03-01 00:00:00"))
+    wh.create(20240302000000)
+    assert wh.facts().count() == 1 and wh.tickers().count() == 1
+    wh.create(20240303000000, reset=True)
+    assert wh.facts().count() == 0 and wh.tickers().count() == 0 and wh.calendar().count() == 2557

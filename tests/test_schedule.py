@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickerlake.jobs import common
-from tickerlake.operators import load
 from tickerlake.plans.loads import run_full_load
 from tickerlake.plans.schedule import catchup_dimension, replay_schedule, weekday_runs
 from tickerlake.session import new_run_dir

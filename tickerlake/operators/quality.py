@@ -8,13 +8,11 @@ landed row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.bars import PRICE_COLUMNS, any_missing, bar_date, market_class, storage_price, storage_volume
-from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, iso_date_text
+from tickerlake.functions.dates import iso_date_text
 from tickerlake.operators.lookups import trim_space
 from tickerlake.schemas import MARKET_MAX_CHARS, NAME_MAX_CHARS, SYMBOL_MAX_CHARS
 
@@ -288,7 +286,3 @@ def hot_symbol_poll_consolidation(deliveries: DataFrame, facts: DataFrame, symbo
     return final.join(revisions, "date", "left").select(
         "date", "close_price", "volume", F.coalesce("revisions", F.lit(0)).cast("bigint").alias("revisions")
     )
-
-
-def default_calendar_bounds() -> tuple[dt.date, dt.date]:
-    return DEFAULT_CALENDAR_START, DEFAULT_CALENDAR_END

@@ -211,11 +211,29 @@ class Warehouse:
         with ``reset`` true all three start over.
         """
         mode = "overwrite" if reset else "ignore"
-        self._empty(self._layout()).write.mode(mode).partitionBy("year", "month").parquet(self.path(FACTS))
+        (
+            self._empty(self._layout())
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("year", "month")
+            .parquet(self.path(FACTS))
+        )
         if reset or self.current_version(TICKERS, schemas.DIM_TICKERS) is None:
             empty = self._empty(_with_version(schemas.DIM_TICKERS))
-            empty.write.mode("overwrite").partitionBy("version").parquet(self.path(TICKERS))
+            (
+                empty.write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("version")
+                .parquet(self.path(TICKERS))
+            )
         if reset or self.current_version(CALENDAR, schemas.DIMTIME) is None:
+            empty = self._empty(_with_version(schemas.DIMTIME))
+            (
+                empty.write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("version")
+                .parquet(self.path(CALENDAR))
+            )
             self.write_calendar(default_calendar(self.spark), version)
 
 
