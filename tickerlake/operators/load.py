@@ -156,25 +156,25 @@ def unknown_symbols(classified: DataFrame, universe: DataFrame) -> DataFrame:
 def quarantine(classified: DataFrame, keys: DataFrame, universe: DataFrame) -> DataFrame:
     """Every landed row the load rejects, with the first rule it fails.
 
-    Rows that only lost to a newer response are not listed.
+    Rows that only lost to a newer response are not listed. One pass over the
+    landed rows: each row is flagged by a left join to the universe symbols
+    (broadcast when small; otherwise adaptive execution splits a hot symbol's
+    partition) and a left join to the keys whose winning response repeats
+    the key with different rows.
     """
-    unknown = unknown_symbols(classified, universe).withColumn("_unknown", F.lit(True))
-    early = classified.where(F.col("row_rule").isin("incomplete", "no_date"))
-    later = classified.where(
-        F.col("row_rule").isNull() | ~F.col("row_rule").isin("incomplete", "no_date")
-    ).join(unknown, "symbol", "left")
+    known = universe_symbols(universe).withColumn("_known", F.lit(True))
     dup_keys = keys.where("is_dup").select(
         "symbol", F.col("date").alias("bar_date"), "delivery_id", F.lit(True).alias("_dup")
     )
-    later = later.join(dup_keys, ["symbol", "bar_date", "delivery_id"], "left")
-    later_rule = (
-        F.when(F.col("_unknown"), F.lit("unknown_symbol"))
+    rows = classified.join(known, "symbol", "left").join(dup_keys, ["symbol", "bar_date", "delivery_id"], "left")
+    rule = (
+        F.when(F.col("row_rule").isin("incomplete", "no_date"), F.col("row_rule"))
+        .when(F.col("_known").isNull(), F.lit("unknown_symbol"))
         .when(F.col("row_rule").isNotNull(), F.col("row_rule"))
         .when(F.col("_dup"), F.lit("duplicate_key"))
     )
     cols = ["delivery_id", "fetched_at", "symbol", "bar_date"]
-    rejected_later = later.select(*cols, later_rule.alias("rule")).where(F.col("rule").isNotNull())
-    return early.select(*cols, F.col("row_rule").alias("rule")).unionByName(rejected_later)
+    return rows.select(*cols, rule.alias("rule")).where(F.col("rule").isNotNull())
 
 
 def load_bars(deliveries: DataFrame, universe: DataFrame) -> LoadResult:
