@@ -164,9 +164,11 @@ def quarantine(classified: DataFrame, keys: DataFrame, universe: DataFrame) -> D
     """
     known = universe_symbols(universe).withColumn("_known", F.lit(True))
     dup_keys = keys.where("is_dup").select(
-        "symbol", F.col("date").alias("bar_date"), "delivery_id", F.lit(True).alias("_dup")
+        "symbol", F.col("date").alias("bar_date"), "fetched_at", "delivery_id", F.lit(True).alias("_dup")
+    )
+    rows = classified.join(known, "symbol", "left").join(
+        dup_keys, ["symbol", "bar_date", "fetched_at", "delivery_id"], "left"
     )
-    rows = classified.join(known, "symbol", "left").join(dup_keys, ["symbol", "bar_date", "delivery_id"], "left")
     rule = (
         F.when(F.col("row_rule").isin("incomplete", "no_date"), F.col("row_rule"))
         .when(F.col("_known").isNull(), F.lit("unknown_symbol"))
