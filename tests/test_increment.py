@@ -130,3 +130,18 @@ def test_create_keeps_or_resets_existing_tables(spark):
     assert wh.facts().count() == 1 and wh.tickers().count() == 1
     wh.create(20240303000000, reset=True)
     assert wh.facts().count() == 0 and wh.tickers().count() == 0 and wh.calendar().count() == 2557
+
+
+def test_lookback_rereads_and_replaces_recent_bars(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-lookback"))
+    u = R.universe(spark, UNIVERSE)
+    first = [R.bar("NVDA", "2024-02-28", 100, 110, 95, 105, 1, fetched_at="2024-02-28 18:00:00")]
+    run_daily_increment(spark, wh, _provider(spark, first), u, dt.date(2024, 2, 28), R.ts("2024-02-28 18:00:00"))
+    revised = first + [R.bar("NVDA", "2024-02-28", 100, 110, 95, 107, 3, fetched_at="2024-02-29 18:00:00")]
+    plain = run_daily_increment(spark, wh, _provider(spark, revised), u, dt.date(2024, 2, 29), R.ts("2024-02-29 18:00:00"))
+    assert [r.close_price for r in wh.facts().collect()] == [105]
+    assert plain.batch.count() == 0
+    run_daily_increment(
+        spark, wh, _provider(spark, revised), u, dt.date(2024, 2, 29), R.ts("2024-02-29 19:00:00"), lookback_days=2
+    )
+    assert [(r.close_price, r.volume) for r in wh.facts().collect()] == [(107, 3)]

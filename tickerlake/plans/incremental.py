@@ -23,14 +23,20 @@ def load_cursor(facts: DataFrame, universe: DataFrame) -> DataFrame:
     return symbols.join(latest, "symbol", "left")
 
 
-def fetch_plan(universe: DataFrame, facts: DataFrame, as_of, backfill_start=BACKFILL_START) -> DataFrame:
+def fetch_plan(
+    universe: DataFrame, facts: DataFrame, as_of, backfill_start=BACKFILL_START, lookback_days: int = 0
+) -> DataFrame:
     """Per universe symbol: its cursor and the inclusive range the next run requests.
 
     ``start`` is the day after the cursor, or ``backfill_start`` for a symbol
     never loaded; ``end`` is ``as_of``; ``skip`` when start is after end.
+    ``lookback_days`` moves the start back so that late corrections of the
+    last days are requested again (they then replace the stored bars).
     """
+    if lookback_days < 0:
+        raise ValueError("lookback_days must not be negative")
     latest = facts.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    start = F.coalesce(F.date_add("last_date", 1), _date(backfill_start))
+    start = F.coalesce(F.date_add("last_date", 1 - lookback_days), _date(backfill_start))
     end = _date(as_of)
     return (
         universe.select("symbol", "name")

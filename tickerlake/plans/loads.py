@@ -96,6 +96,7 @@ def run_daily_increment(
     as_of: dt.date,
     run_ts: dt.datetime,
     stop_after_dimension: bool = False,
+    lookback_days: int = 0,
 ) -> RunOutcome:
     """One scheduled run: load each symbol's provider bars after its cursor through ``as_of``.
 
@@ -104,14 +105,15 @@ def run_daily_increment(
     re-read. The dimension written is computed from the version before this
     run's, so rerunning a run that stopped after its dimension write (same
     ``run_ts``) ends in the uninterrupted run's state, and its facts are
-    written exactly once. Only the year partitions the batch touches are
-    rewritten.
+    written exactly once. Only the (year, month) folders the batch touches
+    are rewritten. With ``lookback_days`` the last days before each cursor
+    are requested again and their stored bars replaced.
     """
     version = version_of(run_ts)
     label = str(version)
     stored = warehouse.facts()
     stored_dim = warehouse.tickers(below=version)
-    plan = incremental.fetch_plan(universe, stored, as_of)
+    plan = incremental.fetch_plan(universe, stored, as_of, lookback_days=lookback_days)
     batch = _checkpoint(incremental.range_scan(provider_bars, plan))
     merge.require_unique(batch, ["symbol", "date"])
     summary = load.batch_summary(batch)
