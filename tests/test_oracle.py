@@ -1,4 +1,4 @@
-"""Queries compared with DuckDB reference SQL at sf0.01."""
+"""Queries compared with DuckDB statements of the same results, at sf0.01 and on odd rows."""
 
 from __future__ import annotations
 
@@ -69,12 +69,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql, tol):
+def test_matches_duckdb_sql(spark, sf001, job, sql, tol):
     assert_same(job(spark, sf001), run_sql(sf001, sql), rel_tol=tol)
 
 
 @pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, tol):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, job, sql, tol):
     assert_same(job(spark, odd), run_sql(odd, sql), rel_tol=tol)
 
 

@@ -80,7 +80,7 @@ def volume_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
     return analytics.volume_distribution_drift(common.facts(spark, root))
 
 
-# DuckDB reference SQL over the landing tables, for testing the jobs above.
+# DuckDB statements of the same results over the landing tables, for testing the jobs above.
 MONTH_END_CLOSES_SQL = "WITH " + common.LOADED_FACTS_CTE + """
 SELECT symbol, month, date AS last_date, close_price AS close, date = last_day(date) AS on_month_end FROM (
   SELECT *, CAST(date_trunc('month', date) AS DATE) AS month,

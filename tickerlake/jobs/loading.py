@@ -70,7 +70,7 @@ def calendar_extend(spark: SparkSession, root: str) -> DataFrame:
     return cal if last is None else extend_calendar(spark, cal, last)
 
 
-# DuckDB reference SQL over the landing tables, for testing the jobs above.
+# DuckDB statements of the same results over the landing tables, for testing the jobs above.
 BARS_FULL_LOAD_SQL = "WITH " + common.LOADED_FACTS_CTE + "SELECT * FROM facts"
 
 TICKER_DIMENSION_BUILD_SQL = "WITH " + common.LOADED_TICKERS_CTE + """

@@ -111,7 +111,7 @@ def warehouse_table_info(spark: SparkSession, root: str) -> DataFrame:
     return table_info(wh)
 
 
-# DuckDB reference SQL over the landing tables, for testing the jobs above.
+# DuckDB statements of the same results over the landing tables, for testing the jobs above.
 LATEST_BAR_BEFORE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
 SELECT symbol, date, open_price, close_price, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn

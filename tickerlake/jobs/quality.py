@@ -89,7 +89,7 @@ def active_symbols_per_month_approx(spark: SparkSession, root: str) -> DataFrame
     return analytics.active_symbols_per_month(normalize.bar_date_normalize(common.deliveries(spark, root)))
 
 
-# DuckDB reference SQL over the landing tables, for testing the jobs above.
+# DuckDB statements of the same results over the landing tables, for testing the jobs above.
 DELIVERY_DUPLICATE_REPORT_SQL = """
 WITH g AS (
   SELECT delivery_id, symbol, count(*) AS n

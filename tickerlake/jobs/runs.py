@@ -168,7 +168,7 @@ def scheduled_runs_catchup(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", "name", "market", "first_date", "last_date", "avg_volume", "created_at")
 
 
-# DuckDB reference SQL over the landing tables, for testing the jobs above.
+# DuckDB statements of the same results over the landing tables, for testing the jobs above.
 _STORED_FACTS_CTE = common.LOADED_FACTS_CTE.replace(
     "FROM bar_deliveries)", "FROM bar_deliveries WHERE fetched_at < TIMESTAMP '2026-01-01 00:00:00')"
 )
