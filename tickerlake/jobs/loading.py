@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.jobs import common
 from tickerlake.operators import load, normalize, quality
 from tickerlake.plans.loads import run_full_load
-from tickerlake.sources.warehouse import extend_calendar
+from tickerlake.sources.warehouse import extend_calendar, version_of
 
 
 def bar_date_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -53,13 +53,26 @@ def bars_full_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_dimension_build(spark: SparkSession, root: str) -> DataFrame:
-    """The ticker dimension a full load writes: one row per named universe symbol with loaded bars."""
-    return common.tickers(spark, root)
+    """The ticker dimension a full load writes: one row per named universe symbol with loaded bars.
+
+    Written as a whole new dimension version, with a report of names over
+    100 and markets over 20 characters, and read back.
+    """
+    dim = common.tickers(spark, root)
+    wh = common.new_warehouse(spark, "ticker-dimension")
+    version = version_of(common.FULL_BUILD_RUN_TS)
+    wh.write_tickers(dim, version)
+    wh.write_report("domain_failures", quality.ticker_domain(wh.tickers()), str(version))
+    return wh.tickers()
 
 
 def bar_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row the full load rejects, with the first rule it fails."""
-    return load.load_bars(common.deliveries(spark, root), common.universe(spark, root)).quarantine
+    """Every landed row the full load rejects, with the first rule it fails, written and read back."""
+    rejected = load.load_bars(common.deliveries(spark, root), common.universe(spark, root)).quarantine
+    wh = common.new_warehouse(spark, "quarantine")
+    label = str(version_of(common.FULL_BUILD_RUN_TS))
+    wh.write_quarantine(rejected, label)
+    return wh.quarantine(label)
 
 
 def calendar_extend(spark: SparkSession, root: str) -> DataFrame:
