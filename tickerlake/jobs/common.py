@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_attributes, calendar_days
+from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_days
 from tickerlake.operators import load, merge
+from tickerlake.plans.loads import calendar_through_last_bar
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.session import new_run_dir, shared_dir
@@ -81,10 +82,7 @@ def sector_tickers(
 
 def calendar_for(spark: SparkSession, bars: DataFrame) -> DataFrame:
     """The default calendar, extended through the last date of ``bars``."""
-    last = bars.agg(F.max("date").alias("d"))
-    end = last.select(F.greatest(F.coalesce("d", F.lit(DEFAULT_CALENDAR_END)), F.lit(DEFAULT_CALENDAR_END)).alias("e"))
-    days = end.select(F.explode(F.sequence(F.lit(DEFAULT_CALENDAR_START), F.col("e"))).alias("date"))
-    return calendar_attributes(days)
+    return calendar_through_last_bar(spark, bars)
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -154,7 +154,6 @@ def catchup_dimension(
         name.alias("name"),
         F.when(in_new, market_class(F.col("name"), F.col("symbol"))).otherwise(F.col("o_market")).alias("market"),
         F.when(in_new & ~F.coalesce("_had", F.lit(False)), F.col("batch_first"))
-        .when(in_new, F.col("o_first_date"))
         .otherwise(F.col("o_first_date"))
         .alias("first_date"),
         F.when(in_new, F.col("last_date")).otherwise(F.col("o_last_date")).alias("last_date"),
