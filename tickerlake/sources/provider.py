@@ -40,6 +40,29 @@ def _outcome(symbol: str, status: str, error: str | None, bars: int) -> dict:
     return row
 
 
+def _typed(frame: pd.DataFrame) -> pd.DataFrame:
+    """Give a provider batch the fetch schema's types, whatever the provider returned.
+
+    A zone-aware ``Datetime`` keeps its wall-clock time in its own zone, so
+    its calendar date is the exchange's date.
+    """
+    stamps = pd.to_datetime(frame["Datetime"], errors="coerce")
+    if getattr(stamps.dt, "tz", None) is not None:
+        stamps = stamps.dt.tz_localize(None)
+    days = pd.to_datetime(frame["Date"], errors="coerce")
+    if getattr(days.dt, "tz", None) is not None:
+        days = days.dt.tz_localize(None)
+    out = frame.copy()
+    out["Datetime"] = stamps.astype("datetime64[us]")
+    out["Date"] = [d.date() if pd.notna(d) else None for d in days]
+    for c in ("Open", "High", "Low", "Close", "Volume"):
+        out[c] = pd.to_numeric(frame[c], errors="coerce").astype("float64")
+    out["bars"] = pd.array(frame["bars"], dtype="Int64")
+    for c in ("kind", "symbol", "status", "error"):
+        out[c] = frame[c].astype(object).where(frame[c].notna(), None)
+    return out
+
+
 def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
@@ -57,9 +80,8 @@ def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
                 out.append(bars)
                 out.append(pd.DataFrame([_outcome(symbol, "ok", None, len(got))]))
             if out:
-                yield pd.concat(out, ignore_index=True)[
-                    ["kind", "symbol", *_BAR_COLUMNS, "status", "error", "bars"]
-                ]
+                frame = pd.concat(out, ignore_index=True)[["kind", "symbol", *_BAR_COLUMNS, "status", "error", "bars"]]
+                yield _typed(frame)
 
     return run
 
@@ -67,7 +89,7 @@ def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
 def fetch_bars(plan: DataFrame, fetch: Callable[[str, str, str], pd.DataFrame]) -> FetchResult:
     """Fetch every planned symbol's bars; returns raw bars and one outcome row per symbol."""
     ship_package(plan.sparkSession, "tickerlake")
-    owner = type(fetch).__module__.split(".")[0]
+    owner = (getattr(fetch, "__module__", None) or type(fetch).__module__).split(".")[0]
     if owner not in ("tickerlake", "builtins", "__main__"):
         ship_package(plan.sparkSession, owner)
     fetched = plan.select("symbol", "from_text", "until_text").mapInPandas(_call_all(fetch), FETCH_SCHEMA)
