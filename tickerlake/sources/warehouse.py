@@ -22,6 +22,7 @@ version, so an interrupted write never leaves a half-written current table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,8 @@ from tickerlake import schemas
 from tickerlake.functions.dates import calendar_attributes, default_calendar
 from tickerlake.session import join_path
 
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
 FACTS = "fact_ohlcv"
 TICKERS = "dim_tickers"
 CALENDAR = "dimtime"
@@ -145,13 +148,18 @@ class Warehouse:
         return self._read(name, _with_version(schema))
 
     def current_version(self, name: str, schema: StructType, below: int | None = None) -> int | None:
+        """The highest written version (below ``below`` if given), from the file listing alone.
+
+        The version folders are read off the table's file index, so no data
+        is scanned and no job runs.
+        """
         df = self._versions(name, schema)
         if df is None:
             return None
+        versions = {int(m.group(1)) for m in (_VERSION_DIR.search(p) for p in df.inputFiles()) if m}
         if below is not None:
-            df = df.where(F.col("version") < below)
-        row = df.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
+            versions = {v for v in versions if v < below}
+        return max(versions) if versions else None
 
     def _current(self, name: str, schema: StructType, below: int | None = None) -> DataFrame:
         v = self.current_version(name, schema, below)
