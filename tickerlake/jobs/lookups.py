@@ -40,8 +40,9 @@ def price_request_answers(spark: SparkSession, root: str) -> DataFrame:
 def asof_bar_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The last stored bar strictly before each distinct (symbol, day) request."""
     facts = common.shared_facts(spark, root)
-    pairs = _answers(spark, root, facts).where(F.col("symbol").isNotNull()).select("symbol", "day").distinct()
-    return lookups.asof_bars(pairs, facts)
+    requests = landing.read_price_requests(spark, root)
+    resolved = lookups.resolved_requests(requests, common.tickers(spark, root, loaded=facts))
+    return lookups.asof_bars(lookups.request_pairs(resolved), facts)
 
 
 def name_to_symbol(spark: SparkSession, root: str) -> DataFrame:

@@ -136,31 +136,37 @@ def resolve_subjects(subjects: DataFrame, tickers: DataFrame, subject_col: str =
     )
 
 
-def price_request_answers(requests: DataFrame, facts: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Answer each distinct price request: resolve the subject, then the as-of bar.
+def resolved_requests(requests: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Distinct price requests with their day and resolved subject.
 
     ``day`` is ``as_of``, or the date of ``requested_at`` when ``as_of`` is
-    NULL. Status is ``ok``, ``unknown_subject``, ``ambiguous`` or ``no_bar``.
-    Requests logged twice (same ``request_id``) give one row.
-
-    Work is done once per distinct (subject, day) and joined back, so a hot
-    subject asked many times costs one lookup per day.
+    NULL. Requests logged twice (same ``request_id``) give one row. Subjects
+    are resolved once per distinct subject and joined back.
     """
     reqs = requests.dropDuplicates(["request_id"]).select(
         "request_id",
         "subject",
         F.coalesce(F.col("as_of"), F.to_date("requested_at")).alias("day"),
     )
-    resolved = resolve_subjects(reqs, tickers)
-    pairs = (
-        reqs.select("subject", "day")
-        .where(F.col("subject").isNotNull())
-        .distinct()
-        .join(resolved, "subject")
-    )
-    bars = asof_bars(pairs.select("symbol", "day"), facts, ("close_price",))
-    answered = pairs.join(bars, ["symbol", "day"], "left")
-    out = reqs.join(answered, ["subject", "day"], "left")
+    resolved = resolve_subjects(reqs, tickers).select("subject", "symbol", "matched_by")
+    return reqs.join(resolved, "subject", "left")
+
+
+def request_pairs(resolved: DataFrame) -> DataFrame:
+    """The distinct (symbol, day) pairs of requests whose subject resolved to one symbol."""
+    return resolved.where(F.col("symbol").isNotNull()).select("symbol", "day").distinct()
+
+
+def price_request_answers(requests: DataFrame, facts: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Answer each distinct price request: resolve the subject, then the as-of bar.
+
+    Status is ``ok``, ``unknown_subject``, ``ambiguous`` or ``no_bar``. The
+    as-of lookup runs once per distinct (symbol, day) and is joined back, so
+    a hot subject asked many times costs one lookup per day.
+    """
+    resolved = resolved_requests(requests, tickers)
+    bars = asof_bars(request_pairs(resolved), facts, ("close_price",))
+    out = resolved.join(bars, ["symbol", "day"], "left")
     status = (
         F.when(F.col("matched_by") == "ambiguous", F.lit("ambiguous"))
         .when(F.col("symbol").isNull(), F.lit("unknown_subject"))
