@@ -145,3 +145,38 @@ def test_lookback_rereads_and_replaces_recent_bars(spark):
         spark, wh, _provider(spark, revised), u, dt.date(2024, 2, 29), R.ts("2024-02-29 19:00:00"), lookback_days=2
     )
     assert [(r.close_price, r.volume) for r in wh.facts().collect()] == [(107, 3)]
+
+
+def test_partition_write_equals_the_daily_increment(spark, sf0001):
+    from tickerlake.jobs import runs
+
+    cols = ["symbol", "date", "close_price", "volume", "year"]
+    written = sorted(tuple(r) for r in runs.fact_year_partition_write(spark, sf0001).collect())
+    increment = sorted(tuple(r) for r in runs.bars_daily_increment(spark, sf0001).select(*cols).collect())
+    assert written == increment
+
+
+def test_ticker_upsert_overwrites_with_incoming_nulls_and_keeps_sector_and_creation(spark):
+    from tickerlake.operators import merge
+    from tickerlake import schemas
+
+    t0, t1 = R.ts("2024-01-01 00:00:00"), R.ts("2024-02-01 00:00:00")
+    old = spark.createDataFrame(
+        [
+            ("NVDA", "NVIDIA", "Equity", "Technology", R.d("2020-01-02"), R.d("2023-12-29"), 100, t0),
+            ("OLD", "Old Co", "Equity", "Energy", R.d("2020-01-02"), R.d("2021-01-04"), 5, t0),
+        ],
+        schemas.DIM_TICKERS,
+    )
+    new = spark.createDataFrame(
+        [
+            ("NVDA", "NVIDIA Corp", "Equity", None, None, R.d("2024-01-31"), 7, t1),
+            ("NEW", "New Co", "Equity", None, R.d("2024-01-02"), R.d("2024-01-31"), 3, t1),
+        ],
+        schemas.DIM_TICKERS,
+    )
+    got = {r.symbol: r for r in merge.ticker_upsert(old, new, t1).collect()}
+    assert (got["NVDA"].name, got["NVDA"].first_date, got["NVDA"].avg_volume) == ("NVIDIA Corp", None, 7)
+    assert (got["NVDA"].sector, got["NVDA"].created_at) == ("Technology", t0)
+    assert got["OLD"] == old.where("symbol = 'OLD'").collect()[0]
+    assert (got["NEW"].sector, got["NEW"].created_at) == (None, t1)
