@@ -20,17 +20,19 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
     links = links.where(edges[a].isNotNull() & edges[b].isNotNull() & (F.col("node") != F.col("to")))
     links = links.distinct().checkpoint()
-    before = None
-    while True:
+    before, mark = None, _fingerprint(links)
+    while mark != before:
         links = _small_star(_large_star(links)).checkpoint()
-        mark = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(20,0)"))).first()
-        if mark == before:
-            break
-        before = mark
+        before, mark = mark, _fingerprint(links)
     roots = links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return links.select("node", F.col("to").alias("component")).unionByName(roots)
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and hash sum: equal before and after a step once nothing moves."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(20,0)"))).first())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node moves to the node's smallest neighbour."""
     both = links.union(links.select("to", "node"))

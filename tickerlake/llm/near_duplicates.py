@@ -4,19 +4,19 @@
    universal hash functions give the set's minima; bands of minima are hashed
    to bucket keys, and one byte of each minimum forms a short signature.
 2. Texts with equal sets are one node from here on.
-3. In every bucket the smallest node is the pivot, and every other member is
-   tested against it: by signature, then on the full sets.
-4. Members too far from their pivot stay in the bucket with those they could
-   still be linked to, and the next round tests them against a new pivot. The
-   triangle inequality of the Jaccard distance says which ones those are, so no
-   link is lost and no bucket is turned into all its pairs.
-5. Alternating large-star and small-star steps turn links into groups.
+3. Nodes connected through shared buckets form a family: only within it can
+   there be links. Each text travels to its family's task once.
+4. In a family, nodes of different components are compared by signature, then
+   on their full sets, until nothing more can be linked.
+5. A family too large for one task is split into lots. All its nodes first meet
+   a few pivots, which link most of a group of near copies; only nodes outside
+   the largest component then meet the whole family, lot by lot. No link is
+   lost, and nodes already connected are never paired.
+6. Alternating large-star and small-star steps turn links into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,11 @@ BANDS, BAND_MINIMA = 28, 5
 # deviations below the expected agreement.
 SIGNATURE_MARGIN = 0.21
 
-_ODD = np.random.default_rng(5).integers(0, 2**62, (2, BANDS * BAND_MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A task holds about this many shingles; larger families are split.
+LOT_SHINGLES = 2_000_000
+PIVOTS = 16
+
+_ODD = np.random.default_rng(5).integers(0, 2**62, BANDS * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +71,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The minimum of every hash function over every (non-empty) set: one row per function."""
-    out = np.empty((_ODD.shape[1], len(starts)), np.uint64)
-    for k in range(_ODD.shape[1]):
-        out[k] = np.minimum.reduceat((hashes * _ODD[0, k] + _ODD[1, k]) >> np.uint64(20), starts)
+    out = np.empty((len(_ODD), len(starts)), np.uint64)
+    product = np.empty_like(hashes)
+    for k, odd in enumerate(_ODD):
+        np.multiply(hashes, odd, out=product)
+        np.minimum.reduceat(product, starts, out=out[k])
     return out
 
 
@@ -90,7 +96,7 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> Dat
         if len(full):
             starts = first[:-1][full]
             minima = _minima(hashes, starts)
-            sums = [np.add.reduceat(mix(hashes * odd), starts) for odd in _ODD[0, :2]]
+            sums = [np.add.reduceat(mix(hashes * odd), starts) for odd in _ODD[:2]]
             grouped = minima.reshape(BANDS, BAND_MINIMA, len(full))
             band = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(full), 1)
             for k in range(BAND_MINIMA):
@@ -109,83 +115,112 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> Dat
     return annotate_texts(docs, lambda: annotate, fields, text_col, [id_col])
 
 
-def _similarities(pairs: DataFrame, texts: DataFrame, marks: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Measure pairs (a, b): shared and joint set sizes, from signatures where they rule a link out."""
-    least = (percent / 100 - SIGNATURE_MARGIN) * BANDS * BAND_MINIMA
-
-    def agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1) for i in (2, 3)
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array((left == right).sum(1), pa.int64())], ["a", "b", "agree"]
-            )
-
-    signed = pairs.join(marks.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
-    signed = signed.join(marks.select(F.col("node").alias("b"), F.col("signature").alias("right")), "b")
-    agreed = signed.select("a", "b", "left", "right").mapInArrow(agreement, "a long, b long, agree long")
-    agreed = write_once(agreed, "signature-tests")
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_id, last_set = None, None
-        for batch in batches:
-            shared, joint = [], []
-            for row in range(len(batch)):
-                b = batch.column(1)[row].as_py()
-                if b != last_id:
-                    last_id, last_set = b, shingle_sets(batch.column(3).slice(row, 1), shingle)[0]
-                own = shingle_sets(batch.column(2).slice(row, 1), shingle)[0]
-                both = len(np.intersect1d(own, last_set, assume_unique=True))
-                shared.append(both)
-                joint.append(len(own) + len(last_set) - both)
-            columns = [batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(joint, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "shared", "joint"])
-
-    likely = agreed.where(F.col("agree") >= least).select("a", "b")
-    named = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = texts.join(named, "node", "left_semi").dropDuplicates(["node"])
-    wanted = write_once(wanted, "candidate-texts")
-    full = likely.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-    full = full.join(wanted.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-    confirmed = full.select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long, shared long, joint long")
-    total = BANDS * BAND_MINIMA
-    ruled_out = agreed.where(F.col("agree") < least).select("a", "b", F.col("agree").alias("shared"), F.lit(total).cast("long").alias("joint"))
-    return write_once(confirmed.union(ruled_out), "similarities")
+def _local_links(table: pa.Table, shingle: int, percent: int) -> list[tuple[int, int]]:
+    """Links between the probes and the members of one family, until each component hangs together.
+
+    Probes and members at different components are compared by signature and
+    then on their full sets; one confirmed link per pair of components is enough.
+    """
+    node, group = table["node"].to_numpy(), table["group"].to_numpy()
+    probe, member = (np.flatnonzero(table[c].to_numpy()) for c in ("is_probe", "is_member"))
+    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(node), -1)
+    hashes, first = shingle_sets(table["text"].combine_chunks(), shingle)
+    sizes = np.diff(first)
+    unique, place = np.unique(hashes, return_inverse=True)
+    own = np.zeros(len(unique), bool)
+    group = np.unique(group, return_inverse=True)[1]
+    least = (percent / 100 - SIGNATURE_MARGIN) * marks.shape[1]
+    links = []
+    for p in probe:
+        low, high = np.minimum(sizes[p], sizes[member]), np.maximum(sizes[p], sizes[member])
+        near = member[(group[member] != group[p]) & (low * 100 >= high * percent)]
+        near = near[(marks[near] == marks[p]).sum(1) >= least]
+        if not len(near):
+            continue
+        own[place[first[p] : first[p + 1]]] = True
+        for m in near:
+            if group[m] == group[p]:
+                continue
+            shared = np.count_nonzero(own[place[first[m] : first[m + 1]]])
+            if shared * 100 >= percent * (sizes[p] + sizes[m] - shared):
+                links.append((int(node[p]), int(node[m])))
+                group[group == group[m]] = group[p]
+        own[place[first[p] : first[p + 1]]] = False
+    return links
+
+
+def _confirmed(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links found in every ``task``, which holds whole families or two lots of a large one."""
+
+    def confirm(table: pa.Table) -> pa.Table:
+        table = table.sort_by("family")
+        family = table["family"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(family)) + 1), len(family)]
+        links = [x for a, b in zip(cuts, cuts[1:]) for x in _local_links(table.slice(a, b - a), shingle, percent)]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+    return write_once(rows.groupBy("task").applyInArrow(confirm, "a long, b long"), "links")
+
+
+def _families(nodes: DataFrame) -> DataFrame:
+    """Nodes that can have a partner: those connected through shared buckets, with their family."""
+    members = nodes.select("node", F.explode("bands").alias("key"))
+    buckets = members.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = write_once(members.join(buckets, "key").groupBy("node", "first").agg(F.sum("n").alias("n")), "buckets")
+    families = connected_components(shared.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    common = shared.groupBy("node").agg(F.sum("n").alias("common"))
+    return families.withColumnRenamed("component", "family").join(common, "node")
 
 
 def _links(nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) whose components are those of all pairs at the wanted similarity."""
-    members = nodes.select("node", F.explode("bands").alias("key"))
-    shared_keys = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = write_once(members.join(shared_keys, "key", "left_semi"), "buckets")
-    reach = 1 - percent / 100
-    links = None
-    while True:
-        pivots = members.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-        tests = members.join(pivots.select("key", "b"), "key")
-        pairs = tests.where("node != b").select(F.col("node").alias("a"), "b").distinct()
-        measured = _similarities(pairs, texts, nodes, shingle, percent)
-        found = measured.where(F.col("shared") * 100 >= F.col("joint") * percent).select("a", "b")
-        links = found if links is None else write_once(links.union(found), "links")
-        # Which members can still have an untested partner in their bucket?
-        far = F.col("distance") > reach
-        placed = tests.where("node != b").join(
-            measured.select(F.col("a").alias("node"), "b", (1 - F.col("shared") / F.col("joint")).alias("distance")),
-            ["node", "b"],
-        )
-        nearest = placed.where(far).groupBy("key").agg(F.min("distance").alias("nearest"), F.count("*").alias("n_far"))
-        left = placed.join(nearest, "key").where(
-            far | (F.col("distance") + reach + SIGNATURE_MARGIN / 2 >= F.col("nearest"))
-        )
-        groups = connected_components(links).withColumnRenamed("component", "group")
-        left = left.select("key", "node").join(groups, "node", "left")
-        left = left.withColumn("group", F.coalesce("group", "node"))
-        open_keys = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        open_keys = open_keys.where("low != high").select("key")
-        members = write_once(left.select("key", "node").join(open_keys, "key", "left_semi"), "open-buckets")
-        if members.isEmpty():
-            return links
+    families = _families(nodes).join(nodes.select("node", "n_shingles", "signature"), "node")
+    texts = texts.join(families.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    families = write_once(families.join(texts, "node"), "families")
+    weights = families.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+    weights = write_once(weights.withColumn("lots", F.ceil(F.col("weight") / LOT_SHINGLES)), "family-weights")
+    small, large = weights.where("lots = 1").select("family"), weights.where("lots > 1").select("family", "lots")
+    tasks = (small.join(weights, "family").agg(F.sum("weight")).first()[0] or 0) // LOT_SHINGLES + 1
+    columns = ["task", "family", "group", "node", "signature", "text", "is_probe", "is_member"]
+    both = {"group": F.col("node"), "is_probe": F.lit(True), "is_member": F.lit(True)}
+    whole = families.join(small, "family").withColumns(
+        both | {"task": F.struct(F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("a"), F.lit(-1).cast("long").alias("b"), F.lit(-1).cast("long").alias("c"))}
+    )
+    links = _confirmed(whole.select(columns), shingle, percent)
+    if large.isEmpty():
+        return links
+    # Large families: first against a few members with the most common buckets ...
+    split = families.join(large, "family").withColumn("lot", F.pmod(F.xxhash64("node"), "lots"))
+    pivots = split.groupBy("family", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(PIVOTS)).alias("k"))
+    pivots = pivots.agg(F.max_by("node", "common").alias("node")).select("node")
+    split = split.withColumn("group", F.col("node"))
+    near = _confirmed(_meet(split.join(pivots, "node", "left_semi"), split, F.lit(0), 1, columns), shingle, percent)
+    # ... then whatever is not in the family's largest component against all of it.
+    groups = connected_components(near).withColumnRenamed("component", "group")
+    split = split.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = split.groupBy("family", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("group", "n").alias("main"))
+    rest = split.join(main, "family").where("group != main").drop("main")
+    rest_lots = rest.groupBy("family").agg(F.ceil(F.sum("n_shingles") / LOT_SHINGLES).alias("rest_lots"))
+    split = split.join(rest_lots, "family")
+    rest = rest.join(rest_lots, "family")
+    lot = F.pmod(F.xxhash64("node", F.lit(2)), "rest_lots")
+    far = _confirmed(_meet(rest, split, lot, F.col("rest_lots"), columns), shingle, percent)
+    return links.union(near).union(far)
+
+
+def _meet(probes: DataFrame, members: DataFrame, lot, probe_lots, columns: list[str]) -> DataFrame:
+    """Every lot of probes with every lot of members of the same family, one task for each two lots."""
+
+    def task(a, b):
+        return F.struct(F.col("family").alias("a"), a.cast("long").alias("b"), b.cast("long").alias("c"))
+
+    count = probe_lots if not isinstance(probe_lots, int) else F.lit(probe_lots)
+    probes = probes.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)))
+    probes = probes.withColumns({"task": task(lot, F.col("other")), "is_probe": F.lit(True), "is_member": F.lit(False)})
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1)))
+    members = members.withColumns({"task": task(F.col("other"), F.col("lot")), "is_probe": F.lit(False), "is_member": F.lit(True)})
+    return probes.select(columns).union(members.select(columns))
 
 
 def near_duplicate_groups(
@@ -209,7 +244,7 @@ def near_duplicate_groups(
     usable = signed.where("node is not null and n_shingles > 0")
     firsts = write_once(usable.groupBy("set_key").agg(F.min("node").alias("first")), "distinct-sets")
     nodes = usable.join(firsts.select("set_key", F.col("first").alias("node")), ["set_key", "node"], "left_semi")
-    nodes = write_once(nodes.select("node", "bands", "signature").dropDuplicates(["node"]), "nodes")
+    nodes = write_once(nodes.select("node", "n_shingles", "bands", "signature").dropDuplicates(["node"]), "nodes")
     links = _links(nodes, docs, shingle, percent)
     copies = usable.join(firsts, "set_key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies))
