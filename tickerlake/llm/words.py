@@ -122,3 +122,43 @@ def split_words(texts: pa.Array, table: np.ndarray = SPACE_SEPARATED) -> Words:
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(row, start, end, hashes, first, data)
+
+
+class WordCache:
+    """Values that depend on a word alone, worked out once per task and distinct word.
+
+    ``compute(words, at)`` returns one row of values for the words at the given
+    indices. The cache starts anew beyond ``limit`` words, which bounds memory.
+    """
+
+    def __init__(self, compute, width: int, limit: int = 1_000_000):
+        self._compute, self._width, self._limit = compute, width, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self._keys, self._values = np.zeros(0, np.uint64), np.zeros((0, self._width))
+
+    def __call__(self, words: Words) -> np.ndarray:
+        """The values of every word of a slice, in order."""
+        unique, at, place = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self._keys) > self._limit:
+            self._clear()
+        slot = np.searchsorted(self._keys, unique)
+        known = np.zeros(len(unique), bool)
+        known[slot < len(self._keys)] = True
+        known[known] = self._keys[slot[known]] == unique[known]
+        if not known.all():
+            fresh = self._compute(words, at[~known])
+            self._keys = np.insert(self._keys, slot[~known], unique[~known])
+            self._values = np.insert(self._values, slot[~known], fresh, axis=0)
+            slot = np.searchsorted(self._keys, unique)
+        return self._values[slot][place]
+
+
+def sum_by_text(words: Words, values: np.ndarray) -> np.ndarray:
+    """Sum the rows of ``values`` (one per word) for every text; no words give zeros."""
+    out = np.zeros((len(words.first) - 1, values.shape[1]))
+    full = np.flatnonzero(np.diff(words.first))
+    if len(full):
+        out[full] = np.add.reduceat(values, words.first[:-1][full])
+    return out
