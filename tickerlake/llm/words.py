@@ -23,16 +23,22 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def _fold_table(is_separator) -> np.ndarray:
-    """A byte table: separators become 0, A-Z become a-z, all else stays."""
+def _fold_table(is_separator, fold_case: bool = True) -> np.ndarray:
+    """A byte table: separators become 0, A-Z become a-z, all else stays.
+
+    A zero byte that is no separator becomes 255, which UTF-8 never uses.
+    """
     table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
+    table[0] = 255
+    if fold_case:
+        table[65:91] += 32
     table[[b for b in range(256) if is_separator(b)]] = 0
     return table
 
 
 # Words between ASCII white space (space, tab, line feed to carriage return).
 SPACE_SEPARATED = _fold_table(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
+SPACE_SEPARATED_AS_IS = _fold_table(lambda b: b == 0x20 or 0x09 <= b <= 0x0D, fold_case=False)
 # Words of letters and digits: every other ASCII character separates.
 ALPHANUMERIC = _fold_table(lambda b: b < 0x80 and not chr(b).isalnum())
 
@@ -54,7 +60,7 @@ class Words:
     data: np.ndarray
 
     def text(self, index: int) -> str:
-        return self.data[self.start[index] : self.end[index]].tobytes().decode("utf-8", "replace")
+        return self.data[self.start[index] : self.end[index]].tobytes().replace(b"\xff", b"\0").decode()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
