@@ -77,16 +77,16 @@ def reduce_by_dominance(counts: list[int]) -> Bins:
     for length in range(capacity, 0, -1):
         while counts[length]:
             counts[length] -= 1
-            present = [n for n in present if counts[n]]
+            others = [n for n in present if counts[n]]
             space = capacity - length
-            at = bisect_right(present, space)
+            at = bisect_right(others, space)
             if not at:
                 times = counts[length] + 1
                 counts[length] = 0
                 bins.append((times, [(length, 1)]))
                 break
-            mate = present[at - 1]
-            if mate != space and not _mate_dominates(counts, present[:at], mate, space):
+            mate = others[at - 1]
+            if mate != space and not _mate_dominates(counts, others[:at], mate, space):
                 counts[length] += 1
                 break
             if mate == length:
