@@ -54,3 +54,16 @@ def test_accepted_statements_run_and_errors_stay_with_their_statement(spark):
     assert out[1].status == "error" and out[1].error
     assert out[2].status == "error" and out[2].error
     assert (out[3].status, out[3].reason, out[3].rows) == ("rejected", "not_select", None)
+
+
+def test_results_are_complete_with_repeated_names_and_nulls(spark):
+    tables = {
+        "dimtime": spark.range(700).selectExpr("id AS date"),
+        "dim_tickers": spark.sql("SELECT 'NVDA' AS symbol, CAST(NULL AS STRING) AS sector"),
+    }
+    statements = [("SELECT date FROM dimtime",), ("SELECT t.symbol, u.symbol, t.sector FROM dim_tickers t JOIN dim_tickers u ON true",)]
+    verdicts = spark.createDataFrame(statements, "validated_sql string").selectExpr("validated_sql AS stmt_id", "true AS is_valid", "'ok' AS reason", "validated_sql")
+    path = Warehouse(spark, new_run_dir(spark, "test-complete")).path("results")
+    found = {r.stmt_id: r for r in execute_log(spark, verdicts, tables, path).collect()}
+    assert len(found[statements[0][0]].rows) == 700
+    assert found[statements[1][0]].rows == ['{"symbol":"NVDA","symbol":"NVDA","sector":null}']

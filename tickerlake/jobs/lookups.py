@@ -61,14 +61,22 @@ def request_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _bounded(k: int) -> int:
+    if k > 500:
+        raise ValueError("at most 500 bars can be asked for")
+    return k
+
+
 def top_by_volume(spark: SparkSession, root: str, k: int = common.TOP_K) -> DataFrame:
     """The k highest-volume bars, ties by symbol then date."""
-    return lookups.top_k(common.facts(spark, root), "volume", min(k, 500), ["symbol", "date", "volume", "close_price"])
+    k = _bounded(k)
+    return lookups.top_k(common.facts(spark, root), "volume", k, ["symbol", "date", "volume", "close_price"])
 
 
 def top_by_close(spark: SparkSession, root: str, k: int = common.TOP_K) -> DataFrame:
     """The k highest-close bars, ties by symbol then date."""
-    return lookups.top_k(common.facts(spark, root), "close_price", min(k, 500), ["symbol", "date", "close_price", "volume"])
+    k = _bounded(k)
+    return lookups.top_k(common.facts(spark, root), "close_price", k, ["symbol", "date", "close_price", "volume"])
 
 
 def coverage_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +95,7 @@ def bars_star_join(spark: SparkSession, root: str) -> DataFrame:
     cal = common.calendar_for(spark, facts).select(
         "date", F.col("year").alias("cal_year"), "quarter", "day_of_week", "is_weekend", "is_month_end"
     )
-    joined = facts.drop("year").join(tick, "symbol").join(F.broadcast(cal), "date")
+    joined = facts.drop("year").join(tick, "symbol").join(cal, "date")
     return joined.select(
         "symbol",
         "date",

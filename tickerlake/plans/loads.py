@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_attributes
 from tickerlake.operators import analytics, load, merge, quality
-from tickerlake.plans import incremental
+from tickerlake.plans import bar_state, incremental
 from tickerlake.schemas import FACT_COLUMNS
 from tickerlake.session import shared_dir
 from tickerlake.sources.warehouse import Warehouse, extend_calendar, periods_of, version_of
@@ -48,19 +48,22 @@ def run_full_load(
     Seeds the default calendar and extends it through the last loaded bar,
     writes ``dim_tickers`` before the facts, writes facts partitioned by year,
     writes the quarantined rows with their rule, and a coverage report.
-    Domain failures (names over 100 or markets over 20 characters) are
+    Also stores what later upserts of single responses need to know about each
+    bar. Domain failures (names over 100 or markets over 20 characters) are
     reported and the rows are kept.
     """
     version = version_of(run_ts)
     label = str(version)
     classified = load.classify_rows(deliveries)
-    keys = _checkpoint(load.resolve_keys(classified))
+    state = _checkpoint(bar_state.key_state(classified))
+    keys = bar_state.state_keys(state)
     facts = load.facts_from_keys(keys, universe)
     rejected = load.quarantine(classified, keys, universe)
     tickers = load.ticker_dimension(facts, universe, run_ts)
     warehouse.write_calendar(calendar_through_last_bar(spark, facts), version)
     warehouse.write_tickers(tickers, version)
     warehouse.write_facts(facts, replace_all=True)
+    warehouse.write_bar_state(state, replace_all=True)
     warehouse.write_quarantine(rejected, label)
     warehouse.write_report("coverage", analytics.coverage_stats(facts), label)
     warehouse.write_report("domain_failures", quality.ticker_domain(tickers), label)
@@ -101,21 +104,40 @@ def run_daily_increment(
     """One scheduled run: load each symbol's provider bars after its cursor through ``as_of``.
 
     ``provider_bars`` are bars in fact shape that the provider would return
-    (already normalised and validated). Stored rows behind the cursor are not
-    re-read. The dimension written is computed from the version before this
-    run's, so rerunning a run that stopped after its dimension write (same
-    ``run_ts``) ends in the uninterrupted run's state, and its facts are
-    written exactly once. Only the (year, month) folders the batch touches
+    (already normalised). A batch with a missing value or a negative open or
+    volume raises ``ValueError`` before anything is written. Stored rows behind
+    the cursor are not re-read. The batch, dimension, calendar and report are
+    stored under the run's label before the first write; a rerun with the same
+    ``run_ts`` uses them, so it ends in the same state wherever the run stopped. Only the (year, month) folders the batch touches
     are rewritten. With ``lookback_days`` the last days before each cursor
     are requested again and their stored bars replaced.
     """
     version = version_of(run_ts)
     label = str(version)
+    if warehouse.staged("batch", label) is None:
+        _stage_run(spark, warehouse, provider_bars, universe, as_of, run_ts, lookback_days)
+    batch, tickers, calendar, report = (
+        warehouse.staged(name, label) for name in ("batch", "tickers", "calendar", "report")
+    )
+    warehouse.write_calendar(calendar, version)
+    warehouse.write_tickers(tickers, version)
+    if stop_after_dimension:
+        return RunOutcome(warehouse, label, batch, report, completed=False)
+    write_fact_batch(warehouse, warehouse.facts(), batch)
+    warehouse.write_report("load_report", report, label)
+    warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label)
+    return RunOutcome(warehouse, label, batch, report, completed=True)
+
+
+def _stage_run(spark, warehouse, provider_bars, universe, as_of, run_ts, lookback_days) -> None:
+    """Work out everything a daily run writes, check it, and store it under the run's label."""
+    version = version_of(run_ts)
     stored = warehouse.facts()
     stored_dim = warehouse.tickers(below=version)
     plan = incremental.fetch_plan(universe, stored, as_of, lookback_days=lookback_days)
     batch = _checkpoint(incremental.range_scan(provider_bars, plan))
     merge.require_unique(batch, ["symbol", "date"])
+    require_storable(batch)
     summary = load.batch_summary(batch)
     cursors = stored.groupBy("symbol").agg(F.max("date").alias("last_date"))
     firsts = merge.first_date_carry(summary, cursors, stored_dim)
@@ -124,18 +146,21 @@ def run_daily_increment(
         summary.drop("first_date").join(firsts.select("symbol", "first_date"), "symbol").join(named, "symbol"),
         run_ts,
     )
-    tickers = _checkpoint(merge.ticker_upsert(stored_dim, new_rows, run_ts))
-    report = _checkpoint(incremental.load_report(plan, summary))
+    tickers = merge.ticker_upsert(stored_dim, new_rows, run_ts)
+    report = incremental.load_report(plan, summary)
     calendar = extend_calendar(spark, warehouse.calendar(below=version + 1), as_of)
-    calendar = _checkpoint(calendar)
-    warehouse.write_calendar(calendar, version)
-    warehouse.write_tickers(tickers, version)
-    if stop_after_dimension:
-        return RunOutcome(warehouse, label, batch, report, completed=False)
-    write_fact_batch(warehouse, stored, batch)
-    warehouse.write_report("load_report", report, label)
-    warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label)
-    return RunOutcome(warehouse, label, batch, report, completed=True)
+    tables = {"batch": batch, "tickers": tickers, "calendar": calendar, "report": report}
+    warehouse.stage(str(version), tables)
+
+
+def require_storable(batch: DataFrame) -> None:
+    """Raise if a bar lacks a value or has a negative open or volume; names one such bar."""
+    missing = F.lit(False)
+    for column in ("symbol", "date", "open_price", "high_price", "low_price", "close_price", "volume"):
+        missing = missing | F.col(column).isNull()
+    bad = batch.where(missing | (F.col("open_price") < 0) | (F.col("volume") < 0)).select("symbol", "date").first()
+    if bad:
+        raise ValueError(f"the bar of {bad['symbol']} on {bad['date']} has a missing or negative value; nothing was written")
 
 
 def write_fact_batch(warehouse: Warehouse, stored: DataFrame, batch: DataFrame) -> list[int]:

@@ -18,52 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators import load
+from tickerlake.plans.bar_state import key_state, merge_state, state_keys
 from tickerlake.plans.loads import _checkpoint
 from tickerlake.schemas import FACT_COLUMNS
 from tickerlake.sources.warehouse import Warehouse, periods_of
 
-VALUE_COLUMNS = load.VALUE_COLUMNS
-
-
-def key_state(classified: DataFrame) -> DataFrame:
-    """Per key of the rows that passed the row-local rules: the two load buffers and the year."""
-    valid = classified.where(F.col("row_rule").isNull())
-    hi = F.max(F.struct("fetched_at", "delivery_id", *VALUE_COLUMNS)).alias("hi")
-    lo = F.max(
-        F.struct("fetched_at", "delivery_id", *[(-F.col(c)).alias(c) for c in VALUE_COLUMNS])
-    ).alias("lo")
-    return valid.groupBy("symbol", F.col("bar_date").alias("date")).agg(hi, lo).withColumn("year", F.year("date"))
-
-
-def merge_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Combine two key states; both buffers merge by ``max``."""
-    if old is None:
-        return new
-    both = old.select("symbol", "date", "hi", "lo").unionByName(new.select("symbol", "date", "hi", "lo"))
-    return both.groupBy("symbol", "date").agg(F.max("hi").alias("hi"), F.max("lo").alias("lo")).withColumn(
-        "year", F.year("date")
-    )
-
-
-def state_keys(state: DataFrame) -> DataFrame:
-    """Resolved keys (winner, values, duplicate flag) from a key state."""
-    same = F.lit(True)
-    for c in VALUE_COLUMNS:
-        same = same & (F.col(f"hi.{c}") == -F.col(f"lo.{c}"))
-    return state.select(
-        "symbol",
-        "date",
-        F.col("hi.fetched_at").alias("fetched_at"),
-        F.col("hi.delivery_id").alias("delivery_id"),
-        *[F.col(f"hi.{c}").alias(c) for c in VALUE_COLUMNS],
-        (~same).alias("is_dup"),
-    )
-
-
 def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFrame, run_label: str) -> list[int]:
     """Upsert a group of landed responses; returns the years rewritten.
 
-    Quarantines this group's failing rows under ``run_label``.
+    Quarantines this group's failing rows under ``run_label``. Stored bars
+    that no response has ever delivered stay as they are. A month left without
+    bars ends empty.
     """
     classified = load.classify_rows(responses)
     incoming = _checkpoint(key_state(classified))
@@ -76,7 +41,8 @@ def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFr
     merged = _checkpoint(merge_state(old, incoming))
     warehouse.write_bar_state(merged)
     facts = load.facts_from_keys(state_keys(merged), universe).select(*FACT_COLUMNS)
-    warehouse.write_facts(facts)
+    untouched = warehouse.facts(periods).join(merged.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    warehouse.write_facts(_checkpoint(facts.unionByName(untouched.select(*FACT_COLUMNS))), periods=periods)
     return sorted({y for y, _ in periods})
 
 

@@ -71,7 +71,7 @@ def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
                 try:
                     got = fetch(symbol, start, end)
                 except Exception as err:
-                    out.append(pd.DataFrame([_outcome(symbol, "error", f"{type(err).__name__}: {err}"[:500], 0)]))
+                    out.append(pd.DataFrame([_outcome(symbol, "error", f"{type(err).__name__}: {err}", 0)]))
                     continue
                 if got is None or len(got) == 0:
                     out.append(pd.DataFrame([_outcome(symbol, "empty", None, 0)]))

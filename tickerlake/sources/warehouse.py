@@ -101,19 +101,31 @@ class Warehouse:
             return self._empty(schemas.FACT_OHLCV).select(*schemas.FACT_COLUMNS)
         if periods is not None:
             df = df.where(period_filter(periods))
-        return df.select(*schemas.FACT_COLUMNS)
+        return df.where(F.col("symbol").isNotNull()).select(*schemas.FACT_COLUMNS)
 
-    def write_facts(self, facts: DataFrame, replace_all: bool = False) -> None:
+    def write_facts(
+        self, facts: DataFrame, replace_all: bool = False, periods: list[tuple[int, int]] | None = None
+    ) -> None:
         """Replace exactly the (year, month) folders present in ``facts`` (or the whole table).
 
+        Folders of ``periods`` are replaced even if no row of theirs is left:
+        each gets one row without a symbol, which :meth:`facts` skips.
+
         Rows are range-partitioned by (year, month, symbol): each task writes
         one contiguous, sorted slice, so a large month is split over many
         tasks while each task touches few folders, and Parquet row-group
         statistics let symbol and date filters skip data.
         """
+        facts = facts.select(*schemas.FACT_COLUMNS)
+        if periods:
+            first_days = self.spark.createDataFrame([(f"{y:04d}-{m:02d}-01",) for y, m in periods], "day string")
+            date = F.col("day").cast("date")
+            known = {"date": date, "year": F.year(date)}
+            facts = facts.union(
+                first_days.select(*[known.get(c, F.lit(None)).cast(facts.schema[c].dataType).alias(c) for c in facts.columns])
+            )
         (
-            facts.select(*schemas.FACT_COLUMNS)
-            .withColumn("month", F.month("date"))
+            facts.withColumn("month", F.month("date"))
             .repartitionByRange("year", "month", "symbol")
             .sortWithinPartitions("year", "month", "symbol", "date")
             .write.mode("overwrite")
@@ -132,12 +144,12 @@ class Warehouse:
             df = df.where(period_filter(periods))
         return df.drop("month")
 
-    def write_bar_state(self, state: DataFrame) -> None:
+    def write_bar_state(self, state: DataFrame, replace_all: bool = False) -> None:
         (
             state.withColumn("month", F.month("date"))
             .repartitionByRange("year", "month", "symbol")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .partitionBy("year", "month")
             .parquet(self.path(BAR_STATE))
         )
@@ -182,7 +194,7 @@ class Warehouse:
         return self._current(TICKERS, schemas.DIM_TICKERS, below).select(*schemas.TICKER_COLUMNS)
 
     def write_tickers(self, tickers: DataFrame, version: int) -> None:
-        self._write_version(TICKERS, tickers.select(*schemas.TICKER_COLUMNS).coalesce(1), version)
+        self._write_version(TICKERS, tickers.select(*schemas.TICKER_COLUMNS), version)
 
     def calendar(self, below: int | None = None) -> DataFrame:
         return self._current(CALENDAR, schemas.DIMTIME, below).select(*schemas.CALENDAR_COLUMNS)
@@ -199,11 +211,25 @@ class Warehouse:
         return self.spark.read.parquet(self.path("quarantine", f"run={run_label}"))
 
     def write_report(self, name: str, df: DataFrame, run_label: str) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(self.path("reports", name, f"run={run_label}"))
+        df.write.mode("overwrite").parquet(self.path("reports", name, f"run={run_label}"))
 
     def report(self, name: str, run_label: str) -> DataFrame:
         return self.spark.read.parquet(self.path("reports", name, f"run={run_label}"))
 
+    def staged(self, name: str, run_label: str) -> DataFrame | None:
+        """A table that a run stored before its first write, if the run got that far."""
+        done = self._read(join_path("runs", f"run={run_label}", "complete"), StructType([StructField("done", LongType())]))
+        if done is None or done.isEmpty():
+            return None
+        return self.spark.read.parquet(self.path("runs", f"run={run_label}", name))
+
+    def stage(self, run_label: str, tables: dict[str, DataFrame]) -> None:
+        """Store what a run is about to write; complete only once every table is."""
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", name))
+        done = self.spark.createDataFrame([(1,)], "done long")
+        done.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", "complete"))
+
     def append_metrics(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path("metrics", name))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerlake.plans.replay import apply_responses
 from tickerlake.session import join_path
@@ -53,6 +54,13 @@ def latest_path(warehouse: Warehouse) -> str:
     return warehouse.path("latest_bar")
 
 
+def _latest_versions(warehouse: Warehouse) -> DataFrame:
+    """All versions of the latest-bar table; a version without bars has no rows."""
+    schema = latest_per_symbol(warehouse.facts()).schema
+    schema = StructType([*schema.fields, StructField("version", LongType())])
+    return warehouse.spark.read.schema(schema).parquet(latest_path(warehouse))
+
+
 def update_latest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Recompute the latest bar of the symbols in ``batch`` and merge it into the latest-bar table.
 
@@ -62,7 +70,8 @@ def update_latest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     touched = batch.select("symbol").distinct()
     fresh = latest_per_symbol(warehouse.facts().join(touched, "symbol", "left_semi"))
     try:
-        old = spark.read.parquet(latest_path(warehouse))
+        old = _latest_versions(warehouse)
+        old.schema
         current = old.agg(F.max("version").alias("v")).collect()[0]["v"]
         old = old.where(F.col("version") == current).drop("version")
         kept = old.join(touched, "symbol", "left_anti")
@@ -74,7 +83,6 @@ def update_latest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
     merged = merged.checkpoint(eager=True)
     (
         merged.withColumn("version", F.lit(batch_id).cast("bigint"))
-        .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("version")
@@ -83,7 +91,7 @@ def update_latest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
 
 
 def read_latest(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    df = spark.read.parquet(latest_path(warehouse))
+    df = _latest_versions(warehouse)
     current = df.agg(F.max("version").alias("v")).collect()[0]["v"]
     return df.where(F.col("version") == current).drop("version")
 
