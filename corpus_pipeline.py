@@ -14,23 +14,31 @@ from tickerlake.llm.tables import write_once
 from tickerlake.llm.tokens import tokenizer_path
 
 
+_ROW = ["__row", "text"]
+
+
 def _rows(docs: DataFrame) -> DataFrame:
-    """Whole rows beside their texts, so that no result column can replace one of theirs."""
-    return docs.select(F.struct("*").alias("__row"), "text")
+    """Texts beside the rest of their rows, so that no result column can replace one of theirs."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("__row"), "text")
+
+
+def _columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("__row").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null, empty or without letters."""
     pieces = tokenizer_path("piece_bpe_32k.model")
-    found = language_id.identify(_rows(docs), language_id.train(docs, pieces), pieces, keep=["__row"])
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("__row.*")
+    found = language_id.identify(_rows(docs), language_id.train(docs, pieces), pieces, keep=_ROW)
+    return _columns(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble those labelled as poor."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit(docs, labels, label_col="quality")
-    return quality.rate(_rows(docs), model, keep=["__row"]).where("score >= 0.3").select("__row.*")
+    return _columns(quality.rate(_rows(docs), model, keep=_ROW).where("score >= 0.3"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_leaks(_rows(docs), benchmark, keep=["__row"])
-    return found.where(F.size("leaks") == 0).select("__row.*")
+    found = decontamination.find_leaks(_rows(docs), benchmark, keep=_ROW)
+    return _columns(found.where(F.size("leaks") == 0), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

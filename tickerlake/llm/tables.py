@@ -35,19 +35,24 @@ def annotate_texts(
     ship_package(docs.sparkSession)
     new = {field.name.lower() for field in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    source = docs.select(*[docs[c] for c in kept], docs[text_col].cast("string").alias(_TEXT))
-    schema = T.StructType([*source.schema.fields[:-1], *fields])
+    # A kept text travels once: the same column is read and returned.
+    shared = text_col in kept and docs.schema[text_col].dataType == T.StringType()
+    place = kept.index(text_col) if shared else len(kept)
+    source = docs.select(*[docs[c] for c in kept], *([] if shared else [docs[text_col].cast("string").alias(_TEXT)]))
+    schema = T.StructType([*source.schema.fields[: len(kept)], *fields])
     names = schema.names
     sizes = {} if slice_bytes is None else {"size": slice_bytes}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         annotate = start()
         for batch in batches:
-            texts = batch.column(len(kept))
+            texts = batch.column(place)
             for a, b in slices(texts, **sizes):
                 columns = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
                 columns += annotate(texts.slice(a, b - a))
                 yield pa.RecordBatch.from_arrays(columns, names)
+            del batch, texts, columns
+            pa.default_memory_pool().release_unused()  # Spark reuses this process for later tasks
 
     return source.mapInArrow(run, schema)
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 # Texts are worked on in slices of about this many bytes, which bounds memory;
 # a longer text forms a slice of its own.
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 2048  # short texts fill a slice by number
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -96,12 +97,12 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold about ``size`` bytes of text each and cover all rows."""
+    """Row ranges of about ``size`` bytes of text and at most SLICE_TEXTS texts that cover all rows."""
     _, offsets = text_buffer(texts)
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
-        stop = min(max(stop, start + 1), len(texts))
+        stop = min(max(stop, start + 1), start + SLICE_TEXTS, len(texts))
         yield start, stop
         start = stop
 
