@@ -63,6 +63,11 @@ CASES = [
     (analytics.rolling_return_volatility, analytics.ROLLING_RETURN_VOLATILITY_SQL, 1e-9),
     (analytics.sector_volume_leaders, analytics.SECTOR_VOLUME_LEADERS_SQL, 0.0),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL, 0.0),
+    (analytics.period_candles, analytics.PERIOD_CANDLES_SQL, 0.0),
+    (analytics.sector_assignment_history, analytics.SECTOR_ASSIGNMENT_HISTORY_SQL, 0.0),
+    (analytics.sector_return_index, analytics.SECTOR_RETURN_INDEX_SQL, 1e-9),
+    (lookups.unmet_lookup_demand, lookups.UNMET_LOOKUP_DEMAND_SQL, 0.0),
+    (lookups.request_latency_report, lookups.REQUEST_LATENCY_REPORT_SQL, 0.0),
     (audit.sql_fence_strip, audit.SQL_FENCE_STRIP_SQL, 0.0),
     (audit.sql_statement_frequency, audit.SQL_STATEMENT_FREQUENCY_SQL, 0.0),
 ]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs import common
 from tickerlake.jobs.lookups import bars_star_join
-from tickerlake.operators import analytics
+from tickerlake.operators import analytics, sectors
+from tickerlake.sources import landing
 
 
 def daily_market_snapshot(spark: SparkSession, root: str, day: dt.date = common.SNAPSHOT_DAY) -> DataFrame:
@@ -28,6 +29,21 @@ def month_end_closes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.month_end_closes(common.facts(spark, root))
 
 
+def period_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly candles per symbol."""
+    return analytics.period_candles(common.facts(spark, root))
+
+
+def sector_assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, every sector it held and the interval in which it did."""
+    return sectors.sector_history(landing.read_sector_assignments(spark, root))
+
+
+def sector_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """A daily equal-weighted return index per sector, by the sector each symbol held at the time."""
+    return sectors.sector_return_index(daily_returns(spark, root), sector_assignment_history(spark, root))
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol, the simple return from each bar's previous stored bar."""
     return analytics.daily_returns(common.facts(spark, root))
@@ -88,6 +104,47 @@ SELECT symbol, month, date AS last_date, close_price AS close, date = last_day(d
   FROM facts) WHERE rn = 1
 """
 
+PERIOD_CANDLES_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+dated AS (
+  SELECT *, 'week' AS period, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS start FROM facts
+  UNION ALL SELECT *, 'month', make_date(year(date), month(date), 1) FROM facts)
+SELECT symbol, period, start, arg_min(open_price, date) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max(close_price, date) AS close_price,
+       CAST(sum(volume) AS DECIMAL(38,0)) AS volume, count(*) AS bars
+FROM dated GROUP BY symbol, period, start
+"""
+
+# The sector in force after each tag is the last accepted one; an interval starts where it differs from the one before.
+_SECTOR_HISTORY_CTE = """
+tags AS (
+  SELECT symbol, assigned_at, regexp_replace(sector, '^\\s+|\\s+$', '', 'g') AS sector,
+         row_number() OVER (PARTITION BY symbol, assigned_at
+                            ORDER BY regexp_replace(sector, '^\\s+|\\s+$', '', 'g') ASC NULLS LAST) AS rn
+  FROM sector_assignments),
+accepted AS (SELECT * FROM tags WHERE rn = 1 AND coalesce(length(sector), 0) <= 50),
+starts AS (
+  SELECT * FROM accepted a WHERE sector IS DISTINCT FROM (
+    SELECT arg_max(struct_pack(s := b.sector), b.assigned_at).s FROM accepted b
+    WHERE b.symbol = a.symbol AND b.assigned_at < a.assigned_at)),
+history AS (
+  SELECT symbol, sector, assigned_at AS valid_from,
+         (SELECT min(n.assigned_at) FROM starts n WHERE n.symbol = s.symbol AND n.assigned_at > s.assigned_at) AS valid_to
+  FROM starts s WHERE sector IS NOT NULL)
+"""
+
+SECTOR_ASSIGNMENT_HISTORY_SQL = "WITH " + _SECTOR_HISTORY_CTE + "SELECT * FROM history"
+
+SECTOR_RETURN_INDEX_SQL = "WITH " + common.LOADED_FACTS_CTE + "," + _SECTOR_HISTORY_CTE + """,
+returns AS (
+  SELECT symbol, date, CAST(close_price AS DOUBLE) / lag(CAST(close_price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret
+  FROM facts),
+days AS (
+  SELECT r.date, lower(h.sector) AS sector, count(*) AS symbols, avg(r.ret) AS ret
+  FROM returns r JOIN history h ON h.symbol = r.symbol AND h.valid_from <= r.date AND (h.valid_to IS NULL OR r.date < h.valid_to)
+  WHERE r.ret IS NOT NULL GROUP BY ALL)
+SELECT *, 100 * product(1 + ret) OVER (PARTITION BY sector ORDER BY date) AS index_level FROM days
+"""
+
 DAILY_RETURNS_SQL = "WITH " + common.LOADED_FACTS_CTE + """
 SELECT symbol, date, prev_date, CAST(close_price AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1 AS ret FROM (
   SELECT symbol, date, close_price,

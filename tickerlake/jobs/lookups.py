@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.jobs import common
-from tickerlake.operators import analytics, lookups
+from tickerlake.operators import analytics, lookups, quality
 from tickerlake.plans.loads import run_full_load
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse_info import table_info
@@ -61,6 +61,18 @@ def request_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unmet_lookup_demand(spark: SparkSession, root: str) -> DataFrame:
+    """What users ask prices for and no ticker matches, with the reason."""
+    universe = common.universe(spark, root)
+    requests = landing.read_price_requests(spark, root)
+    return lookups.unmet_lookup_demand(requests, common.tickers(spark, root), universe, common.deliveries(spark, root))
+
+
+def request_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how far back price look-ups reach."""
+    return quality.request_latency_report(landing.read_price_requests(spark, root))
+
+
 def _bounded(k: int) -> int:
     if k > 500:
         raise ValueError("at most 500 bars can be asked for")
@@ -177,6 +189,35 @@ REQUEST_OUTCOMES_DAILY_SQL = _ANSWERS_CTE + """
 SELECT request_date, status, count(*) AS requests FROM answers GROUP BY request_date, status
 """
 
+UNMET_LOOKUP_DEMAND_SQL = "WITH " + common.LOADED_TICKERS_CTE + """,
+asked AS (
+  SELECT DISTINCT request_id, requested_at, lower(regexp_replace(subject, '^\\s+|\\s+$', '', 'g')) AS subject
+  FROM price_requests),
+unmet AS (
+  SELECT * FROM asked a WHERE subject <> '' AND NOT EXISTS (
+    SELECT 1 FROM tickers t
+    WHERE lower(t.symbol) = a.subject OR lower(regexp_replace(t.name, '^\\s+|\\s+$', '', 'g')) = a.subject))
+SELECT subject, count(*) AS requests, min(requested_at) AS first_requested, max(requested_at) AS last_requested,
+       CASE WHEN subject IN (SELECT lower(symbol) FROM ticker_universe WHERE symbol IS NOT NULL)
+              OR subject IN (SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) FROM ticker_universe WHERE name IS NOT NULL)
+            THEN 'not_loaded'
+            WHEN subject IN (SELECT lower(symbol) FROM bar_deliveries WHERE symbol IS NOT NULL) THEN 'not_listed'
+            ELSE 'unknown' END AS reason
+FROM unmet GROUP BY subject
+"""
+
+REQUEST_LATENCY_REPORT_SQL = """
+WITH lags AS (
+  SELECT DISTINCT request_id, CAST(requested_at AS DATE) AS request_date,
+         CAST(CAST(requested_at AS DATE) - coalesce(as_of, CAST(requested_at AS DATE)) AS INTEGER) AS lag
+  FROM price_requests)
+SELECT request_date,
+       CASE WHEN lag < 0 THEN 'early' WHEN lag = 0 THEN 'same_day' WHEN lag < 5 THEN 'next_days'
+            WHEN lag < 31 THEN 'late' ELSE 'very_late' END AS band,
+       count(*) AS requests, max(lag) AS max_lag_days
+FROM lags GROUP BY ALL
+"""
+
 ASOF_BAR_LOOKUP_SQL = _ANSWERS_CTE + """,
 pairs AS (SELECT DISTINCT symbol, day FROM answers WHERE symbol IS NOT NULL),
 found AS (SELECT p.symbol, p.day, (SELECT max(f.date) FROM facts f WHERE f.symbol = p.symbol AND f.date < p.day) AS bar_date FROM pairs p)

@@ -156,6 +156,27 @@ def month_end_closes(facts: DataFrame) -> DataFrame:
     )
 
 
+def period_candles(facts: DataFrame) -> DataFrame:
+    """Weekly and monthly candles per symbol.
+
+    Weeks start on Monday and stay whole across a month or year end. Each bar
+    counts in one week and one month; both are aggregated in the same pass.
+    """
+    periods = F.array(
+        F.struct(F.lit("week").alias("period"), F.trunc("date", "week").alias("start")),
+        F.struct(F.lit("month").alias("period"), month_start(F.col("date")).alias("start")),
+    )
+    bars = facts.withColumn("_in", F.explode(periods))
+    return bars.groupBy("symbol", F.col("_in.period").alias("period"), F.col("_in.start").alias("start")).agg(
+        F.min_by("open_price", "date").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "date").alias("close_price"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
 def top_per_group(df: DataFrame, group_cols, order_cols, k: int) -> DataFrame:
     """Rows ranked 1..k within each group; Spark limits each group before the shuffle."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
@@ -229,7 +250,9 @@ def close_forecast_next_day(facts: DataFrame, holdout: int = 20, min_train: int
     data brought to one place. The fit uses all but the last ``holdout``
     returns; those are forecast one step ahead to measure the model's mean
     absolute error next to the naive (no-change) forecast. A second fit on all
-    returns gives the next-day forecast from the last close.
+    returns gives the next-day forecast from the last close. A symbol with
+    fewer than ``min_train`` pairs of returns gets the naive forecast, its last
+    close; ``method`` says which one it is.
     """
     prev_close = F.lag("close_price").over(_by_symbol())
     r = facts.select(
@@ -269,22 +292,24 @@ def close_forecast_next_day(facts: DataFrame, holdout: int = 20, min_train: int
         F.avg(F.abs(F.col("prev") - F.col("close"))).alias("naive_mae"),
         F.count(F.lit(1)).alias("holdout_rows"),
     )
-    full = fit(pairs, "full").where(F.col("full_rows") >= min_train)
+    full = fit(pairs, "full")
     last = r.where(F.col("_from_end") == 1).select(
         "symbol", F.col("date").alias("last_date"), F.col("close").alias("last_close"), F.col("r").alias("last_r")
     )
+    modelled = F.coalesce(F.col("full_rows") >= min_train, F.lit(False))
     forecast = F.col("last_close") * (1.0 + F.col("full_a") + F.col("full_b") * F.coalesce(F.col("last_r"), F.lit(0.0)))
     return (
-        full.join(last, "symbol")
+        last.join(full, "symbol", "left")
         .join(scores, "symbol", "left")
         .select(
             "symbol",
             "last_date",
             F.col("last_close").cast("decimal(12,4)").alias("last_close"),
-            forecast.alias("forecast_close"),
-            F.col("full_a").alias("intercept"),
-            F.col("full_b").alias("slope"),
-            F.col("full_rows").alias("train_rows"),
+            F.when(modelled, forecast).otherwise(F.col("last_close")).alias("forecast_close"),
+            F.when(modelled, F.lit("ar1")).otherwise(F.lit("naive")).alias("method"),
+            F.when(modelled, F.col("full_a")).alias("intercept"),
+            F.when(modelled, F.col("full_b")).alias("slope"),
+            F.coalesce("full_rows", F.lit(0)).alias("train_rows"),
             "holdout_rows",
             "holdout_mae",
             "naive_mae",
@@ -301,7 +326,8 @@ def volume_distribution_drift(
     is cut into ``bins`` equal-frequency bins by approximate quantiles; both
     periods are counted per bin, and PSI = sum((r - h) * ln(r / h)) over bins,
     with a small floor on empty shares. ``drift`` flags PSI above
-    ``threshold``, the usual cue for retraining.
+    ``threshold``, the usual cue for retraining. A symbol without older bars
+    has a NULL index and no drift.
     """
     last = facts.groupBy("symbol").agg(F.max("date").alias("_last"))
     tagged = facts.select("symbol", "date", "volume").join(last, "symbol").withColumn(
@@ -320,24 +346,23 @@ def volume_distribution_drift(
         F.count(F.when(~F.col("recent"), 1)).alias("bin_history"),
         F.count(F.when(F.col("recent"), 1)).alias("bin_recent"),
     )
-    totals = counts.groupBy("symbol").agg(
-        F.sum("bin_history").alias("history_bars"), F.sum("bin_recent").alias("recent_bars")
+    totals = tagged.groupBy("symbol").agg(
+        F.count(F.when(~F.col("recent"), 1)).alias("history_bars"),
+        F.count(F.when(F.col("recent"), 1)).alias("recent_bars"),
     )
     eps = 1e-4
-    shares = counts.join(totals, "symbol").where((F.col("history_bars") > 0) & (F.col("recent_bars") > 0)).select(
+    shares = counts.join(totals, "symbol").select(
         "symbol",
-        "history_bars",
-        "recent_bars",
         F.greatest(F.col("bin_history") / F.col("history_bars"), F.lit(eps)).alias("hs"),
         F.greatest(F.col("bin_recent") / F.col("recent_bars"), F.lit(eps)).alias("rs"),
     )
-    psi = shares.groupBy("symbol", "history_bars", "recent_bars").agg(
+    psi = shares.groupBy("symbol").agg(
         F.sum((F.col("rs") - F.col("hs")) * F.log(F.col("rs") / F.col("hs"))).alias("psi")
     )
-    return psi.select(
+    return totals.join(psi, "symbol", "left").select(
         "symbol",
         "history_bars",
         "recent_bars",
         "psi",
-        (F.col("psi") > threshold).alias("drift"),
+        F.coalesce(F.col("psi") > threshold, F.lit(False)).alias("drift"),
     )

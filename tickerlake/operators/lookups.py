@@ -183,6 +183,43 @@ def price_request_answers(requests: DataFrame, facts: DataFrame, tickers: DataFr
     )
 
 
+def unmet_lookup_demand(requests: DataFrame, tickers: DataFrame, universe: DataFrame, landed: DataFrame) -> DataFrame:
+    """Subjects that no ticker matches, with how often and when they were asked for.
+
+    Subjects are counted per lower-cased trimmed text before any join.
+    ``reason`` is ``not_loaded`` for a listed symbol or name without loaded
+    bars, ``not_listed`` for a symbol that only ``landed`` rows have, else
+    ``unknown``.
+    """
+
+    def names(df: DataFrame) -> DataFrame:
+        symbols = df.select(F.lower("symbol").alias("subject"))
+        return symbols.unionByName(df.select(F.lower(trim_space(F.col("name"))).alias("subject"))).distinct()
+
+    asked = (
+        requests.dropDuplicates(["request_id"])
+        .select(F.lower(trim_space(F.col("subject"))).alias("subject"), "requested_at")
+        .where(F.col("subject") != "")
+        .groupBy("subject")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.min("requested_at").alias("first_requested"),
+            F.max("requested_at").alias("last_requested"),
+        )
+    )
+    listed = names(universe).withColumn("_listed", F.lit(True))
+    delivered = landed.select(F.lower("symbol").alias("subject")).distinct().withColumn("_landed", F.lit(True))
+    reason = (
+        F.when(F.col("_listed"), F.lit("not_loaded")).when(F.col("_landed"), F.lit("not_listed")).otherwise(F.lit("unknown"))
+    )
+    return (
+        asked.join(names(tickers), "subject", "left_anti")
+        .join(listed, "subject", "left")
+        .join(delivered, "subject", "left")
+        .select("subject", "requests", "first_requested", "last_requested", reason.alias("reason"))
+    )
+
+
 def top_k(facts: DataFrame, order_col: str, k: int, columns) -> DataFrame:
     """The ``k`` first fact rows by ``order_col`` descending, then symbol, then date.
 

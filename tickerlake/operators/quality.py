@@ -8,7 +8,7 @@ landed row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.bars import PRICE_COLUMNS, any_missing, bar_date, market_class, storage_price, storage_volume
@@ -235,20 +235,23 @@ def bar_revision_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def late_delivery_report(normalized: DataFrame) -> DataFrame:
-    """Per symbol and lateness band: landed bars and the largest lag in days."""
-    rows = normalized.where(F.col("bar_date").isNotNull()).withColumn(
-        "lag_days", F.datediff(F.to_date("fetched_at"), F.col("bar_date"))
-    )
-    lag = F.col("lag_days")
-    band = (
+def lag_band(lag: Column) -> Column:
+    """The reporting band of a lag in whole days."""
+    return (
         F.when(lag < 0, F.lit("early"))
         .when(lag == 0, F.lit("same_day"))
         .when(lag <= 4, F.lit("next_days"))
         .when(lag <= 30, F.lit("late"))
         .otherwise(F.lit("very_late"))
     )
-    return rows.groupBy("symbol", band.alias("band")).agg(
+
+
+def late_delivery_report(normalized: DataFrame) -> DataFrame:
+    """Per symbol and lateness band: landed bars and the largest lag in days."""
+    rows = normalized.where(F.col("bar_date").isNotNull()).withColumn(
+        "lag_days", F.datediff(F.to_date("fetched_at"), F.col("bar_date"))
+    )
+    return rows.groupBy("symbol", lag_band(F.col("lag_days")).alias("band")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("lag_days").cast("int").alias("max_lag_days")
     )
 
@@ -286,3 +289,14 @@ def hot_symbol_poll_consolidation(deliveries: DataFrame, facts: DataFrame, symbo
     return final.join(revisions, "date", "left").select(
         "date", "close_price", "volume", F.coalesce("revisions", F.lit(0)).cast("bigint").alias("revisions")
     )
+
+
+def request_latency_report(requests: DataFrame) -> DataFrame:
+    """Per day of asking and band: price look-ups and how far back the day asked about lies at most."""
+    asked = F.to_date("requested_at")
+    lags = requests.dropDuplicates(["request_id"]).select(
+        asked.alias("request_date"), F.datediff(asked, F.coalesce("as_of", asked)).alias("lag_days")
+    )
+    return lags.groupBy("request_date", lag_band(F.col("lag_days")).alias("band")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("lag_days").alias("max_lag_days")
+    )
