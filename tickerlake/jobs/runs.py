@@ -75,7 +75,8 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return incremental.load_report(plan, load.batch_summary(batch))
 
 
-def _stored_warehouse(spark: SparkSession, root: str, label: str):
+def stored_warehouse(spark: SparkSession, root: str, label: str):
+    """A warehouse loaded with the responses fetched before the cut-off."""
     wh = common.new_warehouse(spark, label)
     stored_rows = common.deliveries(spark, root, fetched_before=common.STORED_BEFORE)
     run_full_load(spark, wh, stored_rows, common.universe(spark, root), common.STORED_BEFORE)
@@ -84,7 +85,7 @@ def _stored_warehouse(spark: SparkSession, root: str, label: str):
 
 def bars_daily_increment(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
     """The fact table after one daily run over a warehouse stored before the cut-off."""
-    wh = _stored_warehouse(spark, root, "daily-increment")
+    wh = stored_warehouse(spark, root, "daily-increment")
     run_daily_increment(
         spark, wh, common.facts(spark, root), common.universe(spark, root), as_of, common.increment_run_ts(as_of)
     )
@@ -93,7 +94,7 @@ def bars_daily_increment(spark: SparkSession, root: str, as_of: dt.date = common
 
 def bars_increment_restart(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
     """The ticker dimension after a run stopped before its fact write is run again."""
-    wh = _stored_warehouse(spark, root, "increment-restart")
+    wh = stored_warehouse(spark, root, "increment-restart")
     provider = common.facts(spark, root)
     u = common.universe(spark, root)
     run_ts = common.increment_run_ts(as_of)
@@ -104,7 +105,7 @@ def bars_increment_restart(spark: SparkSession, root: str, as_of: dt.date = comm
 
 def fact_year_partition_write(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
     """The fact table read back after writing one run's batch into its year partitions."""
-    wh = _stored_warehouse(spark, root, "year-partitions")
+    wh = stored_warehouse(spark, root, "year-partitions")
     batch = _batch(spark, root, as_of).checkpoint(eager=True)
     write_fact_batch(wh, wh.facts(), batch)
     return wh.facts().select("symbol", "date", "close_price", "volume", "year")
