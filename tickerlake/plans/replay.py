@@ -51,10 +51,16 @@ def replay_in_groups(warehouse: Warehouse, deliveries: DataFrame, universe: Data
 
     ``group_col`` must be constant within a response (for example the fetch
     year), so that groups are consecutive runs of responses in fetch order.
-    The handful of group values is collected to drive the sequence.
+    The handful of group values is collected to drive the sequence, with each
+    group's first and last fetch time, so that a group reads only its own part
+    of the landed rows.
     """
     tagged = deliveries.withColumn("_group", group_col)
-    groups = sorted(r["_group"] for r in tagged.select("_group").distinct().collect())
+    fetched = F.col("fetched_at")
+    spans = tagged.groupBy("_group").agg(F.min(fetched).cast("string").alias("lo"), F.max(fetched).cast("string").alias("hi"))
+    groups = sorted(spans.collect(), key=lambda r: r["_group"])
     for g in groups:
-        apply_responses(warehouse, tagged.where(F.col("_group") == F.lit(g)).drop("_group"), universe, f"group-{g}")
-    return groups
+        in_span = fetched.between(F.lit(g["lo"]).cast("timestamp_ntz"), F.lit(g["hi"]).cast("timestamp_ntz"))
+        rows = tagged.where(in_span & (F.col("_group") == F.lit(g["_group"]))).drop("_group")
+        apply_responses(warehouse, rows, universe, f"group-{g['_group']}")
+    return [g["_group"] for g in groups]
