@@ -28,10 +28,13 @@ def _columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null, empty or without letters."""
+    """Drop documents without letters and those in none of the languages that ``lang`` names.
+
+    If it names none, every document with a letter stays.
+    """
     pieces = tokenizer_path("piece_bpe_32k.model")
     found = language_id.identify(_rows(docs), language_id.train(docs, pieces), pieces, keep=_ROW)
-    return _columns(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs)
+    return _columns(found.where("known"), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerlake.llm import components, decontamination, language_id, language_model, near_duplicates
 from tickerlake.llm import packing, quality, resharding, token_counts, vector_search, warc
 from tickerlake.llm.tokens import ByteBpe, tokenizer_path
@@ -208,6 +210,26 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rated)
 
 
+def _words(letters: str, seed: int, texts: int = 30) -> list[str]:
+    """Made-up texts of words built from some syllables or letters."""
+    rng = random.Random(seed)
+    parts = letters.split()
+    return [" ".join("".join(rng.choices(parts, k=4)) for _ in range(60)) for _ in range(texts)]
+
+
+def test_only_texts_in_a_learned_language_pass_the_language_stage(spark):
+    learned = {"aa": _words("the and ing er on ther", 1), "bb": _words("que los ción de mente ar", 2)}
+    foreign = [*_words("q x z j v k w b p g", 3, 3), *_words("ж ш лю ю", 4, 3)]  # made-up noise and another script
+    rows = [(text, lang) for lang, texts in learned.items() for text in texts]
+    rows += [("the thering", None), (None, "aa"), ("12 34", "aa"), *((text, None) for text in foreign)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("text")
+    assert {r.text for r in kept.collect()} == {*learned["aa"], *learned["bb"], "the thering"}
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unnamed, "").select("text")
+    assert {r.text for r in kept.collect()} == {text for text, _ in rows} - {None, "12 34"}
+
+
 def test_segmentations_are_summed():
     pieces = language_id.Pieces(tokenizer_path("piece_bpe_32k.model"))
     import pyarrow as pa

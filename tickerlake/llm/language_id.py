@@ -28,6 +28,11 @@ _WORD_START = 1
 _MAX_PIECE = 12
 _MAX_WORD = 32  # bytes; longer words are scored in parts of this length
 _SMOOTHING = 0.1
+# A text is foreign to a language if a character costs it this many times what
+# it costs the language's own texts, and the excess is more than a few odd
+# words, a name or a code, could cause.
+_FOREIGN_COST = 1.75
+_ODD_WORDS = 200.0  # in nats; a key of 40 random digits and letters has up to 150
 _TABLE_BITS = 19
 _BLOCK = 4096  # words of similar length are worked on together
 
@@ -49,6 +54,7 @@ class Pieces:
         found.discard(b"")
         keys = np.array([self._key(piece) for piece in sorted(found)], np.uint64)
         self.size = len(keys)
+        self.characters = np.array([sum(byte & 0xC0 != 0x80 for byte in piece) for piece in sorted(found)])
         # Direct lookup by some bits of the key; pieces that collide go to the next table.
         self._tables, left = [], np.arange(self.size)
         while len(left):
@@ -190,11 +196,14 @@ def train(
 def identify(
     docs: DataFrame, chances: dict[str, np.ndarray], pieces_file: str, text_col: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
-    """Append ``lang_pred`` and ``score`` (its posterior probability, 0 to 1) to every text.
+    """Append ``lang_pred``, ``score`` (its posterior probability, 0 to 1) and ``known`` to every text.
 
     Texts that are null or have no letter are ``und`` with score 0, as is every
     text if nothing was learned. Ties go to the language first in alphabetical
-    order. Input columns named ``lang_pred`` or ``score`` are replaced.
+    order. ``lang_pred`` is the likeliest of the learned languages even for a
+    text in none of them; ``known`` tells whether the text is about as probable
+    as the texts of a learned language are. If nothing was learned, every text
+    with a letter is ``known``. Input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chances)
 
@@ -202,6 +211,7 @@ def identify(
         names = list(shared.value)
         pieces = Pieces(pieces_file)
         table = np.stack([shared.value[n] for n in names], 1) if names else np.zeros((pieces.size, 0))
+        usual = (table * np.log(table)).sum(0) / (pieces.characters @ table)  # log-probability of a character
 
         def log_chances(words: Words, at: np.ndarray) -> np.ndarray:
             out = np.zeros((len(at), len(names)))
@@ -216,23 +226,38 @@ def identify(
             words = split_words(texts, ALPHANUMERIC)
             lettered = _has_letter(texts, words)
             if not names:
-                lettered[:] = False
-                best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-            else:
-                logs = sum_by_text(words, cache(words))
-                logs -= logs.max(1, keepdims=True)
-                best, score = logs.argmax(1), 1 / np.exp(logs).sum(1)
+                return [pa.array([UNKNOWN] * len(texts), pa.string()), pa.array(np.zeros(len(texts))), pa.array(lettered)]
+            values = cache(words)
+            logs = sum_by_text(words, values)
+            logs -= logs.max(1, keepdims=True)
+            best, score = logs.argmax(1), 1 / np.exp(logs).sum(1)
+            length = _characters(words)[:, None]
+            excess = sum_by_text(words, np.where(length > 0, _FOREIGN_COST * usual * length - values, 0.0))
             return [
                 pa.array([names[k] if ok else UNKNOWN for k, ok in zip(best, lettered)], pa.string()),
                 pa.array(np.where(lettered, score, 0.0)),
+                pa.array(lettered & (excess.min(1) <= _ODD_WORDS)),
             ]
 
         return annotate
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields.append(T.StructField("known", T.BooleanType()))
     return annotate_texts(docs, start, fields, text_col, keep)
 
 
+def _running(mask: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(mask)])
+
+
+def _characters(words: Words) -> np.ndarray:
+    """Each word's number of characters and its start; 0 for numbers, which belong to no language."""
+    begun = _running((words.data & 0xC0) != 0x80)
+    digits = _running((words.data >= 48) & (words.data <= 57))
+    number = digits[words.end] - digits[words.start] == words.end - words.start
+    return np.where(number, 0, begun[words.end] - begun[words.start] + 1)
+
+
 def _has_letter(texts: pa.Array, words: Words) -> np.ndarray:
     ascii_letters = np.concatenate([[0], np.cumsum((words.data >= 97) & (words.data <= 122))])
     found = np.zeros(len(texts), bool)
@@ -249,4 +274,4 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("held_out", crc32_bucket("doc_id", 4) == 2)
     pieces_file = tokenizer_path("piece_bpe_32k.model")
     chances = train(docs.where("not held_out"), pieces_file)
-    return identify(docs, chances, pieces_file, keep=["doc_id", "held_out"])
+    return identify(docs, chances, pieces_file, keep=["doc_id", "held_out"]).drop("known")
