@@ -230,6 +230,21 @@ def test_only_texts_in_a_learned_language_pass_the_language_stage(spark):
     assert {r.text for r in kept.collect()} == {text for text, _ in rows} - {None, "12 34"}
 
 
+def test_repeated_texts_count_once_in_the_language_sample(spark, monkeypatch):
+    samples = []
+
+    def written(df, label):
+        samples.append(df.collect())
+        return df
+
+    monkeypatch.setattr(language_id, "write_once", written)
+    texts = _words("the and ing er on ther", 5, 400)
+    docs = spark.createDataFrame([(t, "aa") for t in [*texts, *texts[:4] * 500]], "text string, lang string")
+    language_id.train(docs, tokenizer_path("piece_bpe_32k.model"), docs_per_language=100, rounds=0)
+    drawn = [r.text for r in samples[0]]
+    assert len(set(drawn)) == len(drawn) and 60 < len(drawn) < 140
+
+
 def test_segmentations_are_summed():
     pieces = language_id.Pieces(tokenizer_path("piece_bpe_32k.model"))
     import pyarrow as pa

@@ -148,17 +148,19 @@ def expected_counts(piece: np.ndarray, size: np.ndarray, chance: np.ndarray, tim
 def train(
     docs: DataFrame, pieces_file: str, docs_per_language: int = 2000, rounds: int = 3, text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, np.ndarray]:
-    """Learn every language's piece probabilities from about ``docs_per_language`` of its texts.
+    """Learn every language's piece probabilities from about ``docs_per_language`` different texts.
 
     The sample is drawn by a hash of the text, so it does not depend on row
-    order. Rows without a text or language are left out.
+    order, and repeated texts count once. Rows without a text or language are
+    left out.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    docs = docs.withColumn("hash", F.xxhash64("text"))
+    sizes = docs.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
     sample = docs.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < docs_per_language)
-    sample = write_once(sample.select("lang", "text"), "language-sample")
+    sample = write_once(sample.dropDuplicates(["lang", "hash"]).select("lang", "text"), "language-sample")
     size = Pieces(pieces_file).size
     chances: dict[str, np.ndarray] = {}
     for _ in range(rounds):
