@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import TaskContext
 
 from tests import rows as R
 from tickerlake import schemas
@@ -10,7 +11,7 @@ from tickerlake.operators import audit
 from tickerlake.plans.loads import run_full_load
 from tickerlake.plans.sql_execute import execute_log
 from tickerlake.session import new_run_dir
-from tickerlake.sources.provider import fetch_bars
+from tickerlake.sources.provider import _call_all, fetch_bars
 from tickerlake.sources.warehouse import Warehouse
 
 
@@ -36,6 +37,24 @@ def test_failures_are_isolated_per_symbol(spark):
     assert "TimeoutError" in result.outcomes.where("symbol = 'FAIL'").collect()[0].error
 
 
+def test_calls_are_dealt_over_tasks_and_answers_leave_one_by_one(spark):
+    def names_its_task(symbol, start, end):
+        raise RuntimeError(TaskContext.get().partitionId())
+
+    plan = spark.range(20).selectExpr("concat('S', id) AS symbol", "'2024-01-02' AS from_text", "'2024-01-03' AS until_text").coalesce(1)
+    errors = [r.error for r in fetch_bars(plan, names_its_task, partitions=4).outcomes.collect()]
+    assert len(errors) == 20 and len(set(errors)) > 1
+
+    called = []
+
+    def noted(symbol, start, end):
+        called.append(symbol)
+        return fake_provider(symbol, start, end)
+
+    answers = _call_all(noted)(iter([pd.DataFrame({"symbol": ["AAA", "BBB"], "from_text": "2024-01-02", "until_text": "2024-01-03"})]))
+    assert set(next(answers).symbol) == {"AAA"} and called == ["AAA"]
+
+
 def test_accepted_statements_run_and_errors_stay_with_their_statement(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-execute"))
     landed = [R.bar("NVDA", "2024-02-28", 100, 110, 95, 105, 1), R.bar("NVDA", "2024-02-29", 105, 108, 104, 106, 2)]

@@ -63,36 +63,41 @@ def _typed(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _batch(frame: pd.DataFrame) -> pd.DataFrame:
+    return _typed(frame[["kind", "symbol", *_BAR_COLUMNS, "status", "error", "bars"]])
+
+
 def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
-            out = []
             for symbol, start, end in zip(plan["symbol"], plan["from_text"], plan["until_text"]):
                 try:
                     got = fetch(symbol, start, end)
                 except Exception as err:
-                    out.append(pd.DataFrame([_outcome(symbol, "error", f"{type(err).__name__}: {err}", 0)]))
+                    yield _batch(pd.DataFrame([_outcome(symbol, "error", f"{type(err).__name__}: {err}", 0)]))
                     continue
                 if got is None or len(got) == 0:
-                    out.append(pd.DataFrame([_outcome(symbol, "empty", None, 0)]))
+                    yield _batch(pd.DataFrame([_outcome(symbol, "empty", None, 0)]))
                     continue
-                bars = got.reindex(columns=_BAR_COLUMNS).assign(kind="bar", symbol=symbol, status=None, error=None, bars=None)
-                out.append(bars)
-                out.append(pd.DataFrame([_outcome(symbol, "ok", None, len(got))]))
-            if out:
-                frame = pd.concat(out, ignore_index=True)[["kind", "symbol", *_BAR_COLUMNS, "status", "error", "bars"]]
-                yield _typed(frame)
+                yield _batch(got.reindex(columns=_BAR_COLUMNS).assign(kind="bar", symbol=symbol, status=None, error=None, bars=None))
+                yield _batch(pd.DataFrame([_outcome(symbol, "ok", None, len(got))]))
 
     return run
 
 
-def fetch_bars(plan: DataFrame, fetch: Callable[[str, str, str], pd.DataFrame]) -> FetchResult:
-    """Fetch every planned symbol's bars; returns raw bars and one outcome row per symbol."""
+def fetch_bars(plan: DataFrame, fetch: Callable[[str, str, str], pd.DataFrame], partitions: int | None = None) -> FetchResult:
+    """Fetch every planned symbol's bars; returns raw bars and one outcome row per symbol.
+
+    The symbols are dealt over ``partitions`` tasks (by default as many as a
+    shuffle has), and a task holds the bars of one symbol at a time.
+    """
     ship_package(plan.sparkSession, "tickerlake")
     owner = (getattr(fetch, "__module__", None) or type(fetch).__module__).split(".")[0]
     if owner not in ("tickerlake", "builtins", "__main__"):
         ship_package(plan.sparkSession, owner)
-    fetched = plan.select("symbol", "from_text", "until_text").mapInPandas(_call_all(fetch), FETCH_SCHEMA)
+    partitions = partitions or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = plan.select("symbol", "from_text", "until_text").repartition(partitions, "symbol")
+    fetched = calls.mapInPandas(_call_all(fetch), FETCH_SCHEMA)
     fetched = fetched.checkpoint(eager=True)
     bars = fetched.where(F.col("kind") == "bar").select(
         "symbol", bar_date(F.col("Date"), F.col("Datetime")).alias("date"), "Open", "High", "Low", "Close", "Volume"
