@@ -90,6 +90,20 @@ def test_leaks_match_a_window_search(spark, docs):
     assert found[0].score == "mine"
 
 
+def test_benchmark_blocks_are_read_one_at_a_time(docs, monkeypatch):
+    steps, scan = [], decontamination._scan
+
+    def blocks(items, block_chars):
+        for item in ("a", "b"):
+            steps.append("read")
+            yield [(item, "one")]
+
+    monkeypatch.setattr(decontamination, "_item_blocks", blocks)
+    monkeypatch.setattr(decontamination, "_scan", lambda *args: steps.append("scan") or scan(*args))
+    decontamination.find_leaks(docs, docs.selectExpr("doc_id AS item_id", "text"))
+    assert steps == ["read", "scan", "read", "scan"]
+
+
 def test_packing_is_gapless_and_keeps_every_token(spark, docs):
     path = tokenizer_path("byte_bpe_50k.json")
     encoder = ByteBpe(path)

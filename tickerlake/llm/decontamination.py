@@ -101,10 +101,13 @@ def find_leaks(
     )
     kept = list(docs.columns if keep is None else keep)
     parts: list[str] = []
-    for block in [*_item_blocks(items, block_chars)] or [[]]:
+    for block in _item_blocks(items, block_chars):
         part = f"__leaks_{len(parts)}"
         docs = _scan(docs, block, window, text_col, [*kept, text_col, *parts], part)
         parts.append(part)
+    if not parts:
+        parts = ["__leaks_0"]
+        docs = _scan(docs, [], window, text_col, [*kept, text_col], parts[0])
     plain = [c for c in dict.fromkeys(kept) if c.lower() not in ("n_words", "leaks")]
     leaks = F.concat(*parts) if len(parts) > 1 else F.col(parts[0])
     return docs.select(*plain, F.col("__n_words").alias("n_words"), leaks.alias("leaks"))
