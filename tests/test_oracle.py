@@ -38,6 +38,7 @@ CASES = [
     (runs.fetch_plan, runs.FETCH_PLAN_SQL, 0.0),
     (lookups.name_to_symbol, lookups.NAME_TO_SYMBOL_SQL, 0.0),
     (lookups.price_request_answers, lookups.PRICE_REQUEST_ANSWERS_SQL, 0.0),
+    (lookups.changed_price_answers, lookups.CHANGED_PRICE_ANSWERS_SQL, 0.0),
     (lookups.request_outcomes_daily, lookups.REQUEST_OUTCOMES_DAILY_SQL, 0.0),
     (lookups.asof_bar_lookup, lookups.ASOF_BAR_LOOKUP_SQL, 0.0),
     (lookups.bars_star_join, lookups.BARS_STAR_JOIN_SQL, 0.0),

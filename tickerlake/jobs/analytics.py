@@ -54,6 +54,17 @@ def rolling_return_volatility(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rolling_return_volatility(analytics.daily_returns(common.facts(spark, root)))
 
 
+def forecast_performance_tracking(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly errors of a trained and a naive next-close forecast per symbol.
+
+    Each run adds them to a metrics table of the warehouse in the given folder
+    (a new one without it) and returns them.
+    """
+    wh, run = common.new_warehouse(spark, "forecast-performance", warehouse), common.run_label()
+    wh.write_metrics("forecast_performance", analytics.forecast_performance(common.facts(spark, root)), run)
+    return wh.metrics("forecast_performance", run)
+
+
 def moving_average_close(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and bar, the trailing 20- and 50-bar mean close."""
     return analytics.moving_average_close(common.facts(spark, root))

@@ -85,9 +85,14 @@ def calendar_for(spark: SparkSession, bars: DataFrame) -> DataFrame:
     return calendar_through_last_bar(spark, bars)
 
 
-def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """An empty warehouse in a fresh folder under the shared folder."""
-    return Warehouse(spark, new_run_dir(spark, label))
+def new_warehouse(spark: SparkSession, label: str, folder: str | None = None) -> Warehouse:
+    """The warehouse in ``folder``, or an empty one in a fresh folder under the shared folder."""
+    return Warehouse(spark, folder or new_run_dir(spark, label))
+
+
+def run_label() -> str:
+    """The present time as a label that sorts by it."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
 
 def default_calendar(spark: SparkSession) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.jobs import common
-from tickerlake.operators import analytics, lookups, quality
+from tickerlake.operators import analytics, bitemporal, lookups, quality
 from tickerlake.plans.loads import run_full_load
+from tickerlake.plans.schedule import key_versions
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse_info import table_info
 
@@ -61,6 +62,17 @@ def request_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def changed_price_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Price look-ups whose answer today differs from the one they could get when asked."""
+    landed, facts = common.deliveries(spark, root), common.shared_facts(spark, root)
+    requests = landing.read_price_requests(spark, root)
+    resolved = lookups.resolved_requests(requests, common.tickers(spark, root, loaded=facts)).where("symbol is not null")
+    asked = requests.dropDuplicates(["request_id"]).select("request_id", "requested_at")
+    asked = asked.join(resolved.select("request_id", "symbol", "day"), "request_id").checkpoint()
+    versions = key_versions(landed).join(asked.select("symbol").distinct(), "symbol", "left_semi").checkpoint()
+    return bitemporal.changed_answers(asked, versions, lookups.asof_bars(lookups.request_pairs(asked), facts, ("close_price",)))
+
+
 def unmet_lookup_demand(spark: SparkSession, root: str) -> DataFrame:
     """What users ask prices for and no ticker matches, with the reason."""
     universe = common.universe(spark, root)
@@ -185,6 +197,25 @@ answers AS (
 
 PRICE_REQUEST_ANSWERS_SQL = _ANSWERS_CTE + "SELECT request_id, symbol, day, bar_date, close_price, status FROM answers"
 
+CHANGED_PRICE_ANSWERS_SQL = _ANSWERS_CTE + """,
+responses AS (
+  SELECT symbol, bar_date AS date, fetched_at, delivery_id, count(DISTINCT (o, h, l, c, v)) AS rows, any_value(c) AS close
+  FROM ruled WHERE rule IS NULL GROUP BY symbol, bar_date, fetched_at, delivery_id),
+visible AS (
+  SELECT *, lead(fetched_at) OVER (PARTITION BY symbol, date ORDER BY fetched_at, delivery_id) AS until FROM responses),
+asked AS (
+  SELECT DISTINCT a.request_id, p.requested_at, a.symbol, a.day, a.bar_date AS now_date, a.close_price AS now_close
+  FROM answers a JOIN price_requests p ON p.request_id = a.request_id WHERE a.symbol IS NOT NULL),
+earlier AS (
+  SELECT a.request_id, max(v.date) AS then_date, arg_max(v.close, v.date) AS then_close
+  FROM asked a JOIN visible v ON v.symbol = a.symbol AND v.date < a.day AND v.fetched_at <= a.requested_at
+   AND (v.until IS NULL OR v.until > a.requested_at) AND v.rows = 1
+  GROUP BY a.request_id)
+SELECT a.request_id, a.requested_at, a.symbol, a.day, t.then_date, t.then_close, a.now_date, a.now_close
+FROM asked a LEFT JOIN earlier t ON t.request_id = a.request_id
+WHERE t.then_date IS DISTINCT FROM a.now_date OR t.then_close IS DISTINCT FROM a.now_close
+"""
+
 REQUEST_OUTCOMES_DAILY_SQL = _ANSWERS_CTE + """
 SELECT request_date, status, count(*) AS requests FROM answers GROUP BY request_date, status
 """

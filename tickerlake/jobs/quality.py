@@ -63,18 +63,18 @@ def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_delivery_report(normalize.bar_date_normalize(common.deliveries(spark, root)))
 
 
-def delivery_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+def delivery_quality_metrics(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per landing day: rows, incomplete, rejected and repeated rows and distinct symbols.
 
-    The metrics are appended to a metrics table (one append per run) and the
-    run's rows are returned.
+    Each run adds its metrics to a metrics table of the warehouse in the given
+    folder (a new one without it) and returns them.
     """
     d = common.deliveries(spark, root)
     rejected = load.load_bars(d, common.universe(spark, root)).quarantine
     metrics = quality.delivery_quality_metrics(d, rejected)
-    wh = common.new_warehouse(spark, "delivery-metrics")
-    wh.append_metrics("delivery_quality", metrics)
-    return wh.metrics("delivery_quality")
+    wh, run = common.new_warehouse(spark, "delivery-metrics", warehouse), common.run_label()
+    wh.write_metrics("delivery_quality", metrics, run)
+    return wh.metrics("delivery_quality", run)
 
 
 def hot_symbol_poll_consolidation(spark: SparkSession, root: str, symbol: str = common.HOT_SYMBOL) -> DataFrame:

@@ -169,6 +169,17 @@ def scheduled_runs_catchup(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", "name", "market", "first_date", "last_date", "avg_volume", "created_at")
 
 
+def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that a year of daily runs left missing, outdated or unfinished; the warehouse is repaired."""
+    from tickerlake.plans.reconcile import reconcile
+    from tickerlake.plans.schedule import catchup_facts
+
+    landed, u = common.deliveries(spark, root), common.universe(spark, root)
+    wh = common.new_warehouse(spark, "reconciliation")
+    wh.write_facts(catchup_facts(landed, u, _stored(spark, root), dt.date(2026, 1, 1), common.AS_OF))
+    return reconcile(wh, landed, u)
+
+
 # DuckDB statements of the same results over the landing tables, for testing the jobs above.
 _STORED_FACTS_CTE = common.LOADED_FACTS_CTE.replace(
     "FROM bar_deliveries)", "FROM bar_deliveries WHERE fetched_at < TIMESTAMP '2026-01-01 00:00:00')"

@@ -317,6 +317,45 @@ def close_forecast_next_day(facts: DataFrame, holdout: int = 20, min_train: int
     )
 
 
+def forecast_performance(facts: DataFrame, prior_pairs: int = 60, widest: float = 0.2) -> DataFrame:
+    """Per symbol and month, how well a trained next-close forecast did against the naive one.
+
+    The forecast is the previous close moved by ``a + b * r``, where r is the
+    last return known then; the naive one is the previous close. For each month
+    the line is fitted on all pairs of returns before that month. Those fits
+    need no second pass over the history: the sums that least squares uses are
+    taken per month and added up along the months.
+
+    Both coefficients are drawn towards zero as ``prior_pairs`` uneventful
+    pairs would do, so a young symbol starts with the naive forecast. Returns
+    are cut to ``widest`` either way, or one wrong price would rule the fit.
+    A close of 0 before a bar gives the naive forecast, too.
+    """
+    close = F.col("close_price").cast("double")
+    bars = facts.select("symbol", "date", F.trunc("date", "month").alias("month"), close.alias("close"), F.lag(close).over(_by_symbol()).alias("prev"))
+    cut = F.greatest(F.lit(-widest), F.least(F.lit(widest), F.try_divide(F.col("close") - F.col("prev"), F.col("prev"))))
+    bars = bars.withColumn("y", cut).withColumn("x", F.lag("y").over(_by_symbol())).where("prev is not null")
+
+    pair = F.col("x").isNotNull() & F.col("y").isNotNull()
+    terms = {"n": F.lit(1.0), "sx": F.col("x"), "sy": F.col("y"), "sxx": F.col("x") * F.col("x"), "sxy": F.col("x") * F.col("y")}
+    monthly = bars.groupBy("symbol", "month").agg(*[F.sum(F.when(pair, term)).alias(name) for name, term in terms.items()])
+    earlier = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    sums = monthly.select("symbol", "month", *[F.coalesce(F.sum(name).over(earlier), F.lit(0.0)).alias(name) for name in terms])
+    n = F.col("n") + prior_pairs
+    spread = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    b = F.coalesce(F.try_divide(F.col("sxy") - F.col("sx") * F.col("sy") / n, spread), F.lit(0.0)) * F.col("n") / n
+    fits = sums.select("symbol", "month", b.alias("b"), ((F.col("sy") - b * F.col("sx")) / n).alias("a"))
+
+    move = F.greatest(F.lit(-widest), F.least(F.lit(widest), F.col("a") + F.col("b") * F.coalesce("x", F.lit(0.0))))
+    forecasts = bars.join(fits, ["symbol", "month"]).withColumn("forecast", F.col("prev") * (1 + move))
+    errors = forecasts.groupBy("symbol", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("close") - F.col("prev"))).alias("naive_mae"),
+        F.avg(F.abs(F.col("close") - F.col("forecast"))).alias("model_mae"),
+    )
+    return errors.withColumn("retrain", F.col("model_mae") > F.col("naive_mae"))
+
+
 def volume_distribution_drift(
     facts: DataFrame, recent_days: int = 60, bins: int = 10, threshold: float = 0.2, accuracy: int = 10000
 ) -> DataFrame:

@@ -58,10 +58,11 @@ def provider_window(plan: DataFrame) -> DataFrame:
 def range_scan(provider_bars: DataFrame, plan: DataFrame) -> DataFrame:
     """Provider bars of the planned symbols inside each symbol's own inclusive range.
 
-    The plan has one row per symbol, so the join adds no rows; Spark chooses
-    a broadcast when the plan is small and a shuffle join otherwise.
+    A symbol that the universe lists twice counts once, so the join adds no
+    rows; Spark chooses a broadcast when the plan is small and a shuffle join
+    otherwise.
     """
-    ranges = plan.where(~F.col("skip")).select("symbol", "start", "end")
+    ranges = plan.where(~F.col("skip")).select("symbol", "start", "end").distinct()
     joined = provider_bars.join(ranges, "symbol")
     return joined.where(F.col("date").between(F.col("start"), F.col("end"))).select(*FACT_COLUMNS_NO_YEAR)
 

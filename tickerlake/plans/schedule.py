@@ -36,7 +36,7 @@ from tickerlake.functions.bars import market_class
 from tickerlake.functions.dates import BACKFILL_START
 from tickerlake.operators import load
 from tickerlake.plans.loads import run_daily_increment
-from tickerlake.schemas import TICKER_COLUMNS
+from tickerlake.schemas import FACT_COLUMNS, TICKER_COLUMNS
 
 RUN_HOUR = 18
 
@@ -86,22 +86,14 @@ def key_versions(deliveries: DataFrame) -> DataFrame:
         F.max(F.struct(*vals)).alias("hi"), F.min(F.struct(*vals)).alias("lo")
     )
     return per.select(
-        "symbol", "date", "fetched_at", "delivery_id", F.col("hi.volume").alias("volume"), (F.col("hi") != F.col("lo")).alias("is_dup")
+        "symbol", "date", "fetched_at", "delivery_id", *[F.col(f"hi.{c}").alias(c) for c in vals], (F.col("hi") != F.col("lo")).alias("is_dup")
     )
 
 
-def catchup_dimension(
-    deliveries: DataFrame,
-    universe: DataFrame,
-    stored_facts: DataFrame,
-    stored_dim: DataFrame,
-    first_day: dt.date,
-    last_day: dt.date,
+def loaded_bars(
+    deliveries: DataFrame, universe: DataFrame, stored_facts: DataFrame, first_day: dt.date, last_day: dt.date
 ) -> DataFrame:
-    """The ticker dimension after every scheduled run from ``first_day`` to ``last_day``.
-
-    ``stored_facts`` and ``stored_dim`` are the state before the first run.
-    """
+    """The bars that the scheduled runs add to ``stored_facts``, each as its run saw it, with its ``run_day``."""
     known = universe.where(F.col("symbol").isNotNull()).select("symbol").distinct()
     versions = key_versions(deliveries).join(known, "symbol", "left_semi")
     by_key = Window.partitionBy("symbol", "date").orderBy("fetched_at", "delivery_id")
@@ -112,17 +104,39 @@ def catchup_dimension(
         (F.col("run_day") <= F.lit(last_day))
         & (F.col("_next").isNull() | (_run_ts(F.col("run_day")) < F.col("_next")))
     )
-    eligible = windows.groupBy("symbol", "date").agg(
-        F.min_by(F.struct("run_day", "volume"), F.col("run_day")).alias("e")
-    ).select("symbol", "date", F.col("e.run_day").alias("run_day"), F.col("e.volume").alias("volume"))
+    first = F.min_by(F.struct("run_day", *load.VALUE_COLUMNS), F.col("run_day")).alias("e")
+    eligible = windows.groupBy("symbol", "date").agg(first).select("symbol", "date", "e.*")
 
     cursor0 = stored_facts.groupBy("symbol").agg(F.max("date").alias("_c0"))
     by_run = Window.partitionBy("symbol").orderBy(F.unix_date("run_day")).rangeBetween(Window.unboundedPreceding, -1)
     e = eligible.join(cursor0, "symbol", "left").withColumn("_before", F.max("date").over(by_run))
     never = F.lit(BACKFILL_START - dt.timedelta(days=1))
     cursor = F.greatest(F.coalesce("_c0", never), F.coalesce("_before", never))
-    loaded = e.where(F.col("date") > cursor)
+    return e.where(F.col("date") > cursor).drop("_c0", "_before")
+
+
+def catchup_facts(
+    deliveries: DataFrame, universe: DataFrame, stored_facts: DataFrame, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """The fact table after every scheduled run from ``first_day`` to ``last_day``."""
+    added = load.fact_columns(loaded_bars(deliveries, universe, stored_facts, first_day, last_day))
+    return stored_facts.select(*FACT_COLUMNS).unionByName(added.select(*FACT_COLUMNS))
 
+
+def catchup_dimension(
+    deliveries: DataFrame,
+    universe: DataFrame,
+    stored_facts: DataFrame,
+    stored_dim: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+) -> DataFrame:
+    """The ticker dimension after every scheduled run from ``first_day`` to ``last_day``.
+
+    ``stored_facts`` and ``stored_dim`` are the state before the first run.
+    """
+    loaded = loaded_bars(deliveries, universe, stored_facts, first_day, last_day)
+    cursor0 = stored_facts.groupBy("symbol").agg(F.max("date").alias("_c0"))
     runs = loaded.groupBy("symbol", "run_day").agg(
         F.min("date").alias("first"),
         F.max("date").alias("last"),

@@ -82,6 +82,10 @@ class Warehouse:
                 return None
             raise
 
+    def exists(self, name: str) -> bool:
+        """Whether a table was created, even without rows."""
+        return self._read(name, StructType([])) is not None
+
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
@@ -230,11 +234,13 @@ class Warehouse:
         done = self.spark.createDataFrame([(1,)], "done long")
         done.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", "complete"))
 
-    def append_metrics(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path("metrics", name))
+    def write_metrics(self, name: str, df: DataFrame, run_label: str) -> None:
+        """Add one run's metrics to a metrics table; repeating the run replaces them."""
+        df.write.mode("overwrite").parquet(self.path("metrics", name, f"run={run_label}"))
 
-    def metrics(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("metrics", name))
+    def metrics(self, name: str, run_label: str | None = None) -> DataFrame:
+        """One run's metrics, or those of all runs with their label as ``run``."""
+        return self.spark.read.parquet(self.path("metrics", name, *([f"run={run_label}"] if run_label else [])))
 
     # Creation --------------------------------------------------------------
 
