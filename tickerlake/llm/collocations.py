@@ -27,9 +27,9 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORD_SEPARATORS = _fold_table(lambda b: b in b" \t" + _BREAKS)
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 # A task hands its counts on when it holds this many windows.
-TALLY_WINDOWS = 1 << 21
+TALLY_WINDOWS = 1 << 19
 # A filter of windows has 16 bits for each that passed, within these bounds (in bits, as powers of two).
 LEAST_FILTER, LARGEST_FILTER = 16, 29
 
@@ -84,6 +84,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
     for batch in batches:
         for a, b in slices(batch.column(1), SLICE_BYTES):
             yield _Slice(batch.column(1).slice(a, b - a), batch.column(0).slice(a, b - a))
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def _frequent_windows(texts: DataFrame, find: Callable[[_Slice], list[np.ndarray]], least: int) -> WindowFilter:
