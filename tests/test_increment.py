@@ -106,7 +106,7 @@ def test_only_touched_years_are_rewritten(spark):
     landed_march = R.bar("NVDA", "2024-03-05", 1, 2, 1, 1.5, 10)
     run_full_load(spark, wh, R.deliveries(spark, landed + [landed_march]), u, R.ts("2024-06-04 00:00:00"))
     before = _year_files(wh)
-    years = write_fact_batch(wh, wh.facts(), batch)
+    years = write_fact_batch(wh, batch)
     after = _year_files(wh)
     assert years == [2024, 2025]
     assert after["year=2023"] == before["year=2023"]

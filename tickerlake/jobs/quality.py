@@ -162,7 +162,7 @@ FROM fitting WHERE o < 0 OR v < 0
 CHECK_PRIMARY_KEY_SQL = _CAST_ROWS_CTE + """
 SELECT 'fact_ohlcv' AS table_name, delivery_id, symbol || '|' || strftime(date, '%Y-%m-%d') AS key_text,
        count(DISTINCT (o, h, l, c, v)) AS copies
-FROM cast_rows GROUP BY delivery_id, symbol, date HAVING count(DISTINCT (o, h, l, c, v)) >= 2
+FROM cast_rows WHERE symbol IS NOT NULL GROUP BY delivery_id, symbol, date HAVING count(DISTINCT (o, h, l, c, v)) >= 2
 UNION ALL
 SELECT 'ticker_universe', CAST(NULL AS BIGINT), symbol, count(*) FROM ticker_universe GROUP BY symbol HAVING count(*) > 1
 """
@@ -206,7 +206,7 @@ SELECT symbol, findings FROM found WHERE len(findings) > 0
 """
 
 BAR_REVISION_HISTORY_SQL = _CAST_ROWS_CTE + """,
-versions AS (SELECT DISTINCT symbol, date, delivery_id, fetched_at, o, h, l, c, v FROM fitting),
+versions AS (SELECT DISTINCT symbol, date, delivery_id, fetched_at, o, h, l, c, v FROM fitting WHERE symbol IS NOT NULL),
 multi AS (SELECT *, count(*) OVER (PARTITION BY symbol, date) AS n FROM versions),
 ranked AS (
   SELECT *, row_number() OVER w AS version, lag(c) OVER w AS prev_c, lag(v) OVER w AS prev_v

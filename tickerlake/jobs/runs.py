@@ -107,7 +107,7 @@ def fact_year_partition_write(spark: SparkSession, root: str, as_of: dt.date = c
     """The fact table read back after writing one run's batch into its year partitions."""
     wh = stored_warehouse(spark, root, "year-partitions")
     batch = _batch(spark, root, as_of).checkpoint(eager=True)
-    write_fact_batch(wh, wh.facts(), batch)
+    write_fact_batch(wh, batch)
     return wh.facts().select("symbol", "date", "close_price", "volume", "year")
 
 

@@ -49,8 +49,11 @@ def check_non_negative(casted_bars: DataFrame) -> DataFrame:
 
 
 def check_primary_key(casted_with_delivery: DataFrame, universe: DataFrame) -> DataFrame:
-    """Keys occurring with different values within one response, and repeated universe symbols."""
-    versions = casted_with_delivery.groupBy("delivery_id", "symbol", "date").agg(
+    """Keys occurring with different values within one response, and repeated universe symbols.
+
+    Rows without a symbol have no key and are left out.
+    """
+    versions = casted_with_delivery.where("symbol is not null").groupBy("delivery_id", "symbol", "date").agg(
         F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("copies")
     )
     bars = versions.where(F.col("copies") >= 2).select(
@@ -219,8 +222,8 @@ def distinct_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def bar_revision_history(deliveries: DataFrame) -> DataFrame:
-    """Every version of bars delivered in more than one version, in fetch order."""
-    v = distinct_versions(deliveries)
+    """Every version of bars delivered in more than one version, in fetch order; rows without a symbol are no bars."""
+    v = distinct_versions(deliveries).where("symbol is not null")
     key = Window.partitionBy("symbol", "date")
     order = key.orderBy("fetched_at", "delivery_id", *VALUE_COLUMNS)
     ranked = v.withColumn("_n", F.count(F.lit(1)).over(key)).where(F.col("_n") >= 2)

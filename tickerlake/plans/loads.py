@@ -11,6 +11,8 @@ computes the same batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def together(*writes: Callable[[], None]) -> None:
+    """Run independent writes at the same time, so that small ones do not wait for each other; raises the first error."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
+
+
 def run_full_load(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -48,25 +57,28 @@ def run_full_load(
     Seeds the default calendar and extends it through the last loaded bar,
     writes ``dim_tickers`` before the facts, writes facts partitioned by year,
     writes the quarantined rows with their rule, and a coverage report.
-    Also stores what later upserts of single responses need to know about each
-    bar. Domain failures (names over 100 or markets over 20 characters) are
+    What later upserts of single responses need to know about each bar is stored
+    first; all other tables are derived from it. Domain failures (names over 100 or markets over 20 characters) are
     reported and the rows are kept.
     """
     version = version_of(run_ts)
     label = str(version)
     classified = load.classify_rows(deliveries)
-    state = _checkpoint(bar_state.key_state(classified))
-    keys = bar_state.state_keys(state)
+    state = bar_state.key_state(classified)
+    warehouse.write_bar_state(state, replace_all=True)
+    keys = bar_state.state_keys(warehouse.bar_state(state.schema))
     facts = load.facts_from_keys(keys, universe)
-    rejected = load.quarantine(classified, keys, universe)
     tickers = load.ticker_dimension(facts, universe, run_ts)
-    warehouse.write_calendar(calendar_through_last_bar(spark, facts), version)
-    warehouse.write_tickers(tickers, version)
+    together(
+        lambda: warehouse.write_calendar(calendar_through_last_bar(spark, facts), version),
+        lambda: warehouse.write_tickers(tickers, version),
+    )
     warehouse.write_facts(facts, replace_all=True)
-    warehouse.write_bar_state(state, replace_all=True)
-    warehouse.write_quarantine(rejected, label)
-    warehouse.write_report("coverage", analytics.coverage_stats(facts), label)
-    warehouse.write_report("domain_failures", quality.ticker_domain(tickers), label)
+    together(
+        lambda: warehouse.write_quarantine(load.quarantine(classified, keys, universe), label),
+        lambda: warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label),
+        lambda: warehouse.write_report("domain_failures", quality.ticker_domain(warehouse.tickers()), label),
+    )
     return FullLoadOutcome(warehouse, label, warehouse.report("domain_failures", label))
 
 
@@ -119,13 +131,14 @@ def run_daily_increment(
     batch, tickers, calendar, report = (
         warehouse.staged(name, label) for name in ("batch", "tickers", "calendar", "report")
     )
-    warehouse.write_calendar(calendar, version)
-    warehouse.write_tickers(tickers, version)
+    together(lambda: warehouse.write_calendar(calendar, version), lambda: warehouse.write_tickers(tickers, version))
     if stop_after_dimension:
         return RunOutcome(warehouse, label, batch, report, completed=False)
-    write_fact_batch(warehouse, warehouse.facts(), batch)
-    warehouse.write_report("load_report", report, label)
-    warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label)
+    write_fact_batch(warehouse, batch)
+    together(
+        lambda: warehouse.write_report("load_report", report, label),
+        lambda: warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label),
+    )
     return RunOutcome(warehouse, label, batch, report, completed=True)
 
 
@@ -135,7 +148,8 @@ def _stage_run(spark, warehouse, provider_bars, universe, as_of, run_ts, lookbac
     stored = warehouse.facts()
     stored_dim = warehouse.tickers(below=version)
     plan = incremental.fetch_plan(universe, stored, as_of, lookback_days=lookback_days)
-    batch = _checkpoint(incremental.range_scan(provider_bars, plan))
+    warehouse.stage_table(str(version), "batch", incremental.range_scan(provider_bars, plan))
+    batch = warehouse.staged_table(str(version), "batch")
     merge.require_unique(batch, ["symbol", "date"])
     require_storable(batch)
     summary = load.batch_summary(batch)
@@ -149,8 +163,11 @@ def _stage_run(spark, warehouse, provider_bars, universe, as_of, run_ts, lookbac
     tickers = merge.ticker_upsert(stored_dim, new_rows, run_ts)
     report = incremental.load_report(plan, summary)
     calendar = extend_calendar(spark, warehouse.calendar(below=version + 1), as_of)
-    tables = {"batch": batch, "tickers": tickers, "calendar": calendar, "report": report}
-    warehouse.stage(str(version), tables)
+    together(*(
+        lambda name=name, df=df: warehouse.stage_table(str(version), name, df)
+        for name, df in {"tickers": tickers, "calendar": calendar, "report": report}.items()
+    ))
+    warehouse.stage(str(version), {})
 
 
 def require_storable(batch: DataFrame) -> None:
@@ -163,13 +180,11 @@ def require_storable(batch: DataFrame) -> None:
         raise ValueError(f"the bar of {bad['symbol']} on {bad['date']} has a missing or negative value; nothing was written")
 
 
-def write_fact_batch(warehouse: Warehouse, stored: DataFrame, batch: DataFrame) -> list[int]:
+def write_fact_batch(warehouse: Warehouse, batch: DataFrame) -> list[int]:
     """Upsert a batch into the fact table, rewriting only the (year, month) folders it touches.
 
     The touched periods (at most twelve per year) are collected to prune the
-    read of the stored table to those folders. ``stored`` is unused by the
-    write itself and kept for callers that pass the table they planned from.
-    Returns the years touched.
+    read of the stored table to those folders. Returns the years touched.
     """
     periods = periods_of(batch)
     if not periods:

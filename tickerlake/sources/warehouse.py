@@ -225,12 +225,19 @@ class Warehouse:
         done = self._read(join_path("runs", f"run={run_label}", "complete"), StructType([StructField("done", LongType())]))
         if done is None or done.isEmpty():
             return None
+        return self.staged_table(run_label, name)
+
+    def staged_table(self, run_label: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path("runs", f"run={run_label}", name))
 
+    def stage_table(self, run_label: str, name: str, df: DataFrame) -> None:
+        """Store one of the tables that a run is about to write."""
+        df.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", name))
+
     def stage(self, run_label: str, tables: dict[str, DataFrame]) -> None:
-        """Store what a run is about to write; complete only once every table is."""
+        """Store the tables that a run still has to, and mark all of them complete."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", name))
+            self.stage_table(run_label, name, df)
         done = self.spark.createDataFrame([(1,)], "done long")
         done.write.mode("overwrite").parquet(self.path("runs", f"run={run_label}", "complete"))
 
