@@ -5,12 +5,16 @@ All texts are made up; odd rows (null, empty, repeated, very long) are among the
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -259,23 +263,33 @@ def test_repeated_texts_count_once_in_the_language_sample(spark, monkeypatch):
     assert len(set(drawn)) == len(drawn) and 60 < len(drawn) < 140
 
 
-def test_segmentations_are_summed():
-    pieces = language_id.Pieces(tokenizer_path("piece_bpe_32k.model"))
-    import pyarrow as pa
-
-    words = language_id.split_words(pa.array(["there"]), language_id.ALPHANUMERIC)
-    piece, size, _ = pieces.lattice(words, np.array([0]))
-    chance = np.random.default_rng(1).random(pieces.size)
-
-    def total(end):
-        if not end:
-            return 1.0
-        return sum(total(end - k - 1) * chance[p] for k, p in enumerate(piece[end, :, 0]) if p >= 0)
-
-    assert np.isclose(language_id._forward(piece, chance[:, None])[size[0], 0, 0], total(int(size[0])))
-    counts = language_id.expected_counts(piece, size, chance, np.array([1.0]))
-    lengths = {int(p): k + 1 for end in piece for k, (p,) in enumerate(end) if p >= 0}
-    assert np.isclose(sum(counts[p] * n for p, n in lengths.items()), size[0])
+@pytest.mark.parametrize("word", ["there", "internationalisation", "x" * 31, "überinternational" * 9, "日本語の文章" * 20])
+def test_all_segmentations_are_summed(word):
+    path = tokenizer_path("piece_bpe_32k.model")
+    pieces = language_id.Pieces(path)
+    words = language_id.split_words(pa.array(["a", word, "zz"]), language_id.ALPHANUMERIC)
+    piece, size = pieces.lattice(words, np.arange(3))
+    chance = np.random.default_rng(1).random(pieces.size) / 50
+
+    # A plain recursion over the vocabulary's own list of pieces, in exact numbers.
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    known = {model.id_to_piece(k) for k in range(model.get_piece_size()) if not model.is_byte(k)}
+    raw = b"\1" + word.encode()
+    totals = [Fraction(1)]
+    for end in range(1, len(raw) + 1):
+        totals.append(Fraction(0))
+        for start in range(max(0, end - 60), end):
+            part = raw[start:end]
+            text = part.replace(b"\1", "▁".encode()).decode(errors="ignore")
+            if len(part) == 1 or (text in known and text.replace("▁", "\1").encode() == part):
+                at = int(pieces._find(np.array([pieces._key(part)], np.uint64))[0])
+                totals[end] += totals[start] * Fraction(float(chance[at]))
+    total, scale = language_id._forward(piece, chance[:, None])
+    wanted = math.log(totals[-1].numerator) - math.log(totals[-1].denominator)
+    assert size[1] == len(raw) and np.isclose(np.log(total[size[1], 1, 0]) + scale[size[1], 1, 0], wanted)
+    counts = language_id.expected_counts(piece, size, chance, np.array([0.0, 1.0, 0.0]))
+    lengths = {int(p): k + 1 for end in piece for k, row in enumerate(end) for p in row if p >= 0}
+    assert np.isclose(sum(counts[p] * n for p, n in lengths.items()), size[1])
 
 
 def test_language_model_beats_counts_on_held_out_texts(spark, docs):

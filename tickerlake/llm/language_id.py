@@ -25,8 +25,7 @@ from tickerlake.session import ship_package
 
 UNKNOWN = "und"
 _WORD_START = 1
-_MAX_PIECE = 12
-_MAX_WORD = 32  # bytes; longer words are scored in parts of this length
+_RESCALED = 32  # after so many bytes of a word its running sums are scaled up again, so that none vanishes
 _SMOOTHING = 0.1
 # A text is foreign to a language if a character costs it this many times what
 # it costs the language's own texts, and the excess is more than a few odd
@@ -34,7 +33,8 @@ _SMOOTHING = 0.1
 _FOREIGN_COST = 1.75
 _ODD_WORDS = 200.0  # in nats; a key of 40 random digits and letters has up to 150
 _TABLE_BITS = 19
-_BLOCK = 4096  # words of similar length are worked on together
+# Words of similar length are worked on together: at most so many, with so many bytes.
+_BLOCK, _BLOCK_BYTES = 4096, 1 << 17
 
 
 class Pieces:
@@ -49,11 +49,11 @@ class Pieces:
             piece = model.id_to_piece(k)
             raw = piece.lstrip("▁").encode()
             folded = ALPHANUMERIC[np.frombuffer(raw, np.uint8)].tobytes()
-            if folded == raw and len(raw) < _MAX_PIECE and not piece.startswith("▁▁"):
+            if folded == raw and not piece.startswith("▁▁"):
                 found.add(bytes([_WORD_START]) * piece.startswith("▁") + raw)
         found.discard(b"")
         keys = np.array([self._key(piece) for piece in sorted(found)], np.uint64)
-        self.size = len(keys)
+        self.size, self.longest = len(keys), max(map(len, found))
         self.characters = np.array([sum(byte & 0xC0 != 0x80 for byte in piece) for piece in sorted(found)])
         # Direct lookup by some bits of the key; pieces that collide go to the next table.
         self._tables, left = [], np.arange(self.size)
@@ -83,62 +83,80 @@ class Pieces:
             value = (value * 0x100000001B3 + byte + 1) % (1 << 64)
         return value
 
-    def lattice(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pieces of some words: ``piece[end, length - 1, word]``, -1 where there is none.
-
-        Also returns each part's length and the word it belongs to; long words have several parts.
-        """
-        lengths = words.end[at] - words.start[at] + 1
-        parts = -(-lengths // _MAX_WORD)
-        owner = np.repeat(np.arange(len(at)), parts)
-        part = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-        begin = words.start[at][owner] - 1 + part * _MAX_WORD
-        size = np.minimum(lengths[owner] - part * _MAX_WORD, _MAX_WORD)
+    def lattice(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces of some words: ``piece[end, length - 1, word]``, -1 where there is none; and each word's size."""
+        size = words.end[at] - words.start[at] + 1
         width = int(size.max(initial=0))
-        text = words.data[np.clip(begin + np.arange(width)[:, None], 0, len(words.data) - 1)].astype(np.uint64)
-        text[:1, part == 0] = _WORD_START
-        piece = np.full((width + 1, _MAX_PIECE, len(owner)), -1, np.int32)
+        places = words.start[at] - 1 + np.arange(width)[:, None]
+        text = words.data[np.clip(places, 0, len(words.data) - 1)].astype(np.uint64)
+        text[:1] = _WORD_START
+        longest = min(self.longest, width)
+        piece = np.full((width + 1, longest, len(at)), -1, np.int32)
         key = np.zeros_like(text)
-        for length in range(1, min(_MAX_PIECE, width) + 1):
+        for length in range(1, longest + 1):
             # key[s] covers the bytes from s on; extend it by one byte.
             key = key[: width - length + 1] * np.uint64(0x100000001B3) + text[length - 1 :] + np.uint64(1)
             inside = np.arange(length, width + 1)[:, None] <= size
             piece[length:, length - 1] = np.where(inside, self._find(key), -1)
-        return piece, size, owner
+        return piece, size
 
 
 def _blocks(words: Words, at: np.ndarray) -> Iterator[np.ndarray]:
-    """Indices into ``at`` in blocks of words of similar length."""
-    order = np.argsort(words.end[at] - words.start[at], kind="stable")
-    yield from (order[low : low + _BLOCK] for low in range(0, len(order), _BLOCK))
-
-
-def _forward(piece: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """``total[end, word]``: the chance of the first bytes, summed over their segmentations."""
+    """Indices into ``at`` in blocks of words of similar length; a very long word is a block of its own."""
+    sizes = words.end[at] - words.start[at] + 1
+    order = np.argsort(sizes, kind="stable")
+    low = 0
+    while low < len(order):
+        count = min(_BLOCK, len(order) - low)
+        while count > 1 and count * sizes[order[low + count - 1]] > _BLOCK_BYTES:
+            count = max(1, min(count - 1, int(_BLOCK_BYTES // sizes[order[low + count - 1]])))
+        yield order[low : low + count]
+        low += count
+
+
+def _forward(piece: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of the first bytes of each word, summed over all their segmentations.
+
+    Returns ``total[end, word, language]`` and ``scale`` of the same shape: the
+    chance is total * exp(scale).
+    """
     ends, longest, words = piece.shape
-    total = np.zeros((ends, words, chance.shape[1]))
+    total, scale = (np.zeros((ends, words, chance.shape[1])) for _ in range(2))
     total[0] = 1
+    used = (piece >= 0).any(axis=2)
     for end in range(1, ends):
-        for length in range(1, min(end, longest) + 1):
+        if end % _RESCALED == 0:
+            # All ends that a piece can still start from move to a new scale.
+            recent = slice(max(0, end - longest), end)
+            top = total[recent].max(axis=0)
+            top[top == 0] = 1  # the word has ended long before
+            total[recent] /= top
+            scale[recent] += np.log(top)
+        scale[end] = scale[end - 1]
+        for length in np.flatnonzero(used[end]) + 1:
             there = np.flatnonzero(piece[end, length - 1] >= 0)
-            if len(there):
-                total[end, there] += total[end - length, there] * chance[piece[end, length - 1, there]]
-    return total
+            total[end, there] += total[end - length, there] * chance[piece[end, length - 1, there]]
+    return total, scale
 
 
 def expected_counts(piece: np.ndarray, size: np.ndarray, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
     """How often each piece is expected in words seen ``times`` times."""
     ends, longest, words = piece.shape
-    before = _forward(piece, chance[:, None])[:, :, 0]
+    before, scale = (values[:, :, 0] for values in _forward(piece, chance[:, None]))
     after = np.zeros((ends, words))
     after[size, np.arange(words)] = times / before[size, np.arange(words)]
+    used_at = (piece >= 0).any(axis=2)
     found, shares = [], []
     for start in range(ends - 2, -1, -1):
         for length in range(1, min(ends - 1 - start, longest) + 1):
             end = start + length
+            if not used_at[end, length - 1]:
+                continue
             there = np.flatnonzero(piece[end, length - 1] >= 0)
             used = piece[end, length - 1, there]
             share = chance[used] * after[end, there]
+            if ends > _RESCALED:
+                share *= np.exp(scale[start, there] - scale[end, there])
             after[start, there] += share
             found.append(used)
             shares.append(share * before[start, there])
@@ -178,8 +196,8 @@ def train(
                         words = split_words(texts.slice(a, b - a), ALPHANUMERIC)
                         _, at, times = np.unique(words.hash, return_index=True, return_counts=True)
                         for block in _blocks(words, at):
-                            piece, length, owner = pieces.lattice(words, at[block])
-                            found = expected_counts(piece, length, chances.get(lang, start), times[block][owner])
+                            piece, length = pieces.lattice(words, at[block])
+                            found = expected_counts(piece, length, chances.get(lang, start), times[block])
                             totals[lang] = totals.get(lang, 0) + found
             for lang, found in totals.items():
                 used = np.flatnonzero(found)
@@ -218,8 +236,9 @@ def identify(
         def log_chances(words: Words, at: np.ndarray) -> np.ndarray:
             out = np.zeros((len(at), len(names)))
             for block in _blocks(words, at):
-                piece, size, owner = pieces.lattice(words, at[block])
-                np.add.at(out, block[owner], np.log(_forward(piece, table)[size, np.arange(len(size))]))
+                piece, size = pieces.lattice(words, at[block])
+                total, scale = (values[size, np.arange(len(size))] for values in _forward(piece, table))
+                out[block] = np.log(total) + scale
             return out
 
         cache = WordCache(log_chances, len(names))
