@@ -8,8 +8,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +90,14 @@ def test_leaks_match_a_window_search(spark, docs):
                 for k in range(len(words) - size + 1) if size else ():
                     hit |= set(range(k, k + size)) if tuple(words[k : k + size]) in windows else set()
             assert (row.n_words, row.n_hit) == (len(words), len(hit))
+            assert {leak.item_id for leak in row.leaks} == {
+                str(item_id)
+                for item_id, text in items
+                if (item := _fold(text, ascii_separators)) and (size := min(10, len(item)))
+                and {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} & {tuple(words[k : k + size]) for k in range(len(words) - size + 1)}
+            }
             for leak in row.leaks:
+                assert int(leak.item_id) in dict(items)
                 part = _fold(row.text[leak.start : leak.end], ascii_separators)
                 assert part == words[leak.first_word : leak.last_word + 1]
     assert found[0].score == "mine"
@@ -172,6 +181,37 @@ def test_token_counts_equal_a_unigram_tokenizer(docs):
     assert ties.count("ab") == (1, -2.0)
 
 
+def test_transfers_move_the_fewest_bytes():
+    rng = random.Random(7)
+    for _ in range(60):
+        sizes = {name: rng.randint(0, 20) for name in "abcd"[: rng.randint(1, 4)]}
+        capacities = [rng.randint(1, 15) for _ in range(rng.randint(1, 4))]
+        capacities[0] += max(0, sum(sizes.values()) - sum(capacities))
+        flows = resharding.plan_transfers(sizes, capacities)
+        assert all(sum(f for old, _, f in flows if old == name) == size for name, size in sizes.items())
+        assert all(sum(f for _, to, f in flows if to == k) <= room for k, room in enumerate(capacities))
+        # Every old shard may live on as one new one; what it keeps there is not moved.
+        places = [*range(len(capacities)), *[None] * len(sizes)]
+        best = max(
+            sum(min(size, capacities[k]) for size, k in zip(sizes.values(), chosen) if k is not None)
+            for chosen in permutations(places, len(sizes))
+        )
+        kept = max(
+            sum(sum(f for old, to, f in flows if (old, to) == pair) for pair in zip(sizes, chosen))
+            for chosen in permutations(places, len(sizes))
+        )
+        assert kept == best
+
+
+def test_many_old_files_are_planned_quickly():
+    sizes = {f"file-{k}": 1000 + k % 7 for k in range(50_000)}
+    began, room = time.monotonic(), {}
+    for old, to, flow in resharding.plan_transfers(sizes, [sum(sizes.values()) // 4000 + 1] * 4000):
+        room.setdefault(old, {})[to] = flow
+    rows = resharding.share_out(room, sizes, 0)
+    assert len({row[0] for row in rows}) == len(sizes) and time.monotonic() - began < 10
+
+
 def test_resharding_evens_out_bytes_and_moves_the_least(spark, docs):
     assert resharding.plan_transfers({"x": 10, "y": 2}, [6, 6]) == [("x", 0, 6), ("y", 1, 2), ("x", 1, 4)]
     short = docs.where("length(text) < 1000 or text is null")

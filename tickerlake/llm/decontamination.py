@@ -1,13 +1,13 @@
 """Find passages of benchmark items inside documents.
 
-One Aho-Corasick automaton holds every window of consecutive words of the
-normalised questions and answers. Each document is scanned once, and matches
+One Aho-Corasick automaton over word numbers holds every window of consecutive
+words of the normalised questions and answers. Each document is scanned once, and matches
 are mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,33 +28,40 @@ LEAK = T.StructType(
         T.StructField("item_id", T.StringType()),
     ]
 )
-_SPACE = 32
-
-
-def _joined(words: Words) -> tuple[str, np.ndarray]:
-    """All words of a slice with one space around each, and the place of each word's end."""
-    lengths = words.end - words.start
-    ends = np.cumsum(lengths + 1)
-    out = np.full(int(ends[-1]) + 1 if len(ends) else 1, _SPACE, np.uint8)
-    source = np.flatnonzero(words.data)
-    out[source + np.repeat(ends - lengths - words.start, lengths)] = words.data[source]
-    return out.tobytes().decode("latin-1"), ends
-
-
-def benchmark_windows(texts: list[str | None], window: int) -> dict[str, tuple[int, list[int]]]:
-    """Each distinct window's text, with its number of words and the items that have it."""
-    found: dict[str, tuple[int, list[int]]] = {}
-    words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
-    joined, ends = _joined(words)
-    begins = np.concatenate([[0], ends])
-    for item in range(len(texts)):
-        low, high = int(words.first[item]), int(words.first[item + 1])
-        size = min(window, high - low)
-        for first in range(low, high - size + 1) if size else ():
-            items = found.setdefault(joined[begins[first] : begins[first + size] + 1], (size, []))[1]
-            if not items or items[-1] != item:
-                items.append(item)
-    return found
+# Words of a benchmark are numbered from 1; all others are 0 and end any match.
+_OTHER = 0
+
+
+class WindowIndex:
+    """The word windows of some items, ready for an automaton over word numbers."""
+
+    def __init__(self, texts: list[str | None], window: int):
+        words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
+        self._known = np.unique(words.hash)
+        numbers = self.numbers(words)
+        self.windows: dict[tuple[int, ...], list[int]] = {}
+        for item in range(len(texts)):
+            own = numbers[words.first[item] : words.first[item + 1]]
+            size = min(window, len(own))
+            for first in range(len(own) - size + 1) if size else ():
+                items = self.windows.setdefault(own[first : first + size], [])
+                if not items or items[-1] != item:
+                    items.append(item)
+
+    def numbers(self, words: Words) -> tuple[int, ...]:
+        """The number of every word."""
+        if not len(self._known):
+            return (_OTHER,) * len(words.hash)
+        at = np.minimum(np.searchsorted(self._known, words.hash), len(self._known) - 1)
+        return tuple(np.where(self._known[at] == words.hash, at + 1, _OTHER).tolist())
+
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every window; values are its number of words and the items that have it."""
+        out = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for window, items in self.windows.items():
+            out.add_word(window, (len(window), items))
+        out.make_automaton()
+        return out
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str | None]]]:
@@ -77,7 +84,7 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     keep: list[str] | None = None,
-    block_chars: int = 32 << 20,
+    block_chars: int = 1 << 20,
 ) -> DataFrame:
     """Append ``n_words`` and ``leaks`` to every document.
 
@@ -88,7 +95,8 @@ def find_leaks(
     original text (end exclusive) and the item's id as text.
 
     Items are read in blocks of about ``block_chars`` characters with one
-    automaton each, so a benchmark of any size works; usual ones fit the first.
+    automaton each, of at most about 200 MB, so a benchmark of any size works;
+    usual ones fit the first few.
 
     Null and empty texts have no words and no leaks, as have items without
     words. Repeated documents give equal rows, items with equal texts are all
@@ -115,21 +123,15 @@ def find_leaks(
 
 def _scan(docs, block, window, text_col, keep, part) -> DataFrame:
     spark: SparkSession = docs.sparkSession
-    shared = spark.sparkContext.broadcast(
-        ([item_id for item_id, _ in block], benchmark_windows([text for _, text in block], window))
-    )
+    shared = spark.sparkContext.broadcast(([item_id for item_id, _ in block], WindowIndex([text for _, text in block], window)))
 
     def start():
-        ids, windows = shared.value
-        automaton = ahocorasick.Automaton()
-        for text, value in windows.items():
-            automaton.add_word(text, value)
-        if windows:
-            automaton.make_automaton()
+        ids, index = shared.value
+        automaton = index.automaton() if index.windows else None
 
         def annotate(texts: pa.Array):
             words = split_words(texts, ALPHANUMERIC)
-            leaks = _leaks(texts, words, automaton, ids) if windows else [[]] * len(texts)
+            leaks = _leaks(texts, words, automaton.iter(index.numbers(words)), ids) if automaton and len(words.hash) else [[]] * len(texts)
             return [
                 pa.array(np.diff(words.first), pa.int64()),
                 pa.array(leaks, pa.list_(_arrow_leak())),
@@ -145,12 +147,10 @@ def _arrow_leak() -> pa.StructType:
     return pa.struct([(f.name, pa.string() if f.name == "item_id" else pa.int64()) for f in LEAK.fields])
 
 
-def _leaks(texts: pa.Array, words: Words, automaton, ids: list[str | None]) -> list[list[dict]]:
+def _leaks(texts: pa.Array, words: Words, matches: Iterable, ids: list[str | None]) -> list[list[dict]]:
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    joined, ends = _joined(words)
     spans: dict[tuple[int, int], list[list[int]]] = {}
-    for place, (size, items) in automaton.iter(joined):
-        last = int(np.searchsorted(ends, place))
+    for last, (size, items) in matches:
         first = last - size + 1
         row = int(words.row[last])
         if words.row[first] != row:

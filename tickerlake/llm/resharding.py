@@ -8,6 +8,8 @@ block of consecutive rows of an old shard.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,22 @@ def plan_transfers(sizes: dict[str, int], capacities: list[int]) -> list[tuple[s
     return [flow for flow in flows if flow[2]]
 
 
+def share_out(room: dict[str, dict[int, int]], sizes: dict[str, int], level: int) -> list[tuple[str, int, int, float, float]]:
+    """Cut ``sizes`` bytes of every old shard in proportion to the room that its blocks have left.
+
+    Rows of (old shard, level, new shard, first byte, end); the last block of an old shard has no end.
+    """
+    out = []
+    for old, blocks in room.items():
+        whole, at = sum(max(0, left) for left in blocks.values()), 0.0
+        for to, left in blocks.items():
+            end = at + sizes[old] * (max(0, left) / whole if whole else 1 / len(blocks))
+            out.append((old, level, to, at, end))
+            at = end
+        out[-1] = (*out[-1][:4], float("inf"))
+    return out
+
+
 def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rewrite documents into ``shards`` shards of near equal size and return them as read back.
 
@@ -67,7 +85,9 @@ def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard", id_col:
     sizes = {row[0]: row[1] for row in narrow.groupBy("__old").agg(F.sum("size")).collect()}
     total = sum(sizes.values())
     capacities = [total // shards + (k < total % shards) for k in range(shards)]
-    room = {(old, shard): size for old, shard, size in plan_transfers(sizes, capacities)}
+    room: dict[str, dict[int, int]] = {}  # bytes left in the blocks of each old shard
+    for old, to, flow in plan_transfers(sizes, capacities):
+        room.setdefault(old, {})[to] = flow
     limits = sorted({int(x) for x in narrow.approxQuantile("size", list(SIZE_QUANTILES), 0.01)}, reverse=True) if total else []
     level = sum((F.when(F.col("size") <= limit, 1).otherwise(0) for limit in limits), F.lit(0))
     narrow, docs = narrow.withColumn("__level", level), docs.withColumn("__level", level)
@@ -78,20 +98,12 @@ def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard", id_col:
     plan, spark = [], docs.sparkSession
     for step in range(len(limits) + 1):
         # The bytes of this size class are shared out in proportion to the room each block has left.
-        fresh = []
-        for old in sizes:
-            open_blocks = {shard: max(0, left) for (name, shard), left in room.items() if name == old}
-            whole, at = sum(open_blocks.values()), 0.0
-            for shard, left in open_blocks.items():
-                end = at + weights.get((old, step), 0) * (left / whole if whole else 1 / len(open_blocks))
-                fresh.append((old, step, shard, at, end))
-                at = end
-            fresh[-1] = (*fresh[-1][:4], float("inf"))
+        fresh = share_out(room, {old: weights.get((old, step), 0) for old in room}, step)
         plan += fresh
         if step < len(limits):
             placed = _place(narrow.where(F.col("__level") == step), lots, _frame(spark, fresh))
             for row in placed.groupBy("__old", "shard").agg(F.sum("size")).collect():
-                room[row[0], row[1]] -= row[2]
+                room[row[0]][row[1]] -= row[2]
     blocks = _frame(spark, plan)
     groups = ["shard", "__old", "__level", "__lot"]
     rows = _place(narrow, lots, blocks).groupBy(groups).agg(F.count("*").alias("n"))
@@ -100,9 +112,8 @@ def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard", id_col:
     placed = _place(docs, lots, blocks).join(rows, groups)
     own = Window.partitionBy("__old", "__level", "__lot", "shard").orderBy("__hash", "size")
     placed = placed.withColumn("slot", F.row_number().over(own) - 1 + F.col("ahead"))
-    sources = {shard: {old for old, to in room if to == shard} for shard in range(shards)}
-    targets = {old: {to for name, to in room if name == old} for old in sizes}
-    still = [shard for shard, names in sources.items() if len(names) == 1 and len(targets[next(iter(names))]) == 1]
+    sources = Counter(to for blocks in room.values() for to in blocks)
+    still = [to for blocks in room.values() if len(blocks) == 1 for to in blocks if sources[to] == 1]
     placed = placed.select(*kept, "size", "slot", "shard")
     folder = new_run_dir(spark, "shards")
     placed.where(~F.col("shard").isin(still)).write.partitionBy("shard").parquet(folder)
