@@ -346,3 +346,14 @@ def test_language_model_beats_counts_on_held_out_texts(spark, docs):
         assert np.isclose(row.base_score, base) and row.score < 0
     held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_scores_do_not_depend_on_how_blocks_are_merged(docs, monkeypatch):
+    flagged = docs.selectExpr("doc_id", "text", "doc_id % 5 = 2 as held_out")
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 10_000)
+    found = []
+    for together in (1000, 3):  # the word "long" and the end of a text are in most blocks
+        monkeypatch.setattr(language_model, "BLOCKS_TOGETHER", together)
+        found.append({r.doc_id: (r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 3)) for r in language_model.score_texts(flagged).collect()})
+    assert found[0] == found[1]
