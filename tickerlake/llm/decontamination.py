@@ -38,22 +38,38 @@ class WindowIndex:
     def __init__(self, texts: list[str | None], window: int):
         words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
         self._known = np.unique(words.hash)
-        numbers = self.numbers(words)
+        numbers = tuple(self._numbers(words).tolist())
         self.windows: dict[tuple[int, ...], list[int]] = {}
+        self._shortest = window
         for item in range(len(texts)):
             own = numbers[words.first[item] : words.first[item + 1]]
             size = min(window, len(own))
+            self._shortest = min(self._shortest, size or window)
             for first in range(len(own) - size + 1) if size else ():
                 items = self.windows.setdefault(own[first : first + size], [])
                 if not items or items[-1] != item:
                     items.append(item)
 
-    def numbers(self, words: Words) -> tuple[int, ...]:
+    def _numbers(self, words: Words) -> np.ndarray:
         """The number of every word."""
         if not len(self._known):
-            return (_OTHER,) * len(words.hash)
+            return np.full(len(words.hash), _OTHER)
         at = np.minimum(np.searchsorted(self._known, words.hash), len(self._known) - 1)
-        return tuple(np.where(self._known[at] == words.hash, at + 1, _OTHER).tolist())
+        return np.where(self._known[at] == words.hash, at + 1, _OTHER)
+
+    def matches(self, words: Words, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, tuple[int, list[int]]]]:
+        """The last word of every window found, and what the automaton says about it.
+
+        Only runs of benchmark words that are long enough for a window are searched.
+        """
+        numbers = np.concatenate([[_OTHER], self._numbers(words), [_OTHER]])
+        edges = np.flatnonzero(np.diff(numbers != _OTHER))
+        starts, ends = edges[::2], edges[1::2]
+        long = ends - starts >= self._shortest
+        starts, sizes = starts[long], ends[long] - starts[long] + 1  # each with the other word after it
+        place = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        for last, value in automaton.iter(tuple(numbers[place + 1].tolist())) if len(place) else ():
+            yield int(place[last]), value
 
     def automaton(self) -> ahocorasick.Automaton:
         """Finds every window; values are its number of words and the items that have it."""
@@ -131,7 +147,7 @@ def _scan(docs, block, window, text_col, keep, part) -> DataFrame:
 
         def annotate(texts: pa.Array):
             words = split_words(texts, ALPHANUMERIC)
-            leaks = _leaks(texts, words, automaton.iter(index.numbers(words)), ids) if automaton and len(words.hash) else [[]] * len(texts)
+            leaks = _leaks(texts, words, index.matches(words, automaton), ids) if automaton and len(words.hash) else [[]] * len(texts)
             return [
                 pa.array(np.diff(words.first), pa.int64()),
                 pa.array(leaks, pa.list_(_arrow_leak())),
