@@ -229,7 +229,7 @@ def fit(vectors: DataFrame, components: int = 32, vector_col: str = "vector") ->
     while (left := parts.count()) > 1:
         group = F.monotonically_increasing_id().alias("at")
         lots = parts.select("r", F.pmod(F.xxhash64(group), F.lit(-(-left // FAN_IN))).alias("lot"))
-        parts = write_once(lots.groupBy("lot").applyInArrow(lambda t: merge(t), "r binary"), "triangles")
+        parts = write_once(lots.groupBy("lot").applyInArrow(merge, "r binary"), "triangles")
     r = np.zeros((width, width))
     found = np.frombuffer(parts.first().r).reshape(-1, width)
     r[: len(found)] = found
