@@ -62,6 +62,9 @@ CASES = [
     (quality.delivery_quality_metrics, quality.DELIVERY_QUALITY_METRICS_SQL, 0.0),
     (analytics.daily_market_snapshot, analytics.DAILY_MARKET_SNAPSHOT_SQL, 0.0),
     (analytics.rolling_return_volatility, analytics.ROLLING_RETURN_VOLATILITY_SQL, 1e-9),
+    (analytics.correlated_symbols, analytics.CORRELATED_SYMBOLS_SQL, 1e-9),
+    (analytics.forecast_training_set, analytics.FORECAST_TRAINING_SET_SQL, 1e-9),
+    (runs.lookback_daily_run, runs.LOOKBACK_DAILY_RUN_SQL, 0.0),
     (analytics.sector_volume_leaders, analytics.SECTOR_VOLUME_LEADERS_SQL, 0.0),
     (quality.check_not_null, quality.CHECK_NOT_NULL_SQL, 0.0),
     (analytics.period_candles, analytics.PERIOD_CANDLES_SQL, 0.0),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs import common
 from tickerlake.jobs.lookups import bars_star_join
-from tickerlake.operators import analytics, sectors
+from tickerlake.operators import analytics, correlations, forecasts, sectors
 from tickerlake.sources import landing
 
 
@@ -65,6 +65,33 @@ def forecast_performance_tracking(spark: SparkSession, root: str, warehouse: str
     return wh.metrics("forecast_performance", run)
 
 
+def forecast_retraining_loop(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly errors of a next-close forecast that is retrained after each month that the naive one won.
+
+    Each run adds the errors and all model versions to metrics tables of the
+    warehouse in the given folder (a new one without it) and returns the errors.
+    """
+    wh, run = common.new_warehouse(spark, "forecast-retraining", warehouse), common.run_label()
+    found = forecasts.retrained_forecasts(common.facts(spark, root))
+    wh.write_metrics("forecast_models", found.models, run)
+    wh.write_metrics("forecast_errors", found.metrics, run)
+    return wh.metrics("forecast_errors", run)
+
+
+def forecast_training_set(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Examples for training a model of the next return, stored by part in the given or a new warehouse."""
+    wh, run = common.new_warehouse(spark, "forecast-examples", warehouse), common.run_label()
+    wh.write_examples("next_return", forecasts.training_examples(common.facts(spark, root)), run)
+    return wh.examples("next_return", run)
+
+
+def correlated_symbols(
+    spark: SparkSession, root: str, start: dt.date = common.SNAPSHOT_DAY, end: dt.date = common.AS_OF
+) -> DataFrame:
+    """Per symbol, the five whose daily returns moved most closely with its own between two dates."""
+    return correlations.correlated_symbols(daily_returns(spark, root), start, end)
+
+
 def moving_average_close(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and bar, the trailing 20- and 50-bar mean close."""
     return analytics.moving_average_close(common.facts(spark, root))
@@ -164,6 +191,34 @@ SELECT symbol, date, prev_date, CAST(close_price AS DOUBLE) / CAST(prev_close AS
   FROM facts) WHERE prev_date IS NOT NULL
 """
 
+CORRELATED_SYMBOLS_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+returns AS (
+  SELECT symbol, date, CAST(close_price AS DOUBLE) / lag(CAST(close_price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret
+  FROM facts),
+recent AS (SELECT * FROM returns WHERE ret IS NOT NULL AND date BETWEEN DATE '2026-01-01' AND DATE '2027-01-08'),
+pairs AS (
+  SELECT a.symbol, b.symbol AS other_symbol, round(corr(a.ret, b.ret), 6) AS correlation, count(*) AS common_days
+  FROM recent a JOIN recent b ON a.date = b.date AND a.symbol <> b.symbol
+  GROUP BY ALL HAVING count(*) >= 60 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret))
+SELECT symbol, CAST(row_number() OVER w AS INTEGER) AS position, other_symbol, correlation, common_days
+FROM pairs WINDOW w AS (PARTITION BY symbol ORDER BY correlation DESC, other_symbol) QUALIFY position <= 5
+"""
+
+FORECAST_TRAINING_SET_SQL = "WITH " + common.LOADED_FACTS_CTE + """,
+moves AS (
+  SELECT symbol, date, volume, CAST(close_price AS DOUBLE) AS c,
+         CAST(close_price AS DOUBLE) / lag(CAST(close_price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret
+  FROM facts),
+examples AS (
+  SELECT symbol, date, list(ret) OVER w AS returns, stddev_samp(ret) OVER w AS vol20, c / avg(c) OVER w AS close_to_ma20,
+         CASE WHEN sum(volume) OVER w > 0 THEN volume / avg(volume) OVER w END AS volume_to_mean20,
+         lead(date) OVER s AS target_date, lead(ret) OVER s AS target, count(ret) OVER w AS n
+  FROM moves
+  WINDOW s AS (PARTITION BY symbol ORDER BY date), w AS (PARTITION BY symbol ORDER BY date ROWS 19 PRECEDING))
+SELECT * EXCLUDE (n), CASE WHEN target_date < DATE '2025-01-01' THEN 'train' WHEN target_date < DATE '2026-01-01' THEN 'validation' ELSE 'test' END AS part
+FROM examples WHERE n = 20 AND target_date IS NOT NULL
+"""
+
 MOVING_AVERAGE_CLOSE_SQL = "WITH " + common.LOADED_FACTS_CTE + """
 SELECT symbol, date,
   CASE WHEN count(*) OVER w20 = 20 THEN CAST(avg(close_price) OVER w20 AS DOUBLE) END AS ma20,

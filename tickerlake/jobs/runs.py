@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.jobs import common
-from tickerlake.operators import load, merge
+from tickerlake.operators import load, lookback, merge
 from tickerlake.plans import incremental
 from tickerlake.plans.loads import run_daily_increment, run_full_load, write_fact_batch
 from tickerlake.schemas import FACT_COLUMNS, TICKER_COLUMNS
@@ -92,6 +92,17 @@ def bars_daily_increment(spark: SparkSession, root: str, as_of: dt.date = common
     return wh.facts()
 
 
+def lookback_daily_run(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
+    """What a daily run added and revised that also rereads the days in which bars usually still change."""
+    wh = stored_warehouse(spark, root, "lookback-run")
+    days = lookback.settling_days(common.deliveries(spark, root, fetched_before=common.STORED_BEFORE), wh.facts()).checkpoint()
+    u = common.universe(spark, root)
+    run = run_daily_increment(
+        spark, wh, common.facts(spark, root), u, as_of, common.increment_run_ts(as_of), lookback_days=days
+    )
+    return lookback.lookback_report(wh.staged("changes", run.run_label), days)
+
+
 def bars_increment_restart(spark: SparkSession, root: str, as_of: dt.date = common.AS_OF) -> DataFrame:
     """The ticker dimension after a run stopped before its fact write is run again."""
     wh = stored_warehouse(spark, root, "increment-restart")
@@ -271,6 +282,26 @@ SELECT coalesce(n.symbol, o.symbol) AS symbol,
 FROM s_tickers o FULL JOIN fresh n ON n.symbol = o.symbol
 """
 
+LOOKBACK_DAILY_RUN_SQL = _RUN_CTE + """,
+settled AS (
+  SELECT r.symbol, r.bar_date,
+         CAST(max(r.fetched_at) FILTER (WHERE r.rule IS NULL) AS DATE) - CAST(min(r.fetched_at) AS DATE) AS days
+  FROM s_ruled r JOIN s_facts f ON f.symbol = r.symbol AND f.date = r.bar_date
+  GROUP BY r.symbol, r.bar_date HAVING count(DISTINCT r.delivery_id) > 1),
+lookback AS (SELECT symbol, CAST(quantile_disc(days, 0.95) AS INTEGER) AS days FROM settled GROUP BY symbol),
+reread AS (
+  SELECT c.symbol, f.symbol IS NULL AS added,
+         (f.open_price, f.high_price, f.low_price, f.close_price, f.volume)
+           IS DISTINCT FROM (a.open_price, a.high_price, a.low_price, a.close_price, a.volume) AS differs
+  FROM cursors c LEFT JOIN lookback l ON l.symbol = c.symbol JOIN a_facts a ON a.symbol = c.symbol
+  LEFT JOIN s_facts f ON f.symbol = a.symbol AND f.date = a.date
+  WHERE a.date > coalesce(c.cursor - coalesce(l.days, 0), DATE '2019-12-31') AND a.date <= DATE '2027-01-08')
+SELECT c.symbol, c.cursor, coalesce(l.days, 0) AS lookback_days,
+       (SELECT count(*) FROM reread r WHERE r.symbol = c.symbol AND added) AS added_bars,
+       (SELECT count(*) FROM reread r WHERE r.symbol = c.symbol AND NOT added AND differs) AS revised_bars
+FROM cursors c LEFT JOIN lookback l ON l.symbol = c.symbol
+"""
+
 _SPLIT_CTE = (
     "WITH "
     + common.loaded_facts_cte("o_", "fetched_at < TIMESTAMP '2026-06-01 00:00:00'")

@@ -24,26 +24,30 @@ def load_cursor(facts: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def fetch_plan(
-    universe: DataFrame, facts: DataFrame, as_of, backfill_start=BACKFILL_START, lookback_days: int = 0
+    universe: DataFrame, facts: DataFrame, as_of, backfill_start=BACKFILL_START, lookback_days: int | DataFrame = 0
 ) -> DataFrame:
     """Per universe symbol: its cursor and the inclusive range the next run requests.
 
     ``start`` is the day after the cursor, or ``backfill_start`` for a symbol
     never loaded; ``end`` is ``as_of``; ``skip`` when start is after end.
     ``lookback_days`` moves the start back so that late corrections of the
-    last days are requested again (they then replace the stored bars).
+    last days are requested again (they then replace the stored bars). It is
+    one number, or a table with a number (``lookback_days``) per symbol; symbols
+    that the table lacks look back no days.
     """
-    if lookback_days < 0:
-        raise ValueError("lookback_days must not be negative")
     latest = facts.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    start = F.coalesce(F.date_add("last_date", 1 - lookback_days), _date(backfill_start))
+    planned = universe.select("symbol", "name").join(latest, "symbol", "left")
+    if isinstance(lookback_days, DataFrame):
+        planned = planned.join(lookback_days.select("symbol", "lookback_days"), "symbol", "left")
+        back = F.coalesce("lookback_days", F.lit(0))
+    elif lookback_days < 0:
+        raise ValueError("lookback_days must not be negative")
+    else:
+        back = F.lit(lookback_days)
+    start = F.coalesce(F.date_add("last_date", 1 - back), _date(backfill_start))
     end = _date(as_of)
-    return (
-        universe.select("symbol", "name")
-        .join(latest, "symbol", "left")
-        .select("symbol", "name", "last_date", start.alias("start"), end.alias("end"))
-        .withColumn("skip", F.col("start") > F.col("end"))
-    )
+    ranges = planned.select("symbol", "name", "last_date", start.alias("start"), end.alias("end"))
+    return ranges.withColumn("skip", F.col("start") > F.col("end"))
 
 
 def provider_window(plan: DataFrame) -> DataFrame:

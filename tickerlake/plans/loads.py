@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, calendar_attributes
-from tickerlake.operators import analytics, load, merge, quality
+from tickerlake.operators import analytics, load, lookback, merge, quality
 from tickerlake.plans import bar_state, incremental
 from tickerlake.schemas import FACT_COLUMNS
 from tickerlake.session import shared_dir
@@ -111,7 +111,7 @@ def run_daily_increment(
     as_of: dt.date,
     run_ts: dt.datetime,
     stop_after_dimension: bool = False,
-    lookback_days: int = 0,
+    lookback_days: int | DataFrame = 0,
 ) -> RunOutcome:
     """One scheduled run: load each symbol's provider bars after its cursor through ``as_of``.
 
@@ -121,8 +121,9 @@ def run_daily_increment(
     the cursor are not re-read. The batch, dimension, calendar and report are
     stored under the run's label before the first write; a rerun with the same
     ``run_ts`` uses them, so it ends in the same state wherever the run stopped. Only the (year, month) folders the batch touches
-    are rewritten. With ``lookback_days`` the last days before each cursor
-    are requested again and their stored bars replaced.
+    are rewritten. With ``lookback_days`` (one number, or a table with one per
+    symbol) the last days before each cursor are requested again and their stored
+    bars replaced; a table also makes the run stage what it changed, as ``changes``.
     """
     version = version_of(run_ts)
     label = str(version)
@@ -163,10 +164,10 @@ def _stage_run(spark, warehouse, provider_bars, universe, as_of, run_ts, lookbac
     tickers = merge.ticker_upsert(stored_dim, new_rows, run_ts)
     report = incremental.load_report(plan, summary)
     calendar = extend_calendar(spark, warehouse.calendar(below=version + 1), as_of)
-    together(*(
-        lambda name=name, df=df: warehouse.stage_table(str(version), name, df)
-        for name, df in {"tickers": tickers, "calendar": calendar, "report": report}.items()
-    ))
+    tables = {"tickers": tickers, "calendar": calendar, "report": report}
+    if isinstance(lookback_days, DataFrame):
+        tables["changes"] = lookback.changed_bars(plan, batch, stored)
+    together(*(lambda name=name, df=df: warehouse.stage_table(str(version), name, df) for name, df in tables.items()))
     warehouse.stage(str(version), {})
 
 

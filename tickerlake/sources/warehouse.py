@@ -9,6 +9,7 @@ Layout under the warehouse root::
     quarantine/run=LABEL/...        rejected landed rows per run
     reports/NAME/run=LABEL/...      per-run reports (coverage, load report)
     metrics/NAME/...                appended monitoring metrics
+    examples/NAME/run=LABEL/part=P/ training examples, one folder for each part
 
 Facts are written with dynamic partition overwrite, so a write replaces only
 the (year, month) folders present in the written rows and leaves the files of
@@ -249,6 +250,15 @@ class Warehouse:
         """One run's metrics, or those of all runs with their label as ``run``."""
         return self.spark.read.parquet(self.path("metrics", name, *([f"run={run_label}"] if run_label else [])))
 
+    def write_examples(self, name: str, df: DataFrame, run_label: str) -> None:
+        """Store training examples by their ``part``, so that each part is read without the others."""
+        df.write.mode("overwrite").partitionBy("part").parquet(self.path("examples", name, f"run={run_label}"))
+
+    def examples(self, name: str, run_label: str, part: str | None = None) -> DataFrame:
+        """One run's training examples, or those of one part."""
+        df = self.spark.read.parquet(self.path("examples", name, f"run={run_label}"))
+        return df if part is None else df.where(F.col("part") == part)
+
     # Creation --------------------------------------------------------------
 
     def create(self, version: int, reset: bool = False) -> None:
