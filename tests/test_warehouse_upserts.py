@@ -77,6 +77,23 @@ def test_latest_bars_after_a_first_batch_of_unknown_symbols(spark):
         assert read_latest(spark, wh).count() == number
 
 
+def test_latest_bar_falls_back_when_a_response_contradicts_itself(spark):
+    wh, u = Warehouse(spark, new_run_dir(spark, "test-latest-lost")), R.universe(spark, UNIVERSE)
+    batches = [
+        ([("2024-01-02", 2), ("2024-02-05", 3)], "2024-02-05"),
+        ([("2024-02-05", 4), ("2024-02-05", 5)], "2024-01-02"),
+        ([("2023-12-01", 6)], "2024-01-02"),
+        ([("2024-01-03", 7)], "2024-01-03"),
+    ]
+    for number, (bars, latest) in enumerate(batches):
+        fetched = f"2024-03-0{number + 1} 18:00:00"
+        batch = R.deliveries(spark, [R.bar("NVDA", day, 1, 9, 1, close, 5, delivery_id=number, fetched_at=fetched) for day, close in bars])
+        apply_responses(wh, batch, u, f"batch-{number}")
+        for _ in range(2):  # A batch that is run again changes nothing.
+            update_latest(wh, batch, number)
+            assert [str(r.date) for r in read_latest(spark, wh).collect()] == [latest]
+
+
 def test_top_bars_refuse_more_than_the_policy_allows(spark):
     with pytest.raises(ValueError):
         lookups.top_by_volume(spark, "unused", k=501)

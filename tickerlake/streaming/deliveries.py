@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickerlake.operators.normalize import bar_date_normalize
 from tickerlake.plans.replay import apply_responses
 from tickerlake.session import join_path
-from tickerlake.sources.warehouse import Warehouse
+from tickerlake.sources.warehouse import Warehouse, periods_of
 
 
 def latest_per_symbol(facts: DataFrame) -> DataFrame:
@@ -62,20 +63,32 @@ def _latest_versions(warehouse: Warehouse) -> DataFrame:
 
 
 def update_latest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Recompute the latest bar of the symbols in ``batch`` and merge it into the latest-bar table.
+    """Bring the latest-bar table in line with the facts after the landed rows of ``batch`` were applied.
+
+    Only the months that the batch has bars for are read, and only for its
+    symbols: a symbol's latest bar is the later one of the known bar and those.
+    Older months are read just for symbols that lost their latest bar, as happens
+    when a new response contradicts itself.
 
     The table is versioned by batch id; readers take the highest version.
     """
-    spark = batch.sparkSession
-    touched = batch.select("symbol").distinct()
-    fresh = latest_per_symbol(warehouse.facts().join(touched, "symbol", "left_semi"))
+    rows = bar_date_normalize(batch).where(F.col("symbol").isNotNull() & F.col("bar_date").isNotNull())
+    touched, periods = rows.select("symbol").distinct(), periods_of(rows, "bar_date")
+    fresh = latest_per_symbol(warehouse.facts(periods).join(touched, "symbol", "left_semi"))
     try:
         old = _latest_versions(warehouse)
         old.schema
         current = old.agg(F.max("version").alias("v")).collect()[0]["v"]
         old = old.where(F.col("version") == current).drop("version")
-        kept = old.join(touched, "symbol", "left_anti")
-        merged = kept.unionByName(fresh)
+        in_periods = (F.year("date") * 100 + F.month("date")).isin([year * 100 + month for year, month in periods])
+        reread = old.where(in_periods).join(touched, "symbol", "left_semi")
+        newest = fresh.select("symbol", F.col("date").alias("newest"))
+        lost = reread.join(newest, "symbol", "left").where(F.coalesce(F.col("newest") < F.col("date"), F.lit(True)))
+        lost = lost.select("symbol").checkpoint(eager=True)
+        known = old.join(reread.select("symbol"), "symbol", "left_anti").unionByName(fresh)
+        if not lost.isEmpty():
+            known = known.unionByName(latest_per_symbol(warehouse.facts().join(lost, "symbol", "left_semi")))
+        merged = latest_per_symbol(known)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
