@@ -94,6 +94,13 @@ def test_suggestions_equal_all_edit_distances(spark):
     assert {tuple(r) for r in found.collect()} == wanted
 
 
+def test_forms_of_texts_are_never_broadcast(spark):
+    tickers = spark.createDataFrame([("NVDA", "NVIDIA")], "symbol string, name string")
+    plan = suggestions.nearest_tickers(spark.createDataFrame([("nvd",)], "typo string"), tickers)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_tables_are_created_kept_and_reset(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-bootstrap"))
     days = default_calendar(spark).count()

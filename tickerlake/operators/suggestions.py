@@ -3,7 +3,8 @@
 Two texts at most two edits apart have a common form that is left when up to
 two characters are deleted from each. All such forms are joined by equality,
 and only pairs that meet there are measured, so no typo is compared with every
-ticker.
+ticker. A text has hundreds of forms, far more than the size of its table lets
+Spark expect, so that join is a sort-merge join and never a broadcast.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def nearest_tickers(typos: DataFrame, tickers: DataFrame) -> DataFrame:
     asked = typos.select(F.lower(trim_space(F.col("typo"))).alias("typo")).where("typo is not null").distinct()
     texts = tickers.select("symbol", F.explode(F.array("symbol", "name")).alias("text"))
     texts = texts.select("symbol", F.lower(trim_space(F.col("text"))).alias("text")).where("text is not null").distinct()
-    met = _forms(asked, "typo").join(_forms(texts.select("text").distinct(), "text"), "_form").select("typo", "text").distinct()
+    forms = _forms(texts.select("text").distinct(), "text")
+    met = _forms(asked, "typo").hint("merge").join(forms, "_form").select("typo", "text").distinct()
     near = met.withColumn("distance", F.levenshtein("typo", "text", MAX_EDITS)).where("distance >= 0")
     found = near.join(texts, "text").groupBy("typo", "symbol").agg(F.min("distance").alias("distance"))
     least = F.min("distance").over(Window.partitionBy("typo"))
