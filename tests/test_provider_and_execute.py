@@ -45,6 +45,10 @@ def test_calls_are_dealt_over_tasks_and_answers_leave_one_by_one(spark):
     errors = [r.error for r in fetch_bars(plan, names_its_task, partitions=4).outcomes.collect()]
     assert len(errors) == 20 and len(set(errors)) > 1
 
+    joined = plan.drop("from_text").repartition(4, "symbol").join(plan.select("symbol", "from_text").hint("merge"), "symbol")
+    errors = [r.error for r in fetch_bars(joined, names_its_task, partitions=4).outcomes.collect()]
+    assert len(errors) == 20 and len(set(errors)) == 4
+
     called = []
 
     def noted(symbol, start, end):

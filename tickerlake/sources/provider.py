@@ -70,17 +70,20 @@ def _batch(frame: pd.DataFrame) -> pd.DataFrame:
 def _call_all(fetch: Callable[[str, str, str], pd.DataFrame]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
+            outcomes = []
             for symbol, start, end in zip(plan["symbol"], plan["from_text"], plan["until_text"]):
                 try:
                     got = fetch(symbol, start, end)
                 except Exception as err:
-                    yield _batch(pd.DataFrame([_outcome(symbol, "error", f"{type(err).__name__}: {err}", 0)]))
+                    outcomes.append(_outcome(symbol, "error", f"{type(err).__name__}: {err}", 0))
                     continue
                 if got is None or len(got) == 0:
-                    yield _batch(pd.DataFrame([_outcome(symbol, "empty", None, 0)]))
+                    outcomes.append(_outcome(symbol, "empty", None, 0))
                     continue
                 yield _batch(got.reindex(columns=_BAR_COLUMNS).assign(kind="bar", symbol=symbol, status=None, error=None, bars=None))
-                yield _batch(pd.DataFrame([_outcome(symbol, "ok", None, len(got))]))
+                outcomes.append(_outcome(symbol, "ok", None, len(got)))
+            if outcomes:
+                yield _batch(pd.DataFrame(outcomes))
 
     return run
 
@@ -89,14 +92,16 @@ def fetch_bars(plan: DataFrame, fetch: Callable[[str, str, str], pd.DataFrame],
     """Fetch every planned symbol's bars; returns raw bars and one outcome row per symbol.
 
     The symbols are dealt over ``partitions`` tasks (by default as many as a
-    shuffle has), and a task holds the bars of one symbol at a time.
+    shuffle has), and a task holds the bars of one symbol at a time. They are
+    dealt in turn, not by symbol: a plan that a join has just dealt by symbol
+    would keep the join's tasks, which Spark merges into one when rows are few.
     """
     ship_package(plan.sparkSession, "tickerlake")
     owner = (getattr(fetch, "__module__", None) or type(fetch).__module__).split(".")[0]
     if owner not in ("tickerlake", "builtins", "__main__"):
         ship_package(plan.sparkSession, owner)
     partitions = partitions or int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    calls = plan.select("symbol", "from_text", "until_text").repartition(partitions, "symbol")
+    calls = plan.select("symbol", "from_text", "until_text").repartition(partitions)
     fetched = calls.mapInPandas(_call_all(fetch), FETCH_SCHEMA)
     fetched = fetched.checkpoint(eager=True)
     bars = fetched.where(F.col("kind") == "bar").select(
