@@ -95,3 +95,16 @@ def test_streamed_audit_and_answers_equal_the_batch_results(spark, sf0001):
     assert _sorted(streams.stream_latest_bar(spark, sf0001)) == _sorted(
         latest_per_symbol(load.load_facts(common.deliveries(spark, sf0001), common.universe(spark, sf0001)))
     )
+
+
+def test_many_small_files_are_one_micro_batch(spark):
+    from tickerlake.sources.landing import stream_table
+
+    root = tempfile.mkdtemp(prefix="tickerlake-small-files-")
+    # Made-up log entries, one in each file.
+    rows = [(n, None, "q", "SELECT max(date) FROM fact_ohlcv") for n in range(4)]
+    spark.createDataFrame(rows, schemas.SQL_STATEMENTS).repartition(4).write.parquet(os.path.join(root, "sql_statements.parquet"))
+    sizes = []
+    query = stream_table(spark, root, "sql_statements").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query.option("checkpointLocation", os.path.join(root, "progress")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [4]
