@@ -108,3 +108,17 @@ def test_many_small_files_are_one_micro_batch(spark):
     query = stream_table(spark, root, "sql_statements").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     query.option("checkpointLocation", os.path.join(root, "progress")).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [4]
+
+
+def test_merged_state_equals_the_state_of_all_rows_and_shuffles_once(spark):
+    from tests import rows as R
+    from tickerlake.plans.bar_state import key_state, merge_state
+
+    # The second response contradicts itself; the third is older than it.
+    first = [R.bar("NVDA", "2024-02-28", 1, 2, 1, 2, 5, 1, "2024-03-01 18:00:00"), R.bar("AAPL", "2024-02-28", 1, 2, 1, 2, 5, 1, "2024-03-01 18:00:00")]
+    second = [R.bar("NVDA", "2024-02-28", 1, 3, 1, c, 6, 2, "2024-03-03 18:00:00") for c in (2, 3)]
+    third = [R.bar("NVDA", "2024-02-28", 1, 9, 1, 9, 9, 3, "2024-03-02 18:00:00"), R.bar("AAPL", "2024-02-29", 1, 2, 1, 2, 5, 3, "2024-03-02 18:00:00")]
+    parts = [load.classify_rows(R.deliveries(spark, rows)) for rows in (first, second, third)]
+    merged = merge_state(merge_state(key_state(parts[0]).checkpoint(), parts[1]).checkpoint(), parts[2])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert _sorted(merged) == _sorted(key_state(load.classify_rows(R.deliveries(spark, first + second + third))))

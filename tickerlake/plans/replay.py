@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import load
 from tickerlake.plans.bar_state import key_state, merge_state, state_keys
-from tickerlake.plans.loads import _checkpoint
 from tickerlake.schemas import FACT_COLUMNS
 from tickerlake.sources.warehouse import Warehouse, periods_of
 
+
 def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFrame, run_label: str) -> list[int]:
     """Upsert a group of landed responses; returns the years rewritten.
 
@@ -31,18 +31,25 @@ def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFr
     bars ends empty.
     """
     classified = load.classify_rows(responses)
-    incoming = _checkpoint(key_state(classified))
-    periods = periods_of(incoming)
-    rejected = load.quarantine(classified, load.resolve_keys(classified), universe)
-    warehouse.write_quarantine(rejected, run_label)
+    periods = periods_of(classified.where(F.col("row_rule").isNull()), "bar_date")
+    schema = key_state(classified).schema
+    old = warehouse.bar_state(schema, periods) if periods else None
+    fresh = old is None or old.isEmpty()
+    keys = load.resolve_keys(classified)
+    if periods:
+        # Folders are replaced when all rows are written, so the old ones can be read until then.
+        warehouse.write_bar_state(merge_state(None if fresh else old, classified))
+        stored = state_keys(warehouse.bar_state(schema, periods))
+        keys = stored if fresh else keys
+    warehouse.write_quarantine(load.quarantine(classified, warehouse.repeated_keys(keys, run_label), universe), run_label)
     if not periods:
         return []
-    old = warehouse.bar_state(incoming.schema, periods)
-    merged = _checkpoint(merge_state(old, incoming))
-    warehouse.write_bar_state(merged)
-    facts = load.facts_from_keys(state_keys(merged), universe).select(*FACT_COLUMNS)
-    untouched = warehouse.facts(periods).join(merged.select("symbol", "date"), ["symbol", "date"], "left_anti")
-    warehouse.write_facts(_checkpoint(facts.unionByName(untouched.select(*FACT_COLUMNS))), periods=periods)
+    facts = load.facts_from_keys(stored, universe).select(*FACT_COLUMNS)
+    others = warehouse.facts(periods)
+    alone = fresh and others.isEmpty()
+    if not alone:
+        facts = facts.unionByName(others.join(stored.select("symbol", "date"), ["symbol", "date"], "left_anti"))
+    warehouse.write_facts(facts, periods=periods, dealt=alone)
     return sorted({y for y, _ in periods})
 
 
