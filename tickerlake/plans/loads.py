@@ -73,9 +73,9 @@ def run_full_load(
         lambda: warehouse.write_calendar(calendar_through_last_bar(spark, facts), version),
         lambda: warehouse.write_tickers(tickers, version),
     )
-    warehouse.write_facts(facts, replace_all=True)
+    warehouse.write_facts(facts, replace_all=True, dealt=True)
     together(
-        lambda: warehouse.write_quarantine(load.quarantine(classified, keys, universe), label),
+        lambda: warehouse.write_quarantine(load.quarantine(classified, warehouse.repeated_keys(keys, label), universe), label),
         lambda: warehouse.write_report("coverage", analytics.coverage_stats(warehouse.facts()), label),
         lambda: warehouse.write_report("domain_failures", quality.ticker_domain(warehouse.tickers()), label),
     )
