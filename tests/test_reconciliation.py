@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import rows
@@ -95,3 +96,11 @@ def test_changed_answers_equal_a_reload_for_each_request(spark, monkeypatch):
     monkeypatch.setattr(bitemporal, "LOT_REQUESTS", 3)
     found = bitemporal.changed_answers(requests, key_versions(landed), answers(load.load_facts(landed, universe)))
     assert wanted and {tuple(r) for r in found.collect()} == wanted
+
+
+def test_responses_of_a_bar_are_compared_after_one_shuffle(spark):
+    landed = [rows.bar("NVDA", "2024-02-28", 1, 2, 1, c, 5, c, f"2024-03-0{c} 18:00:00") for c in (1, 2)]
+    later = F.lead("close_price").over(Window.partitionBy("symbol", "date").orderBy("fetched_at", "delivery_id"))
+    found = key_versions(rows.deliveries(spark, landed)).select("close_price", later.alias("later"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((int(r.close_price), r.later and int(r.later)) for r in found.collect()) == [(1, 2), (2, None)]

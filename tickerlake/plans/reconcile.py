@@ -81,5 +81,5 @@ def reconcile(warehouse: Warehouse, deliveries: DataFrame, universe: DataFrame)
     findings = compare_bars(warehouse.facts(months), current).checkpoint()
     if months:
         warehouse.write_bar_state(state.withColumn("month", F.month("date")).where(in_months).drop("month"))
-        warehouse.write_facts(current, periods=months)
+        warehouse.write_facts(current, periods=months, dealt=True)
     return findings

@@ -79,10 +79,13 @@ def _run_ts(day: Column) -> Column:
 
 
 def key_versions(deliveries: DataFrame) -> DataFrame:
-    """Per (symbol, date, response): the response's values and whether it repeats the key differently."""
-    classified = load.classify_rows(deliveries).where(F.col("row_rule").isNull())
+    """Per (symbol, date, response): the response's values and whether it repeats the key differently.
+
+    Rows are dealt by (symbol, date), which also serves what compares the responses of a key.
+    """
+    classified = load.classify_rows(deliveries).where(F.col("row_rule").isNull()).withColumnRenamed("bar_date", "date")
     vals = load.VALUE_COLUMNS
-    per = classified.groupBy("symbol", F.col("bar_date").alias("date"), "fetched_at", "delivery_id").agg(
+    per = classified.repartition("symbol", "date").groupBy("symbol", "date", "fetched_at", "delivery_id").agg(
         F.max(F.struct(*vals)).alias("hi"), F.min(F.struct(*vals)).alias("lo")
     )
     return per.select(
