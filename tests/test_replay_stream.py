@@ -86,6 +86,18 @@ def test_keyed_stream_gives_one_verdict_per_statement_across_batches_and_restart
     assert got == [(1, "ok"), (2, "not_select"), (3, "limit_required")]
 
 
+def test_keyed_stream_remembers_keys_by_its_results_alone(spark):
+    from tickerlake.streaming.exactly_once import read_result, run_keyed_stream
+
+    folder = tempfile.mkdtemp(prefix="tickerlake-keys-")
+    landing, out, ckpt = (os.path.join(folder, name) for name in ("landing", "out", "ckpt"))
+    for keys in ([1, None, 1], [None, 2, 1]):
+        spark.createDataFrame([(k,) for k in keys], "k long").coalesce(1).write.mode("append").parquet(landing)
+        run_keyed_stream(spark.readStream.schema("k long").parquet(landing), "k", lambda batch: batch, out, ckpt)
+    assert sorted(str(r.k) for r in read_result(spark, out).collect()) == ["1", "2", "None"]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_streamed_audit_and_answers_equal_the_batch_results(spark, sf0001):
     from tickerlake.jobs import audit as audit_jobs
     from tickerlake.jobs import lookups, streams
