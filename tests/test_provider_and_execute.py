@@ -90,3 +90,33 @@ def test_results_are_complete_with_repeated_names_and_nulls(spark):
     found = {r.stmt_id: r for r in execute_log(spark, verdicts, tables, path).collect()}
     assert len(found[statements[0][0]].rows) == 700
     assert found[statements[1][0]].rows == ['{"symbol":"NVDA","symbol":"NVDA","sector":null}']
+
+
+def test_statements_of_one_form_are_planned_once_and_answer_as_alone(spark, monkeypatch):
+    from tickerlake.plans import sql_execute
+
+    tables = {
+        "fact_ohlcv": spark.sql("SELECT concat('S', id % 3) AS symbol, date_add(DATE '2026-01-01', CAST(id AS INT)) AS date, id AS volume FROM range(30)"),
+        "dim_tickers": spark.sql("SELECT 'S1' AS symbol, 'One' AS name"),
+    }
+    forms = [
+        "SELECT volume FROM fact_ohlcv WHERE symbol = 'S{0}' AND date < '2026-01-2{0}' ORDER BY date DESC LIMIT {1}",
+        "select max(volume) from fact_ohlcv where symbol = 'S{0}' and volume > {1} limit 1",
+        "SELECT symbol, max(volume) AS v FROM fact_ohlcv WHERE symbol IN ('S{0}', 'S2', 'S2') GROUP BY symbol ORDER BY symbol LIMIT {1}",
+        "WITH t AS (SELECT symbol, sum(volume) AS v FROM fact_ohlcv WHERE date >= '2026-01-1{0}' GROUP BY symbol) SELECT v FROM t ORDER BY v DESC LIMIT {1}",
+        "SELECT -volume AS volume FROM fact_ohlcv WHERE symbol = 'S{0}' ORDER BY volume LIMIT {1}",
+    ]
+    texts = [form.format(k, k + 1) for form in forms for k in range(5)]
+    verdicts = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("t AS stmt_id", "true AS is_valid", "'ok' AS reason", "t AS validated_sql")
+    planned, plan = [], sql_execute._plan
+    monkeypatch.setattr(sql_execute, "_plan", lambda spark, text: planned.append(text) or plan(spark, text))
+
+    def run(name):
+        path = new_run_dir(spark, name)
+        return {r.stmt_id: (r.status, r.rows) for r in execute_log(spark, verdicts, tables, path + "/results").collect()}
+
+    together = run("test-forms")
+    assert set(planned) == set(texts[20:])  # their order is that of an output column named like a stored one
+    store = sql_execute.store_forms
+    monkeypatch.setattr(sql_execute, "store_forms", lambda *args: ([], store(*args)[1]))
+    assert together == run("test-alone") and len(together) == 25

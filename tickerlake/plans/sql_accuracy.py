@@ -2,7 +2,7 @@
 
 The questions state a symbol and a day, so the warehouse can answer them itself.
 Most statements written for them are look-ups of one form. Those are run together
-as a join, however many there are; only the others are planned one by one.
+as a join, however many there are; the others as :mod:`tickerlake.plans.sql_execute` does.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def answer_accuracy(statements: DataFrame, tables: dict[str, DataFrame], result_
     is_lookup = F.col("sql_day").isNotNull()
     others = audited.where(F.col("is_valid") & ~is_lookup).select("sql_text").distinct()
     register_views(tables)
-    errors = execute_texts(statements.sparkSession, sorted(r["sql_text"] for r in others.collect()), result_path)
+    errors = execute_texts(statements.sparkSession, others, result_path)
     row = F.col("row_json")
     results = statements.sparkSession.read.schema(RESULT_ROWS).parquet(result_path).groupBy("sql_text").agg(
         F.count(F.lit(1)).alias("rows"),
