@@ -97,3 +97,20 @@ def test_latest_bar_falls_back_when_a_response_contradicts_itself(spark):
 def test_top_bars_refuse_more_than_the_policy_allows(spark):
     with pytest.raises(ValueError):
         lookups.top_by_volume(spark, "unused", k=501)
+
+
+def test_a_batch_of_responses_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    days = [f"2024-01-{day:02d}" for day in range(2, 12)]
+    u, wh = R.universe(spark, [("NVDA", "Nvidia")]), Warehouse(spark, new_run_dir(spark, "test-read-once"))
+    for number, close in enumerate((2, 3)):
+        landed = R.deliveries(spark, [R.bar("NVDA", day, 1, 4, 1, close, 5, number, f"2024-06-0{number + 1} 18:00:00") for day in days])
+        apply_responses(wh, landed.mapInPandas(counted, landed.schema), u, f"read-{number}")
+        assert read.value == len(days) * (number + 1)
+    assert {(r.date.isoformat(), int(r.close_price)) for r in wh.facts().collect()} == {(day, 3) for day in days}

@@ -29,8 +29,18 @@ def apply_responses(warehouse: Warehouse, responses: DataFrame, universe: DataFr
     Quarantines this group's failing rows under ``run_label``. Stored bars
     that no response has ever delivered stay as they are. A month left without
     bars ends empty.
+
+    The rows are read and classified once and kept for the steps that need them.
+    Those of one period often lie in few files, so they are dealt over all tasks first.
     """
-    classified = load.classify_rows(responses)
+    classified = load.classify_rows(responses.repartition("delivery_id", "Date", "Datetime")).persist()
+    try:
+        return _apply_classified(warehouse, classified, universe, run_label)
+    finally:
+        classified.unpersist()
+
+
+def _apply_classified(warehouse: Warehouse, classified: DataFrame, universe: DataFrame, run_label: str) -> list[int]:
     periods = periods_of(classified.where(F.col("row_rule").isNull()), "bar_date")
     schema = key_state(classified).schema
     old = warehouse.bar_state(schema, periods) if periods else None
