@@ -357,3 +357,14 @@ def test_scores_do_not_depend_on_how_blocks_are_merged(docs, monkeypatch):
         monkeypatch.setattr(language_model, "BLOCKS_TOGETHER", together)
         found.append({r.doc_id: (r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 3)) for r in language_model.score_texts(flagged).collect()})
     assert found[0] == found[1]
+
+
+def test_language_model_tells_every_previous_word_apart(spark, monkeypatch):
+    # Made-up texts of two words: each first word is always followed by a word of its own.
+    rows = [(10 * k + copy, f"first{k} second{k}", copy == 0) for k in range(200) for copy in range(10)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    for tokens in (4_000_000, 800):  # with small buckets, what follows the end of a text is spread over several
+        monkeypatch.setattr(language_model, "BUCKET_TOKENS", tokens)
+        found = [r for r in language_model.score_texts(texts).collect() if r.held_out]
+        # One first word of 200 must be guessed; the rest follows from it.
+        assert len(found) == 200 and all(-np.log10(200) - 0.3 < r.score < -np.log10(200) + 0.1 for r in found)
