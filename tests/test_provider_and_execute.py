@@ -120,3 +120,27 @@ def test_statements_of_one_form_are_planned_once_and_answer_as_alone(spark, monk
     store = sql_execute.store_forms
     monkeypatch.setattr(sql_execute, "store_forms", lambda *args: ([], store(*args)[1]))
     assert together == run("test-alone") and len(together) == 25
+
+
+def test_rows_asked_for_by_many_lists_are_worked_out_once(spark):
+    from tickerlake.plans import sql_execute
+
+    facts = spark.sql("SELECT concat('S', id % 3) AS symbol, id AS volume FROM range(30)")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(volume):
+        read.add(1)
+        return volume
+
+    spark.udf.register("seen", seen, "long")
+    sql_execute.register_views({"fact_ohlcv": facts})
+    texts = [f"SELECT symbol, max(seen(volume)) AS v FROM fact_ohlcv WHERE symbol IN ('S1', 'S2', 'none{k}') GROUP BY symbol LIMIT {k}" for k in range(1, 6)]
+    path = new_run_dir(spark, "test-lists") + "/results"
+    errors = sql_execute.execute_texts(spark, spark.createDataFrame([(t,) for t in texts], "sql_text string"), path)
+    rows = {t: [] for t in texts}
+    for r in spark.read.parquet(path).collect():
+        rows[r.sql_text].append((r.idx, r.row_json))
+    right = ['{"symbol":"S1","v":28}', '{"symbol":"S2","v":29}']
+    assert errors.count() == 0 and read.value == 20
+    assert len(rows[texts[0]]) == 1 and rows[texts[0]][0][1] in right
+    assert all(sorted(j for _, j in rows[t]) == right and sorted(i for i, _ in rows[t]) == [1, 2] for t in texts[1:])
