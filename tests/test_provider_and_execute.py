@@ -144,3 +144,11 @@ def test_rows_asked_for_by_many_lists_are_worked_out_once(spark):
     assert errors.count() == 0 and read.value == 20
     assert len(rows[texts[0]]) == 1 and rows[texts[0]][0][1] in right
     assert all(sorted(j for _, j in rows[t]) == right and sorted(i for i, _ in rows[t]) == [1, 2] for t in texts[1:])
+
+
+def test_a_log_without_statements_to_run_gives_no_errors(spark):
+    from tickerlake.plans import sql_execute
+
+    path = new_run_dir(spark, "test-none") + "/results"
+    assert sql_execute.execute_texts(spark, spark.createDataFrame([], "sql_text string"), path).count() == 0
+    assert spark.read.parquet(path).count() == 0
